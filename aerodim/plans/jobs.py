@@ -221,9 +221,67 @@ def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
-def rejects_csv_roundtrip(spark, tables_dir):
-    raise NotImplementedError
 
+# ---------------------------------------------------------------- CSV round trip and spec-driven loads
 
-def spec_driven_load(spark, tables_dir):
-    raise NotImplementedError
+REJECTS_FILE_COLUMNS = (*AIRLINE.columns, ("file_name", "STRING"), ("reject_reason", "STRING"))
+
+
+def rejects_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the carrier rejects as CSV with a header, one folder per load_date, and read them back.
+
+    Spaces, commas, quotes, ``\\N`` and non-ASCII text survive; only empty
+    text reads back as NULL.
+    """
+    from aerodim.operators.quality import REJECT_RULE, coarse_reason, rejected_rows
+    from aerodim.sources.csv import read_csv_by_header, write_csv
+    root = workspace(spark, "rejects_csv")
+    bad = rejected_rows(tag_rejects(load_batch(spark, tables_dir, AIRLINE), AIRLINE))
+    out = bad.select(*AIRLINE.column_names, F.col(SOURCE_FILE).alias("file_name"),
+                     coarse_reason(F.col(REJECT_RULE)).alias("reject_reason"), LOAD_DATE)
+    write_csv(out, root, partition_by=(LOAD_DATE,))
+    back = read_csv_by_header(spark, root, REJECTS_FILE_COLUMNS, partitions=((LOAD_DATE, "DATE"),),
+                              label="airline rejects")
+    return back.drop(LOAD_DATE)
+
+
+# Specs as plain configuration, the form a new dataset would be added in.
+SPEC_CONFIGS = (
+    {"name": "airline", "header": False, "id_column": "airline_id", "key": ["airline_id"],
+     "columns": dict(AIRLINE.columns), "required": ["name", "iata", "country"],
+     "transforms": [{"kind": "initials", "target": "alias", "source": "name"}]},
+    {"name": "airport", "header": False, "id_column": "airport_id", "key": ["airport_id"],
+     "columns": dict(AIRPORT.columns), "required": ["name", "city", "country"],
+     "transforms": [{"kind": "decode", "target": "dst", "mapping": dict(AIRPORT.transforms[0].mapping),
+                     "default": AIRPORT.transforms[0].default},
+                    {"kind": "fill_missing", "target": "tz_database",
+                     "tokens": list(AIRPORT.transforms[1].tokens), "default": AIRPORT.transforms[1].default}]},
+    {"name": "plane", "header": True, "key": ["name"], "columns": dict(PLANE.columns),
+     "required": ["name", "iata_code", "icao_code"], "header_names": dict(PLANE.header_names),
+     "pass_through": True},
+    {"name": "route", "header": True, "key": ["airline", "src_airport", "dest_airport"],
+     "columns": dict(ROUTE.columns), "required": ["airline", "src_airport", "dest_airport"],
+     "pass_through": True},
+)
+
+SPEC_LOAD_SCHEMA = ("dataset STRING, files BIGINT, input_rows BIGINT, silver_rows BIGINT, "
+                    "reject_rows BIGINT, gold_rows BIGINT, gold_version BIGINT")
+
+
+def spec_driven_load(spark: SparkSession, tables_dir: str, configs=SPEC_CONFIGS) -> DataFrame:
+    """Run the bronze-silver-gold load for each dataset described by a plain spec.
+
+    Each spec (schema, header flag, rules, transforms, merge key) is turned
+    into a :class:`~aerodim.spec.DatasetSpec` and its whole feed is loaded in one
+    job; the result is one summary row per dataset.
+    """
+    from aerodim.plans.load import backfill_with_counts
+    root = workspace(spark, "spec_driven_load")
+    rows = []
+    for conf in configs:
+        spec = DatasetSpec.from_dict(conf)
+        batch = load_batch(spark, tables_dir, spec)
+        files, counts, version = backfill_with_counts(spark, spec, root, batch)
+        rows.append((spec.name, files, counts["input"], counts["input"] - counts["rejected"],
+                     counts["rejected"], version.rows, version.version))
+    return spark.createDataFrame(rows, SPEC_LOAD_SCHEMA)

@@ -242,13 +242,24 @@ def backfill(spark: SparkSession, spec: DatasetSpec, root: str, batch: DataFrame
     Silver and rejects hold the same rows as after a file-by-file run; gold
     equals the file-by-file result and is published as one new version.
     """
+    return backfill_with_counts(spark, spec, root, batch)[2]
+
+
+def backfill_with_counts(spark: SparkSession, spec: DatasetSpec, root: str,
+                         batch: DataFrame) -> tuple[int, dict, Version]:
+    """:func:`backfill`, also returning the file count and observed row counts."""
     layers = Layers(spark, root, spec.name)
     payload = batch_payload(batch)
     tagged = tag_rejects(batch, spec)
-    layers.write_silver(valid_rows(tagged), payload)
-    layers.write_rejects(rejected_rows(tagged), payload)
+    obs = Observation()
+    observed = tagged.observe(obs, F.count(F.lit(1)).alias("input"), F.count(REJECT_RULE).alias("rejected"))
+    layers.write_silver(valid_rows(observed), payload)
+    counts = obs.get
+    files = batch.select(SOURCE_FILE).distinct().count()
+    if counts["rejected"]:
+        layers.write_rejects(rejected_rows(tagged), payload)
     merged = scd1_merge(layers.gold.read(), valid_rows(tagged), spec.key, payload)
-    return layers.gold.publish(merged, None, None)
+    return files, counts, layers.gold.publish(merged, None, None)
 
 
 def rebuild_gold_from_silver(spark: SparkSession, spec: DatasetSpec, root: str,

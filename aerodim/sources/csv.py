@@ -56,16 +56,25 @@ def write_csv(df: DataFrame, path: str, *, mode: str = "overwrite",
     writer.csv(path)
 
 
-def read_csv_by_header(spark: SparkSession, path: str | Sequence[str], spec: DatasetSpec,
-                       partitions: Sequence[tuple[str, str]] = (),
+def read_spec_csv_by_header(spark: SparkSession, path: str | Sequence[str], spec: DatasetSpec,
+                            partitions: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """Header-bound read of a dataset's files, with its renames and pass-through rule."""
+    return read_csv_by_header(spark, path, spec.columns, renames=spec.renames(),
+                              pass_through=spec.pass_through, partitions=partitions, label=spec.name)
+
+
+def read_csv_by_header(spark: SparkSession, path: str | Sequence[str], columns: Sequence[tuple[str, str]],
+                       *, renames: dict[str, str] | None = None, pass_through: bool = False,
+                       partitions: Sequence[tuple[str, str]] = (), label: str = "csv",
                        broadcast_files: int = 100_000) -> DataFrame:
     """Files with a header line: every column bound by its header name.
 
-    Files may order their columns differently; each file is read by its own
-    header, so nothing shifts.  Header names are matched to the spec's columns
-    without regard to case (after the spec's renames).  Columns the spec does
-    not declare are kept as text when the spec allows them.  A file lacking a
-    declared column is an error naming it, raised before anything is written.
+    ``columns`` are the declared ``(name, ddl_type)`` pairs.  Files may order
+    their columns differently; each file is read by its own header, so nothing
+    shifts.  Header names are matched to the declared columns without regard
+    to case (after ``renames``).  Undeclared columns are kept as text with
+    ``pass_through``.  A file lacking a declared column is an error naming it,
+    raised before anything is written.
 
     One pass over the text: every line is split into fields, the first line of
     each file is taken as its header, and each data line looks its fields up
@@ -85,8 +94,9 @@ def read_csv_by_header(spark: SparkSession, path: str | Sequence[str], spec: Dat
              .groupBy(src).agg(F.min_by("_tokens", "_seq").alias("_header"), F.min("_seq").alias("_header_seq"))
              .persist())
     layouts = [r["_header"] for r in first.select("_header").distinct().collect()]
-    renames = {k.lower(): v for k, v in spec.renames().items()}
-    declared = {c.lower(): c for c in spec.column_names}
+    names_declared = [c for c, _ in columns]
+    renames = {k.lower(): v for k, v in (renames or {}).items()}
+    declared = {c.lower(): c for c in names_declared}
 
     def canonical(token: str) -> str:
         name = token[1:-1].replace('""', '"') if token.startswith('"') else token
@@ -96,11 +106,12 @@ def read_csv_by_header(spark: SparkSession, path: str | Sequence[str], spec: Dat
     extras: list[str] = []
     for layout in layouts:
         names = [canonical(t) for t in layout]
-        missing = [c for c in spec.column_names if c not in names]
+        missing = [c for c in names_declared if c not in names]
         if missing:
-            raise ValueError(f"{spec.name}: file header lacks required column(s): {', '.join(missing)}")
-        if spec.pass_through:
-            extras += [n for n in names if n not in spec.column_names and n not in extras]
+            first.unpersist()
+            raise ValueError(f"{label}: file header lacks required column(s): {', '.join(missing)}")
+        if pass_through:
+            extras += [n for n in names if n not in names_declared and n not in extras]
 
     # Position of each column in each file's header, as a map name -> index (1-based).
     header_map = F.map_from_arrays(
@@ -111,9 +122,9 @@ def read_csv_by_header(spark: SparkSession, path: str | Sequence[str], spec: Dat
     if heads.count() <= broadcast_files:
         heads = F.broadcast(heads)
     rows = text.join(heads, on=src, how="inner").where(F.col("_seq") != F.col("_header_seq"))
-    dtypes = dict(spec.columns)
+    dtypes = dict(columns)
     out = []
-    for name in [*spec.column_names, *extras]:
+    for name in [*names_declared, *extras]:
         tok = F.try_element_at("_tokens", F.try_element_at("_pos", F.lit(name)))
         if dtypes.get(name, "STRING").upper() in ("BIGINT", "INT", "DOUBLE"):
             out.append(L.numeric_text(tok).try_cast(dtypes[name]).alias(name))

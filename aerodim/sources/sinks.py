@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from aerodim.sources.csv import WRITE_OPTIONS
 
@@ -27,3 +27,24 @@ def write_data(df: DataFrame, path: str, mode: str = "overwrite", file_format: s
         writer.options(**WRITE_OPTIONS).csv(path)
     else:
         writer.parquet(path)
+
+
+def save_mode_outcome(spark, batch: DataFrame, folder: str, mode: str, file_format: str,
+                      new_rows: Column) -> tuple[str, int, int, bool]:
+    """Write ``batch`` into an existing ``folder`` under ``mode``; report what it holds after.
+
+    Returns (mode, rows in the folder afterwards, rows matching ``new_rows``,
+    whether the write raised).
+    """
+    from pyspark.errors import AnalysisException
+    from pyspark.sql import functions as F
+
+    failed = False
+    try:
+        write_data(batch, folder, mode=mode, file_format=file_format)
+    except AnalysisException:
+        failed = True
+    after = (spark.read.parquet(folder) if file_format == "parquet"
+             else spark.read.options(header=True, quote='"', escape='"').csv(folder))
+    counts = after.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(new_rows, 1)).alias("new")).first()
+    return mode, counts["n"], counts["new"], failed
