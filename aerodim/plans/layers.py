@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -133,6 +134,10 @@ class GoldTable:
         self.retention_path = f"{path}/_retention"
         self._versions: list[Version] | None = None
         self._oldest: int | None = None
+        self._log_writer: ThreadPoolExecutor | None = None
+        self._pending_logs: list[Future] = []
+        self._log_failed: BaseException | None = None
+        self.async_log = False
 
     def versions(self) -> list[Version]:
         if self._versions is None:
@@ -201,13 +206,44 @@ class GoldTable:
         return self._log(Version(cur.version + 1, file_name, load_date, cur.data, cur.rows, 0, 0, 0))
 
     def _log(self, v: Version) -> Version:
+        """Append ``v`` to the version log.
+
+        With ``async_log`` set, appends run in order on one background thread
+        so the next merge need not wait for them; the log is always a prefix of
+        the published versions, and once an append fails no later one is
+        written.  Call :meth:`flush` to wait for them.
+        """
+        if self._log_failed is not None:
+            raise RuntimeError("an earlier version log append failed") from self._log_failed
         row = (v.version, v.file_name, v.load_date, v.data, v.rows, v.inserted, v.updated,
                v.restamped, dt.datetime.now(dt.timezone.utc))
-        self.spark.createDataFrame([row], VERSION_LOG_SCHEMA).coalesce(1) \
-            .write.mode("append").json(self.log_path)
+        if not self.async_log:
+            self._append_log(row)
+        else:
+            if self._log_writer is None:
+                self._log_writer = ThreadPoolExecutor(max_workers=1)
+            self._pending_logs.append(self._log_writer.submit(self._append_log, row))
         self._versions = [*self.versions(), v]
         return v
 
+    def _append_log(self, row: tuple) -> None:
+        if self._log_failed is not None:
+            return
+        try:
+            self.spark.createDataFrame([row], VERSION_LOG_SCHEMA).coalesce(1) \
+                .write.mode("append").json(self.log_path)
+        except BaseException as err:
+            self._log_failed = err
+            raise
+
+    def flush(self) -> None:
+        """Wait until every published version is in the log; raise if an append failed."""
+        pending, self._pending_logs = self._pending_logs, []
+        for fut in pending:
+            fut.result()
+        if self._log_failed is not None:
+            raise RuntimeError("a version log append failed") from self._log_failed
+
     def prune(self, keep: int) -> int:
         """Leave only the newest ``keep`` versions readable; never the current one.
 

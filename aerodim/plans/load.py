@@ -142,8 +142,10 @@ class IncrementalLoad:
         self.lookahead = lookahead
         self.spec = spec
         self.layers = Layers(spark, root, spec.name)
+        self.layers.gold.async_log = True
         self.broadcast_rows = broadcast_rows
         self.stop = stop or (lambda stage, name: None)
+        self.watching = stop is not None
 
     def run(self, batch: DataFrame) -> list[FileReport]:
         """Load every file of ``batch`` not yet published, in load order.
@@ -168,6 +170,7 @@ class IncrementalLoad:
                 for fut in futures.values():
                     if not fut.cancelled() and fut.exception() is None:
                         fut.result().tagged.unpersist()
+                self.layers.gold.flush()
         return reports
 
     def load_file(self, batch: DataFrame, f: DeliveredFile) -> FileReport:
@@ -213,7 +216,7 @@ class IncrementalLoad:
         gold = self.layers.gold
         if valid_count == 0 and gold.current() is not None:
             v = gold.publish_unchanged(f.file_name, f.load_date)
-            self.stop("published", f.file_name)
+            self._published(f)
             return v
         cur = gold.current()
         merged = scd1_merge(gold.read(), valid, self.spec.key, payload,
@@ -222,9 +225,14 @@ class IncrementalLoad:
         pending = gold.write_version(merged)
         self.stop("gold_written", f.file_name)
         v = gold.commit(pending, f.file_name, f.load_date)
-        self.stop("published", f.file_name)
+        self._published(f)
         return v
 
+    def _published(self, f: DeliveredFile) -> None:
+        if self.watching:
+            self.layers.gold.flush()
+            self.stop("published", f.file_name)
+
     def _quarantine(self, rows: DataFrame, f: DeliveredFile) -> int:
         obs = Observation()
         bad = (rows.where(F.col(QUARANTINE).isNotNull())
