@@ -51,7 +51,7 @@ def fill_missing(value: Column, tokens: Iterable[str | None], default: str) -> C
 
 def fold_name(name: Column) -> Column:
     """Trim, collapse runs of spaces, tabs and no-break spaces to one space, lower-case."""
-    blank = "[ \t ]"
+    blank = "[ \t\u00a0]"
     collapsed = F.regexp_replace(name, f"{blank}+", " ")
     trimmed = F.regexp_replace(collapsed, f"^{blank}+|{blank}+$", "")
     return F.lower(trimmed)

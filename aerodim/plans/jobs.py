@@ -6,6 +6,7 @@ written below ``spark.checkpoint.dir`` (see :func:`aerodim.session.workspace`).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,11 +82,12 @@ def load_audit(spark: SparkSession, tables_dir: str, datasets: tuple[str, ...] =
     The counts are observed on the writes themselves; the result has one row
     per loaded file (metadata only).
     """
+    specs = [dataset(name) for name in datasets]
     root = workspace(spark, "load_audit")
-    rows: list[tuple] = []
-    for name in datasets:
-        _, reports = run_load(spark, tables_dir, dataset(name), root)
-        rows += audit_rows(reports)
+    # Datasets are independent: their loads run side by side.
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        results = list(pool.map(lambda spec: run_load(spark, tables_dir, spec, root)[1], specs))
+    rows = [row for reports in results for row in audit_rows(reports)]
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 

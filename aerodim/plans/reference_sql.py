@@ -206,3 +206,23 @@ REJECTS_CSV_ROUNDTRIP = f"""
 SELECT {_empty_as_null(AIRLINE_COLUMNS, ('airline_id',))}, file_name, reject_reason
 FROM ({_rejects_reason("airline")}) r
 """
+
+CARRIER_COUNTRY_VARIANTS = f"""
+WITH g AS ({_gold("airline")}),
+s AS (
+  SELECT country, CAST(count(*) AS BIGINT) AS carriers,
+         lower(regexp_replace(regexp_replace(country, '[ \t ]+', ' ', 'g'),
+                              '^[ \t ]+|[ \t ]+$', '', 'g')) AS folded
+  FROM g WHERE country IS NOT NULL GROUP BY country),
+c AS (SELECT folded, CAST(count(*) AS BIGINT) AS spellings FROM s GROUP BY folded HAVING count(*) >= 2)
+SELECT s.folded, country, carriers, spellings FROM s JOIN c USING (folded)
+"""
+
+ROUTE_HOT_KEYS = f"""
+WITH v AS (SELECT * FROM {_validated("route")} x WHERE rule IS NULL),
+k AS (SELECT load_date AS feed_day, airline, src_airport, dest_airport, CAST(count(*) AS BIGINT) AS rows
+      FROM v GROUP BY ALL),
+d AS (SELECT load_date AS feed_day, count(*) AS day_rows FROM v GROUP BY ALL)
+SELECT feed_day, airline, src_airport, dest_airport, rows, rows / day_rows AS share
+FROM k JOIN d USING (feed_day) WHERE rows / day_rows >= 0.01
+"""

@@ -279,3 +279,40 @@ def last_changed(spark: SparkSession, tables_dir: str, spec: DatasetSpec) -> Dat
 
 def airline_last_changed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return last_changed(spark, tables_dir, AIRLINE)
+
+
+# ---------------------------------------------------------------- feed-quality reports
+
+def carrier_country_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country spellings in carrier gold that differ only in case or surrounding spaces.
+
+    One row per distinct country text whose folded form (trimmed, inner runs of
+    spaces collapsed, lower-cased) has at least two spellings: the folded form,
+    the spelling, how many gold carriers use it and how many spellings share
+    the folded form.  Grouping is a partial aggregation, so a dominant country
+    costs no more than a rare one.
+    """
+    gold = final_gold(load_batch(spark, tables_dir, AIRLINE), AIRLINE)
+    spelled = (gold.where(F.col("country").isNotNull())
+               .groupBy("country").agg(F.count(F.lit(1)).alias("carriers"))
+               .withColumn("folded", fold_name(F.col("country"))))
+    shared = (spelled.groupBy("folded").agg(F.count(F.lit(1)).alias("spellings"))
+              .where(F.col("spellings") >= 2))
+    return spelled.join(shared, "folded").select("folded", "country", "carriers", "spellings")
+
+
+def route_hot_keys(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Route keys holding at least ``min_share`` of a feed day's valid rows.
+
+    Counts per (day, key) are pre-aggregated before the shuffle; only the
+    per-day totals are joined back, so a key with a third of all rows is one
+    small group, not one large task.
+    """
+    valid = _valid_route(spark, tables_dir)
+    keys = list(ROUTE.key)
+    per_key = valid.groupBy(F.col(LOAD_DATE).alias("feed_day"), *keys).agg(F.count(F.lit(1)).alias("rows"))
+    per_day = valid.groupBy(F.col(LOAD_DATE).alias("feed_day")).agg(F.count(F.lit(1)).alias("day_rows"))
+    return (per_key.join(per_day, "feed_day")
+            .withColumn("share", F.col("rows") / F.col("day_rows"))
+            .where(F.col("share") >= min_share)
+            .select("feed_day", *keys, "rows", "share"))

@@ -28,6 +28,8 @@ FAST = {
     "route_gold_rebuild_from_silver": (jobs.route_gold_rebuild_from_silver, R.ROUTE_GOLD),
     "rejects_csv_roundtrip": (jobs.rejects_csv_roundtrip, R.REJECTS_CSV_ROUNDTRIP),
     "plane_load": (jobs.plane_load, R.PLANE_GOLD),
+    "carrier_country_variants": (reports.carrier_country_variants, R.CARRIER_COUNTRY_VARIANTS),
+    "route_hot_keys": (reports.route_hot_keys, R.ROUTE_HOT_KEYS),
 }
 TABLES = ["airline_feed", "airport_feed", "plane_feed", "route_feed", "feed_lines"]
 
