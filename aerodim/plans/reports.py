@@ -15,9 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerodim.functions.ordering import payload_order
 from aerodim.functions.text import fold_name
-from aerodim.operators.history import OUTCOME, PREV, merge_history
+from aerodim.operators.history import OUTCOME, merge_history
 from aerodim.operators.latest import (LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE, latest_per_key,
                                       number_versions, version_order)
 from aerodim.operators.quality import (REJECT_RULE, coarse_reason, missing_column, rejected_rows,

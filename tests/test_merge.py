@@ -1,9 +1,7 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
-
-from aerodim.operators.latest import LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE, latest_per_key, version_order
+from aerodim.operators.latest import latest_per_key, version_order
 from aerodim.operators.merge import CHANGE, scd1_merge
 from plans_util import plan_text
 
