@@ -18,7 +18,7 @@ from aerodim.plans.datasets import AIRLINE, AIRPORT, DATASETS, PLANE, ROUTE, dat
 from aerodim.plans.feeds import load_batch, read_table
 from aerodim.plans.layers import Layers
 from aerodim.operators.quality import tag_rejects, valid_rows
-from aerodim.plans.load import (FileReport, IncrementalLoad, StopLoad, backfill, batch_payload,
+from aerodim.plans.load import (MULTI_FILE_SPREAD, FileReport, IncrementalLoad, StopLoad, backfill, batch_payload,
                                 delivered_files, gold_rows, rebuild_gold_from_silver)
 from aerodim.session import workspace
 from aerodim.sources.lines import parse_lines
@@ -103,7 +103,7 @@ def route_gold_rebuild_from_silver(spark: SparkSession, tables_dir: str) -> Data
     root = workspace(spark, "route_rebuild")
     layers = Layers(spark, root, ROUTE.name)
     batch = load_batch(spark, tables_dir, ROUTE)
-    layers.write_silver(valid_rows(tag_rejects(batch, ROUTE)), batch_payload(batch))
+    layers.write_silver(valid_rows(tag_rejects(batch, ROUTE)), batch_payload(batch), spread=MULTI_FILE_SPREAD)
     rebuild_gold_from_silver(spark, ROUTE, root, ROUTE.schema())
     return current_gold(layers, ROUTE)
 

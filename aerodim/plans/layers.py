@@ -93,6 +93,22 @@ class Pending:
     restamped: int
 
 
+def by_folder(df: DataFrame, payload: Sequence[str], spread: int) -> DataFrame:
+    """Group rows by output folder before a partitioned write.
+
+    Without this every task writes a file into every (load_date, file) folder
+    it meets, so a history of many files and many tasks yields tasks x folders
+    small files.  Rows are hash-partitioned on the folder plus a salt taken
+    from the row's content (deterministic, so a retried task rebuilds the same
+    rows), which caps files per folder at ``spread`` and still splits one very
+    large delivered file over ``spread`` tasks.
+    """
+    if spread <= 0:
+        return df
+    salt = F.pmod(F.xxhash64(*payload), F.lit(spread))
+    return df.repartition(LOAD_DATE, "file_name", salt)
+
+
 class Layers:
     """Paths and writers of one dataset's silver, rejects and gold."""
 
@@ -103,18 +119,22 @@ class Layers:
         self.rejects = f"{self.base}/rejects"
         self.gold = GoldTable(spark, f"{self.base}/gold")
 
-    def write_silver(self, valid: DataFrame, payload: Sequence[str]) -> None:
-        """Valid rows with their arrival instant, one folder per (load_date, file)."""
+    def write_silver(self, valid: DataFrame, payload: Sequence[str], *, spread: int = 0) -> None:
+        """Valid rows with their arrival instant, one folder per (load_date, file).
+
+        ``spread`` > 0 is for batches spanning many files: see :func:`by_folder`.
+        """
         out = valid.select(*payload, F.col(SOURCE_ARRIVED_AT).alias(ARRIVED_AT),
                            F.col(LOAD_DATE), F.col(SOURCE_FILE).alias("file_name"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (by_folder(out, payload, spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(LOAD_DATE, "file_name").parquet(self.silver))
 
-    def write_rejects(self, rejected: DataFrame, payload: Sequence[str]) -> None:
+    def write_rejects(self, rejected: DataFrame, payload: Sequence[str], *, spread: int = 0) -> None:
         """Rejected rows with the rule they failed, as CSV with a header."""
         out = rejected.select(*payload, F.col(REJECT_RULE).alias("reject_rule"),
                               F.col(LOAD_DATE), F.col(SOURCE_FILE).alias("file_name"))
-        write_csv(out, self.rejects, mode="overwrite", partition_by=(LOAD_DATE, "file_name"))
+        write_csv(by_folder(out, payload, spread), self.rejects, mode="overwrite",
+                  partition_by=(LOAD_DATE, "file_name"))
 
     def read_silver(self, payload_schema: T.StructType) -> DataFrame:
         """All of silver, with ``arrived_at``, ``load_date`` and ``file_name``."""

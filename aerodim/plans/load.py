@@ -36,6 +36,8 @@ from aerodim.plans.layers import ARRIVED_AT, Layers, Version
 from aerodim.spec import DatasetSpec, payload_columns
 
 FEED_META = ("feed_day", "file_name", "arrived_at")
+# Files per silver/rejects folder when one write covers many delivered files.
+MULTI_FILE_SPREAD = 4
 QUARANTINE = "problem"
 
 StopHook = Callable[[str, str], None]
@@ -261,11 +263,11 @@ def backfill_with_counts(spark: SparkSession, spec: DatasetSpec, root: str,
     tagged = tag_rejects(batch, spec)
     obs = Observation()
     observed = tagged.observe(obs, F.count(F.lit(1)).alias("input"), F.count(REJECT_RULE).alias("rejected"))
-    layers.write_silver(valid_rows(observed), payload)
+    layers.write_silver(valid_rows(observed), payload, spread=MULTI_FILE_SPREAD)
     counts = obs.get
     files = batch.select(SOURCE_FILE).distinct().count()
     if counts["rejected"]:
-        layers.write_rejects(rejected_rows(tagged), payload)
+        layers.write_rejects(rejected_rows(tagged), payload, spread=MULTI_FILE_SPREAD)
     merged = scd1_merge(layers.gold.read(), valid_rows(tagged), spec.key, payload)
     return files, counts, layers.gold.publish(merged, None, None)
 
