@@ -91,11 +91,15 @@ def load_audit(spark: SparkSession, tables_dir: str, datasets: tuple[str, ...] =
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
+def backfill_dataset(spark: SparkSession, tables_dir: str, spec: DatasetSpec) -> DataFrame:
+    """A dataset's whole history in one job; same silver, rejects and gold as daily loads."""
+    root = workspace(spark, f"{spec.name}_backfill")
+    backfill(spark, spec, root, load_batch(spark, tables_dir, spec))
+    return current_gold(Layers(spark, root, spec.name), spec)
+
+
 def route_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole route history in one job; same silver, rejects and gold as daily loads."""
-    root = workspace(spark, "route_backfill")
-    backfill(spark, ROUTE, root, load_batch(spark, tables_dir, ROUTE))
-    return current_gold(Layers(spark, root, ROUTE.name), ROUTE)
+    return backfill_dataset(spark, tables_dir, ROUTE)
 
 
 def route_gold_rebuild_from_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
