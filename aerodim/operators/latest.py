@@ -45,7 +45,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 
 def number_versions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                    out: str = "version_no") -> DataFrame:
+                    out: str = "version_no", partitions: int | None = None) -> DataFrame:
     """Number the rows of every key 1, 2, ... in ``order``.
 
     Plain ``row_number`` over a window partitioned by key would put every row
@@ -54,16 +54,24 @@ def number_versions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     row's number is its position inside its range partition plus the number of
     rows of the same key in earlier partitions.  The per-partition counts are a
     small (key, partition) table; only that table is shuffled by key.
+
+    The range-partitioned rows feed two consumers (the local numbering and
+    the count table), which must see the same partition of every row.  Range
+    bounds come from sampling, so a recomputed exchange could draw other
+    bounds; the partitioned rows are therefore checkpointed (written once to
+    ``spark.checkpoint.dir``, lineage cut) and both consumers read them.  This
+    runs one job when the function is called.
     """
     pid, pos, local, before = "_part", "_pos", "_local_no", "_rows_before"
     sort_keys = [F.col(k).asc_nulls_last() for k in keys] + list(order)
-    ranged = (df.repartitionByRange(*sort_keys)
-              .sortWithinPartitions(*sort_keys)
-              .withColumn(pid, F.spark_partition_id()))
-    # Position inside the partition: rows of one key are contiguous and sorted.
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(parts, *sort_keys)
+              .withColumn(pid, F.spark_partition_id())
+              .checkpoint(eager=True))
+    # Position of a row among the rows of its key inside its range partition.
     w_local = Window.partitionBy(pid, *keys).orderBy(*order)
     numbered = ranged.withColumn(local, F.row_number().over(w_local))
-    counts = numbered.groupBy(pid, *keys).agg(F.count(F.lit(1)).alias(pos))
+    counts = ranged.groupBy(pid, *keys).agg(F.count(F.lit(1)).alias(pos))
     w_before = (Window.partitionBy(*keys).orderBy(pid)
                 .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.withColumn(before, F.coalesce(F.sum(pos).over(w_before), F.lit(0))).drop(pos)
