@@ -196,14 +196,12 @@ FROM a JOIN f USING (file_name)
 """
 
 
-def _empty_as_null(columns: list[str], numeric: tuple[str, ...] = ()) -> str:
+def empty_as_null(columns: list[str], numeric: tuple[str, ...] = ()) -> str:
     return ", ".join(c if c in numeric else f"NULLIF({c}, '') AS {c}" for c in columns)
 
 
-ROUTE_CSV_SCAN = f"SELECT {_empty_as_null(ROUTE_COLUMNS, ('stops',))}, file_name FROM route_feed"
-AIRLINE_CSV_HEADERLESS = f"SELECT {_empty_as_null(AIRLINE_COLUMNS, ('airline_id',))}, file_name FROM airline_feed"
 REJECTS_CSV_ROUNDTRIP = f"""
-SELECT {_empty_as_null(AIRLINE_COLUMNS, ('airline_id',))}, file_name, reject_reason
+SELECT {empty_as_null(AIRLINE_COLUMNS, ('airline_id',))}, file_name, reject_reason
 FROM ({_rejects_reason("airline")}) r
 """
 
