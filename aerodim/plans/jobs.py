@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerodim.operators.latest import LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE
+from aerodim.operators.quality import REJECT_RULE, coarse_reason, rejected_rows, tag_rejects, valid_rows
 from aerodim.plans.datasets import AIRLINE, AIRPORT, DATASETS, PLANE, ROUTE, dataset
 from aerodim.plans.feeds import load_batch, read_table
 from aerodim.plans.layers import Layers
-from aerodim.operators.quality import tag_rejects, valid_rows
-from aerodim.plans.load import (MULTI_FILE_SPREAD, FileReport, IncrementalLoad, StopLoad, backfill, batch_payload,
-                                delivered_files, gold_rows, rebuild_gold_from_silver)
+from aerodim.plans.load import (MULTI_FILE_SPREAD, FileReport, IncrementalLoad, StopLoad, backfill,
+                                backfill_with_counts, batch_payload, delivered_files, gold_rows,
+                                rebuild_gold_from_silver)
 from aerodim.session import workspace
+from aerodim.sources.csv import read_csv_by_header, write_csv
 from aerodim.sources.lines import parse_lines
 from aerodim.spec import DatasetSpec
 
@@ -239,8 +241,6 @@ def rejects_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     Spaces, commas, quotes, ``\\N`` and non-ASCII text survive; only empty
     text reads back as NULL.
     """
-    from aerodim.operators.quality import REJECT_RULE, coarse_reason, rejected_rows
-    from aerodim.sources.csv import read_csv_by_header, write_csv
     root = workspace(spark, "rejects_csv")
     bad = rejected_rows(tag_rejects(load_batch(spark, tables_dir, AIRLINE), AIRLINE))
     out = bad.select(*AIRLINE.column_names, F.col(SOURCE_FILE).alias("file_name"),
@@ -281,7 +281,6 @@ def spec_driven_load(spark: SparkSession, tables_dir: str, configs=SPEC_CONFIGS)
     into a :class:`~aerodim.spec.DatasetSpec` and its whole feed is loaded in one
     job; the result is one summary row per dataset.
     """
-    from aerodim.plans.load import backfill_with_counts
     root = workspace(spark, "spec_driven_load")
     rows = []
     for conf in configs:

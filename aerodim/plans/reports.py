@@ -193,13 +193,19 @@ def _nulls_last_key(columns: Sequence[str]):
 
 
 def route_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Route keys delivered more than once in a file, with distinct versions and the kept row."""
+    """Route keys delivered more than once in a file, with distinct versions and the kept row.
+
+    Identical rows are collapsed first (a hash aggregation that combines map
+    side, so a large group of copies costs one row per task); the per-key
+    level then only sees distinct payloads.
+    """
     valid = _valid_route(spark, tables_dir)
     payload = _payload(ROUTE)
     keys = list(ROUTE.key)
-    return (valid.groupBy(SOURCE_FILE, *keys)
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct(F.struct(*payload)).alias("versions"),
+    distinct_rows = valid.groupBy(SOURCE_FILE, *payload).agg(F.count(F.lit(1)).alias("_copies"))
+    return (distinct_rows.groupBy(SOURCE_FILE, *keys)
+            .agg(F.sum("_copies").alias("rows"),
+                 F.count(F.lit(1)).alias("versions"),
                  F.min_by("equipment", _nulls_last_key(payload)).alias("kept_equipment"))
             .where(F.col("rows") >= 2)
             .select(F.col(SOURCE_FILE).alias("file_name"), *keys, "rows", "versions", "kept_equipment"))
