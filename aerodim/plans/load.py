@@ -27,6 +27,7 @@ from dataclasses import asdict, dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerodim.operators.latest import (LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE, latest_per_key,
                                       version_order)
@@ -257,7 +258,12 @@ def backfill(spark: SparkSession, spec: DatasetSpec, root: str, batch: DataFrame
 
 def backfill_with_counts(spark: SparkSession, spec: DatasetSpec, root: str,
                          batch: DataFrame) -> tuple[int, dict, Version]:
-    """:func:`backfill`, also returning the file count and observed row counts."""
+    """:func:`backfill`, also returning the file count and observed row counts.
+
+    Gold is computed from the silver folders just written for the batch's
+    files: rows already validated, read column-pruned and spread over many
+    files, and gold is consistent with silver by construction.
+    """
     layers = Layers(spark, root, spec.name)
     payload = batch_payload(batch)
     tagged = tag_rejects(batch, spec)
@@ -265,11 +271,16 @@ def backfill_with_counts(spark: SparkSession, spec: DatasetSpec, root: str,
     observed = tagged.observe(obs, F.count(F.lit(1)).alias("input"), F.count(REJECT_RULE).alias("rejected"))
     layers.write_silver(valid_rows(observed), payload, spread=MULTI_FILE_SPREAD)
     counts = obs.get
-    files = batch.select(SOURCE_FILE).distinct().count()
     if counts["rejected"]:
         layers.write_rejects(rejected_rows(tagged), payload, spread=MULTI_FILE_SPREAD)
-    merged = scd1_merge(layers.gold.read(), valid_rows(tagged), spec.key, payload)
-    return files, counts, layers.gold.publish(merged, None, None)
+    # One row per delivered file: file metadata, not data.
+    files = [r[0] for r in batch.select(SOURCE_FILE).distinct().collect()]
+    payload_schema = T.StructType([batch.schema[c] for c in payload])
+    written = (layers.read_silver(payload_schema).where(F.col("file_name").isin(files))
+               .select(*payload, LOAD_DATE, F.col(ARRIVED_AT).alias(SOURCE_ARRIVED_AT),
+                       F.col("file_name").alias(SOURCE_FILE)))
+    merged = scd1_merge(layers.gold.read(), written, spec.key, payload)
+    return len(files), counts, layers.gold.publish(merged, None, None)
 
 
 def rebuild_gold_from_silver(spark: SparkSession, spec: DatasetSpec, root: str,
