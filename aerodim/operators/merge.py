@@ -91,12 +91,11 @@ def scd1_merge(previous: DataFrame | None, batch: DataFrame, keys: Sequence[str]
     keys = list(keys)
     columns = [*payload, LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE]
     small = batch_rows is not None and batch_rows <= broadcast_rows
-    rows = batch.select(*columns)
     tiny = small and (previous is None or (previous_rows is not None
                                            and previous_rows + batch_rows <= single_task_rows))
     if tiny:
-        return _merge_single_task(previous, rows, keys, payload, columns)
-    incoming = reduce_batch(rows, keys, payload)
+        return _merge_single_task(previous, batch, keys, payload, columns)
+    incoming = reduce_batch(batch.select(*columns), keys, payload)
     if previous is None:
         return incoming.withColumn(CHANGE, F.lit("inserted"))
     previous = previous.select(*columns)
@@ -136,17 +135,16 @@ def _merge_broadcast(previous: DataFrame, incoming: DataFrame, keys: list[str],
 def _merge_single_task(previous: DataFrame | None, rows: DataFrame, keys: list[str],
                        payload: Sequence[str], columns: list[str]) -> DataFrame:
     is_old, rank, prev = "_is_old", "_rank", "_prev_row"
-    union = rows.withColumn(is_old, F.lit(False))
+    union = rows.select(*columns, F.lit(False).alias(is_old))
     if previous is not None:
-        union = previous.select(*columns).withColumn(is_old, F.lit(True)).unionByName(union)
-    # One partition satisfies the key clustering of both windows: no exchange.
-    union = union.coalesce(1)
+        union = previous.select(*columns, F.lit(True).alias(is_old)).unionByName(union)
     others = [c for c in payload if c not in keys]
     old_row = F.struct(*[F.col(c).alias(c) for c in [*others, LOAD_DATE]])
-    ranked = (union
-              .withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*version_order(payload))))
-              .withColumn(prev, F.max(F.when(F.col(is_old), old_row)).over(Window.partitionBy(*keys)))
-              .where(F.col(rank) == 1))
+    # One partition satisfies the key clustering of both windows: no exchange.
+    ranked = union.coalesce(1).select(
+        *columns, is_old,
+        F.row_number().over(Window.partitionBy(*keys).orderBy(*version_order(payload))).alias(rank),
+        F.max(F.when(F.col(is_old), old_row)).over(Window.partitionBy(*keys)).alias(prev))
     same_payload = F.lit(True)
     for c in others:
         same_payload = same_payload & F.col(c).eqNullSafe(F.col(prev)[c])
@@ -155,4 +153,4 @@ def _merge_single_task(previous: DataFrame | None, rows: DataFrame, keys: list[s
               .when(~same_payload, F.lit("updated"))
               .when(F.col(LOAD_DATE) != F.col(prev)[LOAD_DATE], F.lit("restamped"))
               .otherwise(F.lit("unchanged")))
-    return ranked.select(*columns, change.alias(CHANGE))
+    return ranked.where(F.col(rank) == 1).select(*columns, change.alias(CHANGE))

@@ -158,6 +158,7 @@ class GoldTable:
         self._pending_logs: list[Future] = []
         self._log_failed: BaseException | None = None
         self.async_log = False
+        self._schema: T.StructType | None = None
 
     def versions(self) -> list[Version]:
         if self._versions is None:
@@ -191,7 +192,8 @@ class GoldTable:
             raise ValueError(f"gold version {version} does not exist")
         if chosen.version < self.oldest_readable():
             raise ValueError(f"gold version {version} has been pruned")
-        return self.spark.read.parquet(f"{self.path}/data/{chosen.data}")
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        return reader.parquet(f"{self.path}/data/{chosen.data}")
 
     def write_version(self, merged: DataFrame) -> Pending:
         """Write ``merged`` (with ``_change``) to a fresh folder; not yet visible."""
@@ -205,6 +207,7 @@ class GoldTable:
         ).drop(CHANGE)
         data = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         counted.write.mode("errorifexists").parquet(f"{self.path}/data/{data}")
+        self._schema = counted.schema
         m = obs.get
         return Pending(data, m["rows"], m["inserted"], m["updated"], m["restamped"])
 
