@@ -63,9 +63,13 @@ def _missing_path(err: AnalysisException) -> bool:
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> list:
-    """Rows of a small log folder; none when the folder does not exist yet."""
+    """Rows of a small log folder; none when the folder does not exist yet.
+
+    Any other problem (an unreadable or malformed record) raises: a table whose
+    log cannot be read must not be mistaken for a first load.
+    """
     try:
-        return spark.read.schema(schema).json(path).collect()
+        return spark.read.schema(schema).option("mode", "FAILFAST").json(path).collect()
     except AnalysisException as err:
         if _missing_path(err):
             return []

@@ -71,3 +71,19 @@ def test_backfill_equals_file_by_file(spark, data_dir, scratch):
     once = GoldTable(spark, f"{scratch}/once/airline/gold")
     cols = [*AIRLINE.column_names, "load_date"]
     assert _gold_rows(once.read().select(cols)) == _gold_rows(layers.gold.read().select(cols))
+
+
+def test_unreadable_version_log_is_an_error_not_a_first_load(spark, scratch):
+    gold = GoldTable(spark, f"{scratch}/gold")
+    df = spark.createDataFrame([(1, "a", "inserted")], f"k bigint, v string, {CHANGE} string")
+    gold.publish(df, "f1", None)
+    # Made-up damage for the test: a log record that is not JSON.
+    spark.createDataFrame([("not json {",)], "value string").write.mode("append").text(gold.log_path)
+    with pytest.raises(Exception):
+        GoldTable(spark, f"{scratch}/gold").versions()
+
+
+def test_unknown_dataset_name_is_an_error():
+    from aerodim.plans.datasets import dataset
+    with pytest.raises(ValueError, match="unknown dataset"):
+        dataset("ferry")
