@@ -224,3 +224,94 @@ d AS (SELECT load_date AS feed_day, count(*) AS day_rows FROM v GROUP BY ALL)
 SELECT feed_day, airline, src_airport, dest_airport, rows, rows / day_rows AS share
 FROM k JOIN d USING (feed_day) WHERE rows / day_rows >= 0.01
 """
+
+
+def _history(dataset: str) -> str:
+    """Per (key, file): the file's offered row, the gold row before its merge, and the outcome."""
+    keys, cols = KEYS[dataset], COLUMNS[dataset]
+    others = [c for c in cols if c not in keys]
+    payload_order = ", ".join(f"{c} ASC NULLS LAST" for c in cols)
+    prev_fields = ", ".join(f"'{c}': {c}" for c in [*others, "load_date"])
+    differs = " OR ".join(f"{c} IS DISTINCT FROM prev['{c}']" for c in others) or "false"
+    return f"""
+WITH v AS (SELECT * FROM {_validated(dataset)} x WHERE rule IS NULL),
+offered AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY {_cols(keys)}, file_name ORDER BY {payload_order}) AS rn FROM v
+  ) o WHERE rn = 1),
+h AS (
+  SELECT *, arg_max({{{prev_fields}}}, (load_date, arrived_at, file_name)) OVER (
+      PARTITION BY {_cols(keys)} ORDER BY arrived_at, file_name
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev,
+    count(*) OVER (PARTITION BY {_cols(keys)} ORDER BY arrived_at, file_name
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+  FROM offered)
+SELECT *, CASE WHEN earlier = 0 THEN 'inserted'
+               WHEN load_date < prev['load_date'] THEN 'lost'
+               WHEN {differs} THEN 'updated'
+               WHEN load_date <> prev['load_date'] THEN 'restamped'
+               ELSE 'unchanged' END AS outcome
+FROM h
+"""
+
+
+def _files(dataset: str) -> str:
+    return (f"SELECT file_name, min(feed_day) AS load_date, min(arrived_at) AS arrived_at "
+            f"FROM {dataset}_feed GROUP BY file_name")
+
+
+def _change_counts(dataset: str) -> str:
+    return f"""
+WITH h AS ({_history(dataset)}),
+per_file AS (
+  SELECT file_name, count(*) FILTER (WHERE outcome = 'inserted') AS inserted,
+         count(*) FILTER (WHERE outcome = 'updated') AS updated,
+         count(*) FILTER (WHERE outcome = 'restamped') AS restamped
+  FROM h GROUP BY file_name),
+f AS ({_files(dataset)}),
+c AS (
+  SELECT f.file_name, f.load_date, f.arrived_at,
+         coalesce(p.inserted, 0) AS inserted, coalesce(p.updated, 0) AS updated,
+         coalesce(p.restamped, 0) AS restamped
+  FROM f LEFT JOIN per_file p USING (file_name))
+SELECT '{dataset}' AS dataset, file_name, load_date,
+       CAST(inserted AS BIGINT) AS inserted, CAST(updated AS BIGINT) AS updated,
+       CAST(restamped AS BIGINT) AS restamped,
+       CAST(sum(inserted) OVER (ORDER BY arrived_at, file_name ROWS UNBOUNDED PRECEDING)
+            - inserted - updated - restamped AS BIGINT) AS unchanged
+FROM c
+"""
+
+
+GOLD_CHANGE_COUNTS = " UNION ALL ".join(f"({_change_counts(d)})" for d in ("airline", "airport", "plane", "route"))
+
+
+def _late_files(dataset: str) -> str:
+    return f"""
+WITH h AS ({_history(dataset)}),
+f AS ({_files(dataset)}),
+late AS (
+  SELECT * FROM (
+    SELECT *, max(load_date) OVER (ORDER BY arrived_at, file_name
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+    FROM f) x WHERE newest_before > load_date),
+outcome AS (
+  SELECT file_name, count(*) FILTER (WHERE outcome <> 'lost') AS won,
+         count(*) FILTER (WHERE outcome = 'lost') AS lost FROM h GROUP BY file_name),
+valid AS (SELECT file_name, count(*) AS valid_rows FROM {_validated(dataset)} x WHERE rule IS NULL GROUP BY file_name)
+SELECT '{dataset}' AS dataset, l.file_name, l.load_date AS feed_day, l.arrived_at,
+       CAST(coalesce(v.valid_rows, 0) AS BIGINT) AS valid_rows,
+       CAST(coalesce(o.won, 0) AS BIGINT) AS won, CAST(coalesce(o.lost, 0) AS BIGINT) AS lost
+FROM late l LEFT JOIN valid v USING (file_name) LEFT JOIN outcome o USING (file_name)
+"""
+
+
+LATE_FILE_IMPACT = " UNION ALL ".join(f"({_late_files(d)})" for d in ("airline", "airport", "plane", "route"))
+
+AIRLINE_LAST_CHANGED = f"""
+WITH h AS ({_history("airline")})
+SELECT airline_id, max(load_date) AS last_seen,
+       arg_max(load_date, (arrived_at, file_name)) FILTER (WHERE outcome IN ('inserted', 'updated')) AS changed_on,
+       CAST(count(*) FILTER (WHERE outcome IN ('inserted', 'updated')) AS BIGINT) AS versions
+FROM h GROUP BY airline_id
+"""

@@ -28,6 +28,9 @@ FAST = {
     "route_gold_rebuild_from_silver": (jobs.route_gold_rebuild_from_silver, R.ROUTE_GOLD),
     "rejects_csv_roundtrip": (jobs.rejects_csv_roundtrip, R.REJECTS_CSV_ROUNDTRIP),
     "plane_load": (jobs.plane_load, R.PLANE_GOLD),
+    "gold_change_counts": (reports.gold_change_counts, R.GOLD_CHANGE_COUNTS),
+    "late_file_impact": (reports.late_file_impact, R.LATE_FILE_IMPACT),
+    "airline_last_changed": (reports.airline_last_changed, R.AIRLINE_LAST_CHANGED),
     "carrier_country_variants": (reports.carrier_country_variants, R.CARRIER_COUNTRY_VARIANTS),
     "route_hot_keys": (reports.route_hot_keys, R.ROUTE_HOT_KEYS),
 }
