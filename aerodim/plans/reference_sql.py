@@ -315,3 +315,84 @@ SELECT airline_id, max(load_date) AS last_seen,
        CAST(count(*) FILTER (WHERE outcome IN ('inserted', 'updated')) AS BIGINT) AS versions
 FROM h GROUP BY airline_id
 """
+
+
+# Raw CSV lines: one field is a quoted run with doubled quotes inside, or text without commas or quotes.
+_RAW_FIELD = '"(?:[^"]|"")*"|[^,"]*'
+_RAW_NUMERIC = {"BIGINT": "-?[0-9]+", "INT": "-?[0-9]+", "DOUBLE": r"-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"}
+_RAW_TYPES = {
+    "airline": [("airline_id", "BIGINT")] + [(c, "STRING") for c in AIRLINE_COLUMNS[1:]],
+    "airport": [("airport_id", "BIGINT"), ("name", "STRING"), ("city", "STRING"), ("country", "STRING"),
+                ("iata", "STRING"), ("icao", "STRING"), ("latitude", "DOUBLE"), ("longitude", "DOUBLE"),
+                ("altitude", "INT"), ("timezone", "STRING"), ("dst", "STRING"), ("tz_database", "STRING"),
+                ("type", "STRING"), ("source", "STRING")],
+}
+
+
+def _raw_text(tok: str) -> str:
+    return (f"NULLIF(CASE WHEN starts_with({tok}, '\"') "
+            f"THEN replace(substr({tok}, 2, length({tok}) - 2), '\"\"', '\"') ELSE {tok} END, '')")
+
+
+def _raw_number_text(tok: str) -> str:
+    return f"CASE WHEN {tok} = chr(92) || 'N' THEN NULL ELSE {_raw_text(tok)} END"
+
+
+def _raw_parsed(dataset: str) -> str:
+    """Every raw line of a dataset with its problem and, when well formed, its typed fields."""
+    types = _RAW_TYPES[dataset]
+    width = len(types)
+    numeric_checks = " OR ".join(
+        f"({_raw_number_text(f't[{i + 1}]')} IS NOT NULL AND NOT regexp_full_match({_raw_number_text(f't[{i + 1}]')}, "
+        f"'{_RAW_NUMERIC[dtype]}'))"
+        for i, (name, dtype) in enumerate(types) if i > 0 and dtype in _RAW_NUMERIC) or "false"
+    fields = ", ".join(
+        (f"TRY_CAST({_raw_number_text(f't[{i + 1}]')} AS {dtype}) AS {name}" if dtype in _RAW_NUMERIC
+         else f"{_raw_text(f't[{i + 1}]')} AS {name}")
+        for i, (name, dtype) in enumerate(types))
+    return f"""
+WITH b AS (
+  SELECT dataset, file_name, line_no, line, regexp_replace(line, chr(13) || '$', '') AS body
+  FROM feed_lines WHERE dataset = '{dataset}'),
+s AS (
+  SELECT *, regexp_extract_all(',' || body, ',({_RAW_FIELD})', 1) AS t,
+         regexp_full_match(',' || body, '(?:,(?:{_RAW_FIELD}))+') AS delimited
+  FROM b),
+j AS (
+  SELECT *, CASE WHEN body = '' THEN 'blank'
+                 WHEN NOT delimited OR len(t) <> {width} THEN 'field_count'
+                 WHEN NOT regexp_full_match(t[1], '-?[0-9]+') THEN 'bad_id'
+                 WHEN {numeric_checks} THEN 'bad_number' END AS problem
+  FROM s)
+SELECT dataset, file_name, line_no, line, problem, {fields} FROM j
+"""
+
+
+AIRPORT_LINES_PARSE = f"""
+SELECT {_cols(AIRPORT_COLUMNS)}, file_name, line_no FROM ({_raw_parsed("airport")}) p WHERE problem IS NULL
+"""
+
+MALFORMED_LINE_QUARANTINE = " UNION ALL ".join(
+    f"SELECT dataset, file_name, line_no, line, problem FROM ({_raw_parsed(d)}) p WHERE problem IS NOT NULL"
+    for d in ("airline", "airport"))
+
+
+def _raw_gold(dataset: str) -> str:
+    cols = COLUMNS[dataset]
+    validated = _fragment(f"{dataset}_validated")
+    source = (f"(SELECT {_cols(cols)}, strptime(regexp_extract(file_name, '{dataset}_([0-9]{{8}})', 1), "
+              f"'%Y%m%d')::DATE AS feed_day, file_name, NULL::TIMESTAMPTZ AS arrived_at "
+              f"FROM ({_raw_parsed(dataset)}) p WHERE problem IS NULL)")
+    payload = ", ".join(f"{c} ASC NULLS LAST" for c in cols)
+    return f"""
+SELECT {_cols(cols)}, load_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_cols(KEYS[dataset])}
+                               ORDER BY load_date DESC, file_name DESC, {payload}) AS rn
+  FROM ({validated.replace(f"FROM {dataset}_feed", f"FROM {source} raw")}) v
+  WHERE rule IS NULL
+) ranked WHERE rn = 1
+"""
+
+
+AIRLINE_RAW_GOLD = _raw_gold("airline")
+AIRPORT_RAW_GOLD = _raw_gold("airport")

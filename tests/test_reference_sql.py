@@ -28,6 +28,10 @@ FAST = {
     "route_gold_rebuild_from_silver": (jobs.route_gold_rebuild_from_silver, R.ROUTE_GOLD),
     "rejects_csv_roundtrip": (jobs.rejects_csv_roundtrip, R.REJECTS_CSV_ROUNDTRIP),
     "plane_load": (jobs.plane_load, R.PLANE_GOLD),
+    "airport_lines_parse": (jobs.airport_lines_parse, R.AIRPORT_LINES_PARSE),
+    "malformed_line_quarantine": (jobs.malformed_line_quarantine, R.MALFORMED_LINE_QUARANTINE),
+    "airline_raw_load": (jobs.airline_raw_load, R.AIRLINE_RAW_GOLD),
+    "airport_raw_load": (jobs.airport_raw_load, R.AIRPORT_RAW_GOLD),
     "gold_change_counts": (reports.gold_change_counts, R.GOLD_CHANGE_COUNTS),
     "late_file_impact": (reports.late_file_impact, R.LATE_FILE_IMPACT),
     "airline_last_changed": (reports.airline_last_changed, R.AIRLINE_LAST_CHANGED),
