@@ -396,3 +396,13 @@ SELECT {_cols(cols)}, load_date FROM (
 
 AIRLINE_RAW_GOLD = _raw_gold("airline")
 AIRPORT_RAW_GOLD = _raw_gold("airport")
+
+
+SPEC_DRIVEN_LOAD = " UNION ALL ".join(f"""
+SELECT '{d}' AS dataset, CAST(count(DISTINCT file_name) AS BIGINT) AS files,
+       CAST(count(*) AS BIGINT) AS input_rows,
+       CAST(count(*) FILTER (WHERE rule IS NULL) AS BIGINT) AS silver_rows,
+       CAST(count(*) FILTER (WHERE rule IS NOT NULL) AS BIGINT) AS reject_rows,
+       CAST((SELECT count(*) FROM ({_gold(d)}) g) AS BIGINT) AS gold_rows,
+       CAST(1 AS BIGINT) AS gold_version
+FROM {_validated(d)} v""" for d in ("airline", "airport", "plane", "route"))
