@@ -14,12 +14,17 @@ Three physical strategies give the same rows:
 
 * ``single_task``: when gold and batch together have a proven small row count,
   they are unioned into one partition and ranked there: one job, no exchange.
-* ``broadcast``: when the batch has a proven small row count, it is broadcast
-  and gold is streamed through map-side joins twice (update pass and
-  matched-keys pass).  Gold is never shuffled, so a daily merge costs one scan
-  of gold plus a shuffle of the batch only.
-* ``shuffle``: a full outer join on the key, for large batches (first loads,
-  backfills); both sides are hash-partitioned on the key.
+* ``broadcast``: when the batch has a proven small row count and gold is
+  large, the batch is broadcast and gold is streamed through map-side joins
+  twice (update pass and matched-keys pass).  Gold is never shuffled, so a
+  daily merge into a very large table costs two scans of gold plus a shuffle
+  of the batch only.
+* ``shuffle``: a full outer join on the key, otherwise (first loads,
+  backfills, mid-sized gold): both sides are hash-partitioned on the key, one
+  exchange each, and the work spreads over all tasks.
+
+Row counts come from the load itself (the observed silver count of the batch
+and gold's logged row count), so the choice never needs an extra pass.
 """
 
 from __future__ import annotations
@@ -36,7 +41,9 @@ CHANGE = "_change"
 NEW = "_new"
 OLD = "_old"
 DEFAULT_BROADCAST_ROWS = 100_000
-DEFAULT_SINGLE_TASK_ROWS = 200_000
+DEFAULT_BROADCAST_MIN_GOLD_ROWS = 10_000_000
+DEFAULT_SINGLE_TASK_ROWS = 50_000
+STRATEGIES = ("single_task", "broadcast", "shuffle")
 
 
 def _stamp(alias: str) -> Column:
@@ -73,33 +80,53 @@ def reduce_batch(batch: DataFrame, keys: Sequence[str], payload: Sequence[str])
     return latest_per_key(batch, keys, version_order(payload))
 
 
+def choose_strategy(batch_rows: int | None, previous_rows: int | None, *,
+                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                    broadcast_min_gold_rows: int = DEFAULT_BROADCAST_MIN_GOLD_ROWS,
+                    single_task_rows: int = DEFAULT_SINGLE_TASK_ROWS) -> str:
+    """The merge strategy for proven row counts (``None`` means unknown)."""
+    if batch_rows is None:
+        return "shuffle"
+    gold = 0 if previous_rows is None else previous_rows
+    if previous_rows is not None and gold + batch_rows <= single_task_rows:
+        return "single_task"
+    if previous_rows is not None and batch_rows <= broadcast_rows and gold >= broadcast_min_gold_rows:
+        return "broadcast"
+    return "shuffle"
+
+
 def scd1_merge(previous: DataFrame | None, batch: DataFrame, keys: Sequence[str],
                payload: Sequence[str], *, batch_rows: int | None = None,
-               previous_rows: int | None = None,
+               previous_rows: int | None = None, strategy: str | None = None,
                broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+               broadcast_min_gold_rows: int = DEFAULT_BROADCAST_MIN_GOLD_ROWS,
                single_task_rows: int = DEFAULT_SINGLE_TASK_ROWS) -> DataFrame:
     """Merge ``batch`` into ``previous`` gold; returns new gold plus ``_change``.
 
     ``payload`` lists the output payload columns (keys included) in order;
     both inputs carry them plus ``load_date`` and the lineage columns.
     ``batch_rows`` is an exact upper bound on the batch's rows (for example the
-    silver row count of the file); the broadcast strategy is used only when it
-    is known and at most ``broadcast_rows``; the single-task strategy only
-    when ``previous_rows`` (gold's logged row count) is known too and both
-    together are at most ``single_task_rows``.
+    silver row count of the file) and ``previous_rows`` gold's logged row
+    count; :func:`choose_strategy` picks the strategy from them unless
+    ``strategy`` names one.  Broadcasting is used only for a batch whose row
+    count is proven at most ``broadcast_rows``.
     """
     keys = list(keys)
     columns = [*payload, LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE]
-    small = batch_rows is not None and batch_rows <= broadcast_rows
-    tiny = small and (previous is None or (previous_rows is not None
-                                           and previous_rows + batch_rows <= single_task_rows))
-    if tiny:
+    if previous is None:
+        previous_rows = 0
+    chosen = strategy or choose_strategy(batch_rows, previous_rows, broadcast_rows=broadcast_rows,
+                                         broadcast_min_gold_rows=broadcast_min_gold_rows,
+                                         single_task_rows=single_task_rows)
+    if chosen not in STRATEGIES:
+        raise ValueError(f"unknown merge strategy {chosen!r}; expected one of {STRATEGIES}")
+    if chosen == "single_task":
         return _merge_single_task(previous, batch, keys, payload, columns)
     incoming = reduce_batch(batch.select(*columns), keys, payload)
     if previous is None:
         return incoming.withColumn(CHANGE, F.lit("inserted"))
     previous = previous.select(*columns)
-    if small:
+    if chosen == "broadcast":
         return _merge_broadcast(previous, incoming, keys, payload, columns)
     return _merge_shuffle(previous, incoming, keys, payload, columns)
 

@@ -39,6 +39,8 @@ from aerodim.spec import DatasetSpec, payload_columns
 FEED_META = ("feed_day", "file_name", "arrived_at")
 # Files per silver/rejects folder when one write covers many delivered files.
 MULTI_FILE_SPREAD = 4
+# Partition column of the bronze copy of a multi-file batch.
+DELIVERED_FILE = "delivered_file"
 QUARANTINE = "problem"
 
 StopHook = Callable[[str, str], None]
@@ -99,7 +101,8 @@ def _typed(df: DataFrame, spec: DatasetSpec, payload: list[str]) -> list:
 
 
 def batch_payload(batch: DataFrame) -> list[str]:
-    reserved = {LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE, QUARANTINE, "line_no", "line", "dataset"}
+    reserved = {LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE, QUARANTINE, "line_no", "line", "dataset",
+                DELIVERED_FILE}
     return [c for c in batch.columns if c not in reserved]
 
 
@@ -158,6 +161,8 @@ class IncrementalLoad:
         """
         done = self.layers.gold.loaded_files()
         files = [f for f in delivered_files(batch) if f.file_name not in done]
+        if len(files) > 1:
+            batch = self.stage(batch)
         reports: list[FileReport] = []
         futures: dict[int, Future] = {}
         with ThreadPoolExecutor(max_workers=max(1, self.lookahead)) as pool:
@@ -179,10 +184,27 @@ class IncrementalLoad:
     def load_file(self, batch: DataFrame, f: DeliveredFile) -> FileReport:
         return self.finish(self.prepare(batch, f), f)
 
+    def stage(self, batch: DataFrame) -> DataFrame:
+        """Write a batch of many files to bronze, one folder per delivered file.
+
+        One pass over the input; afterwards each file's load reads only its own
+        folder (partition pruning) instead of filtering the whole input again.
+        Re-staging on a restart replaces the folders of the files it covers.
+        """
+        bronze = f"{self.layers.base}/bronze"
+        payload = [c for c in batch.columns if c not in (LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE)]
+        salted = batch.withColumn(DELIVERED_FILE, F.col(SOURCE_FILE))
+        spread = F.pmod(F.xxhash64(*payload), F.lit(MULTI_FILE_SPREAD))
+        (salted.repartition(DELIVERED_FILE, spread).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(DELIVERED_FILE).parquet(bronze))
+        schema = T.StructType(list(batch.schema.fields)).add(DELIVERED_FILE, T.StringType())
+        return self.spark.read.schema(schema).parquet(bronze)
+
     def prepare(self, batch: DataFrame, f: DeliveredFile) -> Prepared:
         """Validate one file and write its silver and rejects; the batch stays cached."""
         spec, layers = self.spec, self.layers
-        rows = batch.where(F.col(SOURCE_FILE) == f.file_name)
+        by = DELIVERED_FILE if DELIVERED_FILE in batch.columns else SOURCE_FILE
+        rows = batch.where(F.col(by) == f.file_name)
         quarantined = 0
         if QUARANTINE in rows.columns:
             quarantined = self._quarantine(rows, f)

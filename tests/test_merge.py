@@ -15,11 +15,7 @@ def rows(spark, items, file_name="f", hour=0):
     return spark.createDataFrame(data, SCHEMA)
 
 
-STRATEGIES = {
-    "single_task": dict(batch_rows=100, previous_rows=100),
-    "broadcast": dict(batch_rows=100, previous_rows=None),
-    "shuffle": dict(batch_rows=None, previous_rows=None),
-}
+STRATEGIES = {name: dict(strategy=name) for name in ("single_task", "broadcast", "shuffle")}
 
 
 def merge(spark, before, batch, strategy):
@@ -61,3 +57,13 @@ def test_top1_plans_partial_limit_before_shuffle(spark):
     plan = plan_text(spark, top)
     assert plan.count("WindowGroupLimit") >= 2
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_strategy_choice_follows_proven_sizes():
+    from aerodim.operators.merge import choose_strategy
+    assert choose_strategy(None, 10) == "shuffle"
+    assert choose_strategy(100, 1_000) == "single_task"
+    assert choose_strategy(100, None) == "shuffle"
+    assert choose_strategy(5_000, 500_000) == "shuffle"
+    assert choose_strategy(5_000, 50_000_000) == "broadcast"
+    assert choose_strategy(5_000_000, 50_000_000) == "shuffle"
