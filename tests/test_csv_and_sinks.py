@@ -10,6 +10,7 @@ def _write_text(spark, path, lines):
 
 
 def test_header_binding_by_name_across_reordered_files(spark, scratch):
+    # Route files made up for the test.
     _write_text(spark, f"{scratch}/a", ["airline,src_airport,dest_airport,stops,rank",
                                         '"L1","AAA","BBB",0,7', '"L2",,"CCC",,'])
     _write_text(spark, f"{scratch}/b", ["rank,stops,dest_airport,src_airport,airline",

@@ -18,6 +18,7 @@ def _batch(spark, spec, rows):
 
 
 def test_airline_routing_and_alias(spark):
+    # Carrier rows made up for the test.
     rows = [
         (1, "Blue Sky Air", "old", "BS", None, None, "X", "Y"),
         (0, " two  gaps ", "old", "TG", None, None, "X", "Y"),
