@@ -288,15 +288,20 @@ def backfill_with_counts(spark: SparkSession, spec: DatasetSpec, root: str,
     """
     layers = Layers(spark, root, spec.name)
     payload = batch_payload(batch)
-    tagged = tag_rejects(batch, spec)
-    obs = Observation()
-    observed = tagged.observe(obs, F.count(F.lit(1)).alias("input"), F.count(REJECT_RULE).alias("rejected"))
-    layers.write_silver(valid_rows(observed), payload, spread=MULTI_FILE_SPREAD)
-    counts = obs.get
-    if counts["rejected"]:
-        layers.write_rejects(rejected_rows(tagged), payload, spread=MULTI_FILE_SPREAD)
-    # One row per delivered file: file metadata, not data.
-    files = [r[0] for r in batch.select(SOURCE_FILE).distinct().collect()]
+    # The input is read once: the tagged rows are kept (spilling to disk) for
+    # both writes; lost blocks are recomputed from the input.
+    tagged = tag_rejects(batch, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        obs = Observation()
+        observed = tagged.observe(obs, F.count(F.lit(1)).alias("input"), F.count(REJECT_RULE).alias("rejected"))
+        layers.write_silver(valid_rows(observed), payload, spread=MULTI_FILE_SPREAD)
+        counts = obs.get
+        if counts["rejected"]:
+            layers.write_rejects(rejected_rows(tagged), payload, spread=MULTI_FILE_SPREAD)
+        # One row per delivered file: file metadata, not data.
+        files = [r[0] for r in tagged.select(SOURCE_FILE).distinct().collect()]
+    finally:
+        tagged.unpersist()
     payload_schema = T.StructType([batch.schema[c] for c in payload])
     written = (layers.read_silver(payload_schema).where(F.col("file_name").isin(files))
                .select(*payload, LOAD_DATE, F.col(ARRIVED_AT).alias(SOURCE_ARRIVED_AT),
