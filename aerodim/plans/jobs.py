@@ -53,7 +53,7 @@ def current_gold(layers: Layers, spec: DatasetSpec) -> DataFrame:
 
 
 def load_dataset(spark: SparkSession, tables_dir: str, spec: DatasetSpec) -> DataFrame:
-    layers, _ = run_load(spark, tables_dir, spec, workspace(spark, f"{spec.name}_load"))
+    layers, _ = run_load(spark, tables_dir, spec, workspace(spark, f"{spec.name}_load"), fresh=True)
     return current_gold(layers, spec)
 
 
@@ -88,7 +88,7 @@ def load_audit(spark: SparkSession, tables_dir: str, datasets: tuple[str, ...] =
     root = workspace(spark, "load_audit")
     # Datasets are independent: their loads run side by side.
     with ThreadPoolExecutor(max_workers=len(specs)) as pool:
-        results = list(pool.map(lambda spec: run_load(spark, tables_dir, spec, root)[1], specs))
+        results = list(pool.map(lambda spec: run_load(spark, tables_dir, spec, root, fresh=True)[1], specs))
     rows = [row for reports in results for row in audit_rows(reports)]
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
@@ -96,7 +96,7 @@ def load_audit(spark: SparkSession, tables_dir: str, datasets: tuple[str, ...] =
 def backfill_dataset(spark: SparkSession, tables_dir: str, spec: DatasetSpec) -> DataFrame:
     """A dataset's whole history in one job; same silver, rejects and gold as daily loads."""
     root = workspace(spark, f"{spec.name}_backfill")
-    backfill(spark, spec, root, load_batch(spark, tables_dir, spec))
+    backfill(spark, spec, root, load_batch(spark, tables_dir, spec), fresh=True)
     return current_gold(Layers(spark, root, spec.name), spec)
 
 
@@ -110,7 +110,7 @@ def route_gold_rebuild_from_silver(spark: SparkSession, tables_dir: str) -> Data
     layers = Layers(spark, root, ROUTE.name)
     batch = load_batch(spark, tables_dir, ROUTE)
     layers.write_silver(valid_rows(tag_rejects(batch, ROUTE)), batch_payload(batch), spread=MULTI_FILE_SPREAD)
-    rebuild_gold_from_silver(spark, ROUTE, root, ROUTE.schema())
+    rebuild_gold_from_silver(spark, ROUTE, root, ROUTE.schema(), fresh=True)
     return current_gold(layers, ROUTE)
 
 
@@ -132,7 +132,7 @@ def gold_safe_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     batch = load_batch(spark, tables_dir, AIRLINE)
     try:
-        IncrementalLoad(spark, AIRLINE, root, stop=fail_once).run(batch)
+        IncrementalLoad(spark, AIRLINE, root, stop=fail_once, fresh=True).run(batch)
     except StopLoad:
         pass
     IncrementalLoad(spark, AIRLINE, root).run(batch)
@@ -142,7 +142,7 @@ def gold_safe_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
 def airline_gold_versions(spark: SparkSession, tables_dir: str, keep: int = 7) -> DataFrame:
     """Published carrier gold versions, one per loaded file, and which stay readable after pruning."""
     root = workspace(spark, "airline_gold_versions")
-    layers, _ = run_load(spark, tables_dir, AIRLINE, root)
+    layers, _ = run_load(spark, tables_dir, AIRLINE, root, fresh=True)
     oldest = layers.gold.prune(keep)
     rows = [(v.version, v.file_name, v.load_date, v.rows, v.version >= oldest) for v in layers.gold.versions()]
     schema = "version BIGINT, file_name STRING, load_date DATE, rows BIGINT, readable BOOLEAN"
@@ -156,6 +156,7 @@ def restart_after_stops(spark: SparkSession, tables_dir: str, spec: DatasetSpec,
     batch = load_batch(spark, tables_dir, spec)
     names = [f.file_name for f in delivered_files(batch)]
     pending = list(stops)
+    first = True
     while True:
         target = pending.pop(0) if pending else None
 
@@ -164,7 +165,9 @@ def restart_after_stops(spark: SparkSession, tables_dir: str, spec: DatasetSpec,
                 raise StopLoad(f"stopped after {stage} of {file_name}")
 
         try:
-            IncrementalLoad(spark, spec, root, stop=stop).run(batch)
+            loader = IncrementalLoad(spark, spec, root, stop=stop, fresh=first)
+            first = False
+            loader.run(batch)
         except StopLoad:
             continue
         if not pending:
@@ -199,7 +202,7 @@ def raw_batch(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
 def raw_load(spark: SparkSession, tables_dir: str, spec: DatasetSpec) -> DataFrame:
     """Whole job from raw file text: parse, quarantine, validate, stamp, merge."""
     root = workspace(spark, f"{spec.name}_raw_load")
-    loader = IncrementalLoad(spark, spec, root)
+    loader = IncrementalLoad(spark, spec, root, fresh=True)
     loader.run(raw_batch(read_table(spark, tables_dir, "feed_lines"), spec))
     return current_gold(loader.layers, spec)
 
@@ -286,7 +289,7 @@ def spec_driven_load(spark: SparkSession, tables_dir: str, configs=SPEC_CONFIGS)
     for conf in configs:
         spec = DatasetSpec.from_dict(conf)
         batch = load_batch(spark, tables_dir, spec)
-        files, counts, version = backfill_with_counts(spark, spec, root, batch)
+        files, counts, version = backfill_with_counts(spark, spec, root, batch, fresh=True)
         rows.append((spec.name, files, counts["input"], counts["input"] - counts["rejected"],
                      counts["rejected"], version.rows, version.version))
     return spark.createDataFrame(rows, SPEC_LOAD_SCHEMA)

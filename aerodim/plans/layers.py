@@ -116,12 +116,12 @@ def by_folder(df: DataFrame, payload: Sequence[str], spread: int) -> DataFrame:
 class Layers:
     """Paths and writers of one dataset's silver, rejects and gold."""
 
-    def __init__(self, spark: SparkSession, root: str, dataset: str):
+    def __init__(self, spark: SparkSession, root: str, dataset: str, *, fresh: bool = False):
         self.spark = spark
         self.base = f"{root.rstrip('/')}/{dataset}"
         self.silver = f"{self.base}/silver"
         self.rejects = f"{self.base}/rejects"
-        self.gold = GoldTable(spark, f"{self.base}/gold")
+        self.gold = GoldTable(spark, f"{self.base}/gold", fresh=fresh)
 
     def write_silver(self, valid: DataFrame, payload: Sequence[str], *, spread: int = 0) -> None:
         """Valid rows with their arrival instant, one folder per (load_date, file).
@@ -149,15 +149,19 @@ class Layers:
 
 
 class GoldTable:
-    """A gold table published as numbered, immutable versions."""
+    """A gold table published as numbered, immutable versions.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``fresh`` states that nothing was ever published under ``path`` (a folder
+    made for this run); the first read of the version log is then skipped.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, *, fresh: bool = False):
         self.spark = spark
         self.path = path
         self.log_path = f"{path}/_versions"
         self.retention_path = f"{path}/_retention"
-        self._versions: list[Version] | None = None
-        self._oldest: int | None = None
+        self._versions: list[Version] | None = [] if fresh else None
+        self._oldest: int | None = 1 if fresh else None
         self._log_writer: ThreadPoolExecutor | None = None
         self._pending_logs: list[Future] = []
         self._log_failed: BaseException | None = None

@@ -138,16 +138,17 @@ class IncrementalLoad:
     interrupts the run there, which is how resumption is exercised.
     ``lookahead`` files are validated and written to silver ahead of the gold
     merge; a stop may therefore leave silver of later files written, which a
-    restart simply replaces.
+    restart simply replaces.  ``fresh`` states that ``root`` holds no earlier
+    load of the dataset (see :class:`~aerodim.plans.layers.GoldTable`).
     """
 
     def __init__(self, spark: SparkSession, spec: DatasetSpec, root: str, *,
                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS, stop: StopHook | None = None,
-                 lookahead: int = 2):
+                 lookahead: int = 2, fresh: bool = False):
         self.spark = spark
         self.lookahead = lookahead
         self.spec = spec
-        self.layers = Layers(spark, root, spec.name)
+        self.layers = Layers(spark, root, spec.name, fresh=fresh)
         self.layers.gold.async_log = True
         self.broadcast_rows = broadcast_rows
         self.stop = stop or (lambda stage, name: None)
@@ -269,24 +270,25 @@ class IncrementalLoad:
         return obs.get["n"]
 
 
-def backfill(spark: SparkSession, spec: DatasetSpec, root: str, batch: DataFrame) -> Version:
+def backfill(spark: SparkSession, spec: DatasetSpec, root: str, batch: DataFrame, *,
+             fresh: bool = False) -> Version:
     """Load every file of ``batch`` in one job: silver, rejects, then one gold version.
 
     Silver and rejects hold the same rows as after a file-by-file run; gold
     equals the file-by-file result and is published as one new version.
     """
-    return backfill_with_counts(spark, spec, root, batch)[2]
+    return backfill_with_counts(spark, spec, root, batch, fresh=fresh)[2]
 
 
 def backfill_with_counts(spark: SparkSession, spec: DatasetSpec, root: str,
-                         batch: DataFrame) -> tuple[int, dict, Version]:
+                         batch: DataFrame, *, fresh: bool = False) -> tuple[int, dict, Version]:
     """:func:`backfill`, also returning the file count and observed row counts.
 
     Gold is computed from the silver folders just written for the batch's
     files: rows already validated, read column-pruned and spread over many
     files, and gold is consistent with silver by construction.
     """
-    layers = Layers(spark, root, spec.name)
+    layers = Layers(spark, root, spec.name, fresh=fresh)
     payload = batch_payload(batch)
     # The input is read once: the tagged rows are kept (spilling to disk) for
     # both writes; lost blocks are recomputed from the input.
@@ -311,9 +313,9 @@ def backfill_with_counts(spark: SparkSession, spec: DatasetSpec, root: str,
 
 
 def rebuild_gold_from_silver(spark: SparkSession, spec: DatasetSpec, root: str,
-                             payload_schema) -> Version:
+                             payload_schema, *, fresh: bool = False) -> Version:
     """Recompute gold from all of silver and publish it as a new version."""
-    layers = Layers(spark, root, spec.name)
+    layers = Layers(spark, root, spec.name, fresh=fresh)
     silver = layers.read_silver(payload_schema)
     payload = [f.name for f in payload_schema.fields]
     history = silver.select(*payload, LOAD_DATE, F.col(ARRIVED_AT).alias(SOURCE_ARRIVED_AT),
