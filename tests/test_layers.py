@@ -6,6 +6,7 @@ from aerodim.operators.merge import CHANGE
 from aerodim.plans.datasets import AIRLINE
 from aerodim.plans.jobs import run_load
 from aerodim.plans.layers import GoldTable
+from aerodim.operators.quality import tag_rejects
 from aerodim.plans.load import IncrementalLoad, StopLoad, backfill, delivered_files
 from aerodim.plans.feeds import load_batch
 
@@ -87,3 +88,31 @@ def test_unknown_dataset_name_is_an_error():
     from aerodim.plans.datasets import dataset
     with pytest.raises(ValueError, match="unknown dataset"):
         dataset("ferry")
+
+
+def test_multi_file_writes_bound_files_per_folder(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from aerodim.plans.layers import Layers
+    from aerodim.plans.load import batch_payload
+    from aerodim.operators.quality import valid_rows
+    from aerodim.plans.datasets import ROUTE
+    batch = load_batch(spark, f"{data_dir}/sf0.001", ROUTE).repartition(6)
+    layers = Layers(spark, scratch, "route", fresh=True)
+    layers.write_silver(valid_rows(tag_rejects(batch, ROUTE)), batch_payload(batch), spread=2)
+    files = (spark.read.parquet(layers.silver).select(F.col("_metadata.file_path").alias("p"), "file_name")
+             .distinct().groupBy("file_name").count())
+    assert files.agg(F.max("count")).first()[0] <= 2
+
+
+def test_staged_file_reads_prune_to_one_folder(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from aerodim.plans.load import DELIVERED_FILE
+    from plans_util import plan_text
+    batch = load_batch(spark, f"{data_dir}/sf0.001", AIRLINE)
+    staged = IncrementalLoad(spark, AIRLINE, scratch, fresh=True).stage(batch)
+    name = delivered_files(batch)[0].file_name
+    plan = plan_text(spark, staged.where(F.col(DELIVERED_FILE) == name))
+    assert "PartitionFilters" in plan and DELIVERED_FILE in plan.split("PartitionFilters")[1].split("\n")[0]
+    assert staged.where(F.col(DELIVERED_FILE) == name).count() == batch.where(F.col("_source_file") == name).count()
