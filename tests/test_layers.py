@@ -2,13 +2,16 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from aerodim.operators.merge import CHANGE
-from aerodim.plans.datasets import AIRLINE
-from aerodim.plans.jobs import run_load
-from aerodim.plans.layers import GoldTable
-from aerodim.operators.quality import tag_rejects
-from aerodim.plans.load import IncrementalLoad, StopLoad, backfill, delivered_files
+from aerodim.operators.quality import tag_rejects, valid_rows
+from aerodim.plans.datasets import AIRLINE, ROUTE
 from aerodim.plans.feeds import load_batch
+from aerodim.plans.jobs import run_load
+from aerodim.plans.layers import GoldTable, Layers
+from aerodim.plans.load import DELIVERED_FILE, IncrementalLoad, StopLoad, backfill, batch_payload, delivered_files
+from plans_util import plan_text
 
 
 def _gold_rows(df):
@@ -91,12 +94,6 @@ def test_unknown_dataset_name_is_an_error():
 
 
 def test_multi_file_writes_bound_files_per_folder(spark, data_dir, scratch):
-    from pyspark.sql import functions as F
-
-    from aerodim.plans.layers import Layers
-    from aerodim.plans.load import batch_payload
-    from aerodim.operators.quality import valid_rows
-    from aerodim.plans.datasets import ROUTE
     batch = load_batch(spark, f"{data_dir}/sf0.001", ROUTE).repartition(6)
     layers = Layers(spark, scratch, "route", fresh=True)
     layers.write_silver(valid_rows(tag_rejects(batch, ROUTE)), batch_payload(batch), spread=2)
@@ -106,10 +103,6 @@ def test_multi_file_writes_bound_files_per_folder(spark, data_dir, scratch):
 
 
 def test_staged_file_reads_prune_to_one_folder(spark, data_dir, scratch):
-    from pyspark.sql import functions as F
-
-    from aerodim.plans.load import DELIVERED_FILE
-    from plans_util import plan_text
     batch = load_batch(spark, f"{data_dir}/sf0.001", AIRLINE)
     staged = IncrementalLoad(spark, AIRLINE, scratch, fresh=True).stage(batch)
     name = delivered_files(batch)[0].file_name
