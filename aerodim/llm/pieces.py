@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from aerodim.llm.common import read_table
-from aerodim.llm.shingles import mix, slices
+from aerodim.llm.shingles import slices
 
 SPACE = "▁"
 #: Pieces never span a line break, nor a space that follows another character.
 WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PieceCoder:
@@ -46,14 +47,16 @@ class PieceCoder:
         order = np.argsort(keys)
         self.keys, self.piece_ids = keys[order], np.array(usable)[order]
         self.scores = np.array([model.get_score(i) for i in usable])[order]
+        self.marked = np.zeros(1 << 20, bool)  # tells most substrings that are no piece without a search
+        self.marked[self.keys >> np.uint64(44)] = True
         self.missing = 2 * min(self.scores.min(), -1.0)
 
     @staticmethod
     def _hash(piece: str) -> int:
-        h = np.zeros(1, np.uint64)
+        h = 0
         for c in map(ord, piece):
-            h = mix(h * np.uint64(31) + np.uint64(c))
-        return int(h[0])
+            h = (h + c + 1) * int(_STEP) % (1 << 64)
+        return h
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Each word's ids as little-endian 32-bit numbers."""
@@ -70,7 +73,7 @@ class PieceCoder:
         return out
 
     def _search(self, words: list[str], length: int) -> Iterator[list[int]]:
-        points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(-1, length).astype(np.uint64)
+        points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(-1, length).T.astype(np.uint64)
         best = np.full((length + 1, len(words)), -np.inf)
         best[0] = 0
         piece = np.full((length + 1, len(words)), -1)
@@ -78,14 +81,18 @@ class PieceCoder:
         for start in range(length):
             hashes = np.zeros(len(words), np.uint64)
             for end in range(start + 1, min(length, start + self.longest) + 1):
-                hashes = mix(hashes * np.uint64(31) + points[:, end - 1])
-                at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-                found = self.keys[at] == hashes
-                value = best[start] + np.where(found, self.scores[at], self.missing if end == start + 1 else -np.inf)
-                better = value > best[end]
-                best[end][better] = value[better]
-                piece[end][better] = np.where(found, self.piece_ids[at], -1)[better]
-                back[end][better] = start
+                hashes = (hashes + points[end - 1] + np.uint64(1)) * _STEP
+                if end == start + 1:  # bytes spell a character that is no piece
+                    value = best[start] + self.missing
+                    better = value > best[end]
+                    best[end][better], piece[end][better], back[end][better] = value[better], -1, start
+                some = np.flatnonzero(self.marked[hashes >> np.uint64(44)])
+                at = np.minimum(np.searchsorted(self.keys, hashes[some]), len(self.keys) - 1)
+                some, at = (x[self.keys[at] == hashes[some]] for x in (some, at))
+                value = best[start][some] + self.scores[at]
+                better = value > best[end][some]
+                some = some[better]
+                best[end][some], piece[end][some], back[end][some] = value[better], self.piece_ids[at[better]], start
         piece, back = piece.T.tolist(), back.T.tolist()
         for word, own, before in zip(words, piece, back):
             ids, end = [], length
