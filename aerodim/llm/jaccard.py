@@ -122,20 +122,56 @@ def _signatures(docs: DataFrame, common: np.ndarray, threshold: float) -> DataFr
 
 
 def _token_sets(docs: DataFrame) -> DataFrame:
+    """``(id, tokens, parity)``: the whole set, and one bit for each of 2n or more hash buckets.
+
+    A bit tells whether its bucket holds an odd number of tokens.
+    """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            tokens = [x.view(np.int64) for x in shingle_sets(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(tokens, pa.list_(pa.int64()))], ["id", "tokens"])
+            tokens = list(shingle_sets(batch.column("text")))
+            parity = []
+            for x in tokens:
+                width = max(64, 2 << (2 * len(x) - 1).bit_length() - 1)
+                odd = np.bincount((x & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+                parity.append(np.packbits(odd.astype(bool)).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([x.view(np.int64) for x in tokens], pa.list_(pa.int64())),
+                 pa.array(parity, pa.binary())], ["id", "tokens", "parity"])
+
+    return docs.mapInArrow(sets, "id long, tokens array<long>, parity binary")
 
-    return docs.mapInArrow(sets, "id long, tokens array<long>")
+
+def _least_difference(x: bytes, y: bytes) -> int:
+    """Tokens that two sets differ by, at least: buckets whose parities differ."""
+    x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``(a, b, ca, cb)`` whose whole sets are similar enough, as links of ``ca`` and ``cb``."""
+    """The pairs ``(a, b, ca, cb)`` whose sets are similar enough, as links of ``ca`` and ``cb``.
+
+    The parities, a small part of the sets' size, rule out most pairs; the rest
+    are compared on their whole sets.
+    """
+    columns = ["a", "b", "ca", "cb"]
+    most = (1 - threshold) / (1 + threshold)
+
+    def plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y, total = (batch.column(c).to_pylist() for c in ("x", "y", "total"))
+            keep = [_least_difference(p, q) <= most * n + 1e-6 for p, q, n in zip(x, y, total)]
+            yield batch.select(columns).filter(pa.array(keep, pa.bool_()))
+
+    side = lambda id, name: sets.select(F.col("id").alias(id), F.col("parity").alias(name), F.size("tokens").alias(f"n{name}"))
+    pairs = stored(pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select(
+        *columns, "x", "y", (F.col("nx") + F.col("ny")).alias("total")).mapInArrow(
+        plausible, "a long, b long, ca long, cb long"), "pairs")
     sides = pairs.select("*", F.explode(F.array("a", "b")).alias("id"))
     if pairs.count() <= SMALL_PAIRS:
         sides = F.broadcast(sides)
-    both = sets.join(sides, "id").groupBy("a", "b", "ca", "cb").agg(
+    both = sets.select("id", "tokens").join(sides, "id").groupBy(*columns).agg(
         F.min_by("tokens", "id").alias("x"), F.max_by("tokens", "id").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(shared >= threshold * (F.size("x") + F.size("y") - shared) - 1e-9).select(
@@ -164,7 +200,7 @@ def near_duplicate_components(docs: DataFrame, id: str = "doc_id", text: str = "
     index = stored(alone.union(signed.select("id", F.explode("pairs"))), "index")
 
     sets = None
-    for full in (False, False, True):
+    for full in (False, True):
         rows = index.join(labels, "id")
         mixed = rows.groupBy("key").agg(
             F.min_by(F.struct("c", "id", "n"), F.struct(F.xxhash64("c", F.lit(full)), "id")).alias("hub"),
@@ -187,7 +223,7 @@ def near_duplicate_components(docs: DataFrame, id: str = "doc_id", text: str = "
                 F.col("id").alias("a"), F.col("c").alias("ca"), F.col("hub.id").alias("b"), F.col("hub.c").alias("cb")).count()
             pairs = pairs.groupBy("a", "ca").agg(F.max_by(F.struct("b", "cb"), F.struct("count", "b")).alias("h")).select(
                 "a", "ca", "h.b", "h.cb")
-        links = _verified(stored(pairs, "pairs"), sets, threshold)
+        links = _verified(pairs, sets, threshold)
         merged = components(links).select(F.col("node").alias("c"), "label")
         labels = stored(labels.join(merged, "c", "left").select("id", "n", F.coalesce("label", "c").alias("c")), "labels")
         index = index.select("id", "key")
