@@ -40,6 +40,7 @@ from aerodim.operators.latest import LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE,
 CHANGE = "_change"
 NEW = "_new"
 OLD = "_old"
+THERE = "_there"
 DEFAULT_BROADCAST_ROWS = 100_000
 DEFAULT_BROADCAST_MIN_GOLD_ROWS = 10_000_000
 DEFAULT_SINGLE_TASK_ROWS = 50_000
@@ -50,11 +51,23 @@ def _stamp(alias: str) -> Column:
     return F.struct(*[F.col(f"{alias}.{c}") for c in (LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE)])
 
 
+def _row(alias: str, payload: Sequence[str]) -> Column:
+    """The payload as one value that compares column by column, NULLs last."""
+    parts = [x for c in payload for x in (F.col(f"{alias}.{c}").isNull(), F.col(f"{alias}.{c}"))]
+    return F.struct(*[x.alias(f"c{i}") for i, x in enumerate(parts)])
+
+
 def _classify(keys: Sequence[str], payload: Sequence[str]) -> tuple[Column, Column]:
-    """(new row wins, change kind) over aliases ``_old`` and ``_new``."""
-    has_old = F.col(f"{OLD}.{keys[0]}").isNotNull()
-    has_new = F.col(f"{NEW}.{keys[0]}").isNotNull()
-    wins = has_new & (~has_old | (_stamp(NEW) >= _stamp(OLD)))
+    """(new row wins, change kind) over aliases ``_old`` and ``_new``.
+
+    The order is that of :func:`version_order`: the later stamp wins, and of two
+    rows with one stamp the smaller.
+    """
+    has_old = F.col(f"{OLD}.{THERE}").isNotNull()
+    has_new = F.col(f"{NEW}.{THERE}").isNotNull()
+    newer = (_stamp(NEW) > _stamp(OLD)) | (
+        (_stamp(NEW) == _stamp(OLD)) & (_row(NEW, payload) <= _row(OLD, payload)))
+    wins = has_new & (~has_old | newer)
     same_payload = null_safe_equal([c for c in payload if c not in keys], OLD, NEW)
     same_date = F.col(f"{OLD}.{LOAD_DATE}") == F.col(f"{NEW}.{LOAD_DATE}")
     change = (F.when(~has_old, F.lit("inserted"))
@@ -131,30 +144,35 @@ def scd1_merge(previous: DataFrame | None, batch: DataFrame, keys: Sequence[str]
     return _merge_shuffle(previous, incoming, keys, payload, columns)
 
 
+def _marked(df: DataFrame, alias: str) -> DataFrame:
+    """``df`` with a column that is NULL only where an outer join found no row."""
+    return df.withColumn(THERE, F.lit(True)).alias(alias)
+
+
 def _join_condition(keys: Sequence[str]) -> Column:
     cond = F.lit(True)
     for k in keys:
-        cond = cond & (F.col(f"{OLD}.{k}") == F.col(f"{NEW}.{k}"))
+        cond = cond & F.col(f"{OLD}.{k}").eqNullSafe(F.col(f"{NEW}.{k}"))
     return cond
 
 
 def _merge_shuffle(previous: DataFrame, incoming: DataFrame, keys: list[str],
                    payload: Sequence[str], columns: list[str]) -> DataFrame:
-    joined = previous.alias(OLD).join(incoming.alias(NEW), _join_condition(keys), "full_outer")
+    joined = _marked(previous, OLD).join(_marked(incoming, NEW), _join_condition(keys), "full_outer")
     wins, change = _classify(keys, payload)
     return joined.select(*_pick(columns, keys, wins), change.alias(CHANGE))
 
 
 def _merge_broadcast(previous: DataFrame, incoming: DataFrame, keys: list[str],
                      payload: Sequence[str], columns: list[str]) -> DataFrame:
-    small = F.broadcast(incoming)
     # Pass 1: every gold row, replaced where the batch wins (map-side join).
-    updated = previous.alias(OLD).join(small.alias(NEW), _join_condition(keys), "left")
+    updated = _marked(previous, OLD).join(F.broadcast(_marked(incoming, NEW)), _join_condition(keys), "left")
     wins, change = _classify(keys, payload)
     kept = updated.select(*_pick(columns, keys, wins), change.alias(CHANGE))
     # Pass 2: batch keys already in gold (at most the batch's size), then the new keys.
-    matched = previous.select(*keys).join(F.broadcast(incoming.select(*keys)), keys, "left_semi")
-    fresh = (incoming.join(F.broadcast(matched), keys, "left_anti")
+    matched = previous.select(*keys).alias(OLD).join(
+        F.broadcast(incoming.select(*keys).alias(NEW)), _join_condition(keys), "left_semi")
+    fresh = (incoming.alias(NEW).join(F.broadcast(matched.alias(OLD)), _join_condition(keys), "left_anti")
              .select(*columns).withColumn(CHANGE, F.lit("inserted")))
     return kept.unionByName(fresh)
 

@@ -41,6 +41,27 @@ def test_scd1_cases(spark, strategy, before, batch, after):
     assert merge(spark, before, batch, strategy) == after
 
 
+@pytest.mark.parametrize("strategy", sorted(STRATEGIES))
+@pytest.mark.parametrize("first,second", [("a", "b"), ("b", "a"), (None, "a"), ("a", None)])
+def test_smaller_row_wins_on_equal_stamps(spark, strategy, first, second):
+    before, batch = rows(spark, [(1, first, 1)], "f", 1), rows(spark, [(1, second, 1)], "f", 1)
+    out = scd1_merge(before, batch, ["k"], ["k", "v"], strategy=strategy)
+    assert [r.v for r in out.collect()] == ["a"]
+
+
+@pytest.mark.parametrize("strategy", sorted(STRATEGIES))
+def test_null_key_parts_match_each_other(spark, strategy):
+    keyed = "a STRING, b STRING, v STRING, load_date DATE, _source_arrived_at TIMESTAMP, _source_file STRING"
+    at = dt.datetime(2024, 1, 10, tzinfo=dt.timezone.utc)
+    before = spark.createDataFrame([("x", None, "old", D[1], at, "f"), (None, "y", "old", D[1], at, "f")], keyed)
+    batch = spark.createDataFrame([("x", None, "new", D[2], at, "g"), (None, "y", "new", D[2], at, "g"),
+                                   (None, None, "new", D[2], at, "g")], keyed)
+    out = scd1_merge(before, batch, ["a", "b"], ["a", "b", "v"], strategy=strategy).collect()
+    assert {(r.a, r.b, r.v, r[CHANGE]) for r in out} == {
+        ("x", None, "new", "updated"), (None, "y", "new", "updated"), (None, None, "new", "inserted")}
+    assert len(out) == 3
+
+
 def test_later_loaded_file_wins_on_equal_day_regardless_of_order(spark):
     early = rows(spark, [(1, "z", 1)], "a.csv", 1)
     late = rows(spark, [(1, "a", 1)], "b.csv", 5)
