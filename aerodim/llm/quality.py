@@ -37,7 +37,8 @@ def _matches(pattern: str, most: float) -> Callable[[Column, Column], Column]:
 
 
 def _word_length(least: float, most: float) -> Callable[[Column, Column], Column]:
-    return lambda text, w: ~(F.char_length(F.array_join(w, "")) / F.size(w)).between(least, most)
+    """The mean length of the words lies outside the bounds."""
+    return lambda text, w: ~F.char_length(F.array_join(w, "")).between(least * F.size(w), most * F.size(w))
 
 
 #: Thresholds follow published web-corpus filters.
@@ -68,8 +69,9 @@ def repeated_words(w: Column) -> Column:
     Windows are compared by 64-bit hash.  Only where some hash repeats are they
     sorted with their positions, so that equal windows become neighbours.
     """
-    windows = F.transform(F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))),
-                          lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
+    windows = _bound(w, lambda w: F.transform(
+        F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))),
+        lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2))))
     return _bound(windows, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(
         F.size(F.array_distinct(F.flatten(F.transform(
             _repeated_positions(h), lambda i: F.array(i, i + 1, i + 2)))))))
