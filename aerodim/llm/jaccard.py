@@ -14,9 +14,9 @@ tokens to survive that loss:
 Which tokens are common only affects the amount of work, never the result.
 
 Candidates are verified on their whole sets.  Only components are asked for, so
-texts already known to be connected need no further comparison: each key first
-compares its texts with one of them, and what still lies in different
-components is then compared in full.
+texts already known to be connected need no further comparison: each key
+compares its texts with one of them, its hub, in rounds with changing hubs.  Once
+few more connect, all that still lies in different components is compared in full.
 """
 
 from __future__ import annotations
@@ -200,10 +200,12 @@ def near_duplicate_components(docs: DataFrame, id: str = "doc_id", text: str = "
     index = stored(alone.union(signed.select("id", F.explode("pairs"))), "index")
 
     sets = None
-    for full in (False, True):
+    turn, full = 0, False
+    while True:
+        turn += 1
         rows = index.join(labels, "id")
         mixed = rows.groupBy("key").agg(
-            F.min_by(F.struct("c", "id", "n"), F.struct(F.xxhash64("c", F.lit(full)), "id")).alias("hub"),
+            F.min_by(F.struct("c", "id", "n"), F.struct("c", F.xxhash64("id", F.lit(turn)))).alias("hub"),
             F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("key", "hub")
         index = rows.join(mixed, "key")
         index = stored(index.select("key", "id", "n", "c", "hub"), "index")
@@ -223,9 +225,12 @@ def near_duplicate_components(docs: DataFrame, id: str = "doc_id", text: str = "
                 F.col("id").alias("a"), F.col("c").alias("ca"), F.col("hub.id").alias("b"), F.col("hub.c").alias("cb")).count()
             pairs = pairs.groupBy("a", "ca").agg(F.max_by(F.struct("b", "cb"), F.struct("count", "b")).alias("h")).select(
                 "a", "ca", "h.b", "h.cb")
-        links = _verified(pairs, sets, threshold)
+        links = stored(_verified(pairs, sets, threshold), "links")
         merged = components(links).select(F.col("node").alias("c"), "label")
         labels = stored(labels.join(merged, "c", "left").select("id", "n", F.coalesce("label", "c").alias("c")), "labels")
+        if full:
+            break
+        full = 50 * links.count() < sets.count()  # few texts joined their hub: compare what is left in full
         index = index.select("id", "key")
     return labels.select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.col("c").alias("component_id"))
 
