@@ -34,6 +34,7 @@ from aerodim.llm.components import components
 from aerodim.llm.shingles import mix, shingle_sets, slices
 
 TABLE_BITS = 24
+SKETCH_WORDS = 8
 SMALL_PAIRS = 50_000
 
 
@@ -122,23 +123,26 @@ def _signatures(docs: DataFrame, common: np.ndarray, threshold: float) -> DataFr
 
 
 def _token_sets(docs: DataFrame) -> DataFrame:
-    """``(id, tokens, parity)``: the whole set, and one bit for each of 2n or more hash buckets.
+    """``(id, tokens, parity, sketch)``: the whole set, and one bit for each of 2n or more hash buckets.
 
-    A bit tells whether its bucket holds an odd number of tokens.
+    A bit tells whether its bucket holds an odd number of tokens.  ``sketch`` is
+    the same for a fixed, small number of buckets.
     """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             tokens = list(shingle_sets(batch.column("text")))
-            parity = []
+            parity, sketch = [], []
             for x in tokens:
                 width = max(64, 2 << (2 * len(x) - 1).bit_length() - 1)
                 odd = np.bincount((x & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
                 parity.append(np.packbits(odd.astype(bool)).tobytes())
+                few = np.bincount((x & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+                sketch.append(np.packbits(few.astype(bool)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([x.view(np.int64) for x in tokens], pa.list_(pa.int64())),
-                 pa.array(parity, pa.binary())], ["id", "tokens", "parity"])
+                 pa.array(parity, pa.binary()), pa.array(sketch, pa.list_(pa.int64()))], ["id", "tokens", "parity", "sketch"])
 
-    return docs.mapInArrow(sets, "id long, tokens array<long>, parity binary")
+    return docs.mapInArrow(sets, "id long, tokens array<long>, parity binary, sketch array<long>")
 
 
 def _least_difference(x: bytes, y: bytes) -> int:
@@ -178,6 +182,25 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
         F.col("ca").alias("a"), F.col("cb").alias("b"))
 
 
+def _distinct_postings(keys: DataFrame) -> DataFrame:
+    """One key of all that index the same texts (equal ``uses`` and 128 bits of hash): the others add no pair."""
+    return keys.groupBy("uses", "one", "two").agg(F.min_by(F.struct("key", "hub"), "key").alias("k")).select("k.*")
+
+
+def _all_pairs(index: DataFrame, sets: DataFrame, threshold: float, near: str) -> DataFrame:
+    """Pairs ``(a, b, ca, cb)`` that share a key, lie in different components and may be similar enough.
+
+    The join itself compares the sketches: sets differ by at least as many
+    tokens as their sketches differ in bits.
+    """
+    rows = index.select("key", "id", "n", "c").join(sets.select("id", "sketch"), "id")
+    differ = " + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(SKETCH_WORDS))
+    return rows.alias("x").join(rows.alias("y"), F.expr(
+        f"x.key = y.key AND x.c < y.c AND {near.format('x.n', 'y.n', threshold)}"
+        f" AND {differ} <= {(1 - threshold) / (1 + threshold)} * (x.n + y.n) + 1e-6")).select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.c").alias("ca"), F.col("y.c").alias("cb")).distinct()
+
+
 def near_duplicate_components(docs: DataFrame, id: str = "doc_id", text: str = "text",
                               threshold: float = 0.75) -> DataFrame:
     """``(id, n_shingles, component_id)`` for every row of ``docs``.
@@ -206,8 +229,9 @@ def near_duplicate_components(docs: DataFrame, id: str = "doc_id", text: str = "
         rows = index.join(labels, "id")
         mixed = rows.groupBy("key").agg(
             F.min_by(F.struct("c", "id", "n"), F.struct("c", F.xxhash64("id", F.lit(turn)))).alias("hub"),
-            F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("key", "hub")
-        index = rows.join(mixed, "key")
+            F.min("c").alias("low"), F.max("c").alias("high"), F.count("*").alias("uses"),
+            F.bit_xor(F.xxhash64("id")).alias("one"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("two")).where("low < high")
+        index = rows.join(_distinct_postings(mixed), "key")
         index = stored(index.select("key", "id", "n", "c", "hub"), "index")
         if index.isEmpty():
             break
@@ -216,10 +240,7 @@ def near_duplicate_components(docs: DataFrame, id: str = "doc_id", text: str = "
             sets = stored(_token_sets(docs.join(ids, "id", "left_semi")), "sets")
         near = "least({0}, {1}) >= {2} * greatest({0}, {1}) - 1e-9"
         if full:
-            x, y = index.select("key", "id", "n", "c").alias("x"), index.select("key", "id", "n", "c").alias("y")
-            pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.c") < F.col("y.c"))
-                           & F.expr(near.format("x.n", "y.n", threshold))).select(
-                F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.c").alias("ca"), F.col("y.c").alias("cb")).distinct()
+            pairs = _all_pairs(index, sets, threshold, near)
         else:
             pairs = index.where("c != hub.c").where(near.format("n", "hub.n", threshold)).groupBy(
                 F.col("id").alias("a"), F.col("c").alias("ca"), F.col("hub.id").alias("b"), F.col("hub.c").alias("cb")).count()
