@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerodim.functions.names import free_name
 from aerodim.functions.ordering import payload_order
 
 LOAD_DATE = "load_date"
@@ -39,7 +40,7 @@ def version_order(payload: Sequence[str], *, load_date: str = LOAD_DATE,
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first by ``order``."""
-    rank = "_version_rank"
+    rank = free_name("_version_rank", df.columns)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) == 1).drop(rank)
 

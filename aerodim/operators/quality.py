@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerodim.functions.names import free_name
 from aerodim.spec import DatasetSpec
 
 REJECT_RULE = "_reject_rule"
@@ -43,7 +44,7 @@ def tag_rejects(batch: DataFrame, spec: DatasetSpec) -> DataFrame:
     """
     if REJECT_RULE in batch.columns:
         raise ValueError(f"input already has a column named {REJECT_RULE}")
-    id_failed = "_id_rule"
+    id_failed = free_name("_id_rule", batch.columns)
     df = batch.withColumn(id_failed, _id_rule(spec))
     passed = F.col(id_failed).isNull()
     derived = {t.target: F.when(passed, t.expr()).otherwise(F.col(t.target)) for t in spec.transforms}

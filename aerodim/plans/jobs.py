@@ -18,7 +18,7 @@ from aerodim.operators.quality import REJECT_RULE, coarse_reason, rejected_rows,
 from aerodim.plans.datasets import AIRLINE, AIRPORT, DATASETS, PLANE, ROUTE, dataset
 from aerodim.plans.feeds import load_batch, read_table
 from aerodim.plans.layers import Layers
-from aerodim.plans.load import (MULTI_FILE_SPREAD, FileReport, IncrementalLoad, StopLoad, backfill,
+from aerodim.plans.load import (LINE, LINE_NO, QUARANTINE, FileReport, IncrementalLoad, StopLoad, backfill,
                                 backfill_with_counts, batch_payload, delivered_files, gold_rows,
                                 rebuild_gold_from_silver)
 from aerodim.session import workspace
@@ -109,7 +109,7 @@ def route_gold_rebuild_from_silver(spark: SparkSession, tables_dir: str) -> Data
     root = workspace(spark, "route_rebuild")
     layers = Layers(spark, root, ROUTE.name)
     batch = load_batch(spark, tables_dir, ROUTE)
-    layers.write_silver(valid_rows(tag_rejects(batch, ROUTE)), batch_payload(batch), spread=MULTI_FILE_SPREAD)
+    layers.write_silver(valid_rows(tag_rejects(batch, ROUTE)), batch_payload(batch), many_files=True)
     rebuild_gold_from_silver(spark, ROUTE, root, ROUTE.schema(), fresh=True)
     return current_gold(layers, ROUTE)
 
@@ -193,7 +193,8 @@ def raw_batch(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Raw lines of one dataset as a load batch: typed fields, ``problem``, load_date from the file name."""
     parsed = parse_lines(lines.where(F.col("dataset") == spec.name), spec)
     day = F.to_date(F.regexp_extract(F.col("file_name"), rf"{spec.name}_(\d{{8}})", 1), "yyyyMMdd")
-    return parsed.select(*spec.column_names, "problem", "line_no", "line",
+    return parsed.select(*spec.column_names, F.col("problem").alias(QUARANTINE), F.col("line_no").alias(LINE_NO),
+                         F.col("line").alias(LINE),
                          day.alias(LOAD_DATE),
                          F.to_timestamp(day).alias(SOURCE_ARRIVED_AT),
                          F.col("file_name").alias(SOURCE_FILE))

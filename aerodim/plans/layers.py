@@ -2,14 +2,16 @@
 
 Layout under ``<root>/<dataset>/``::
 
-    silver/load_date=<d>/file_name=<f>/   Parquet, valid rows + arrival instant
-    rejects/load_date=<d>/file_name=<f>/  CSV with header, rejected rows + rule
+    silver/load_date=<d>/file_name=<f>/_delivery=<p>/   Parquet, valid rows + arrival instant
+    rejects/load_date=<d>/file_name=<f>/_delivery=<p>/  CSV with header, rejected rows + rule
     gold/data/v<version>-<token>/         Parquet, one complete gold per version
     gold/_versions/                       JSON log, one row per published version
     gold/_retention/                      JSON log of pruning calls
 
 Silver and rejects are written per (load_date, file) with dynamic partition
 overwrite: reloading a file replaces exactly its own folders and nothing else.
+A file that reaches a stream in several micro-batches has one delivery folder
+for each; otherwise there is a single one, ``whole``.
 
 Gold is never overwritten in place.  A merge writes a new data folder and only
 then appends one row to the version log; readers take the highest logged
@@ -48,12 +50,15 @@ VERSION_LOG_SCHEMA = T.StructType([
     T.StructField("updated", T.LongType()),
     T.StructField("restamped", T.LongType()),
     T.StructField("published_at", T.TimestampType()),
+    T.StructField("files", T.ArrayType(T.StringType())),
 ])
 RETENTION_SCHEMA = T.StructType([
     T.StructField("oldest_readable", T.LongType()),
     T.StructField("recorded_at", T.TimestampType()),
 ])
 ARRIVED_AT = "arrived_at"
+DELIVERY = "_delivery"
+WHOLE_FILE = "whole"
 
 
 def _missing_path(err: AnalysisException) -> bool:
@@ -86,6 +91,7 @@ class Version:
     inserted: int
     updated: int
     restamped: int
+    files: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -97,20 +103,15 @@ class Pending:
     restamped: int
 
 
-def by_folder(df: DataFrame, payload: Sequence[str], spread: int) -> DataFrame:
+def by_folder(df: DataFrame, *folder: str) -> DataFrame:
     """Group rows by output folder before a partitioned write.
 
-    Without this every task writes a file into every (load_date, file) folder
-    it meets, so a history of many files and many tasks yields tasks x folders
-    small files.  Rows are hash-partitioned on the folder plus a salt taken
-    from the row's content (deterministic, so a retried task rebuilds the same
-    rows), which caps files per folder at ``spread`` and still splits one very
-    large delivered file over ``spread`` tasks.
+    Without this every task writes a file into every folder it meets, so a
+    history of many files and many tasks yields tasks x folders small files.
+    Spark's rebalance splits a folder by its size: one very large delivered
+    file is written by as many tasks as it needs.
     """
-    if spread <= 0:
-        return df
-    salt = F.pmod(F.xxhash64(*payload), F.lit(spread))
-    return df.repartition(LOAD_DATE, "file_name", salt)
+    return df.hint("rebalance", *(folder or (LOAD_DATE, "file_name")))
 
 
 class Layers:
@@ -123,29 +124,31 @@ class Layers:
         self.rejects = f"{self.base}/rejects"
         self.gold = GoldTable(spark, f"{self.base}/gold", fresh=fresh)
 
-    def write_silver(self, valid: DataFrame, payload: Sequence[str], *, spread: int = 0) -> None:
+    def write_silver(self, valid: DataFrame, payload: Sequence[str], *, many_files: bool = False,
+                     delivery: str = WHOLE_FILE) -> None:
         """Valid rows with their arrival instant, one folder per (load_date, file).
 
-        ``spread`` > 0 is for batches spanning many files: see :func:`by_folder`.
+        ``many_files`` is for batches spanning many files: see :func:`by_folder`.
         """
         out = valid.select(*payload, F.col(SOURCE_ARRIVED_AT).alias(ARRIVED_AT),
-                           F.col(LOAD_DATE), F.col(SOURCE_FILE).alias("file_name"))
-        (by_folder(out, payload, spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(LOAD_DATE, "file_name").parquet(self.silver))
+                           F.col(LOAD_DATE), F.col(SOURCE_FILE).alias("file_name"), F.lit(delivery).alias(DELIVERY))
+        ((by_folder(out) if many_files else out).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(LOAD_DATE, "file_name", DELIVERY).parquet(self.silver))
 
-    def write_rejects(self, rejected: DataFrame, payload: Sequence[str], *, spread: int = 0) -> None:
+    def write_rejects(self, rejected: DataFrame, payload: Sequence[str], *, many_files: bool = False,
+                     delivery: str = WHOLE_FILE) -> None:
         """Rejected rows with the rule they failed, as CSV with a header."""
         out = rejected.select(*payload, F.col(REJECT_RULE).alias("reject_rule"),
-                              F.col(LOAD_DATE), F.col(SOURCE_FILE).alias("file_name"))
-        write_csv(by_folder(out, payload, spread), self.rejects, mode="overwrite",
-                  partition_by=(LOAD_DATE, "file_name"))
+                              F.col(LOAD_DATE), F.col(SOURCE_FILE).alias("file_name"), F.lit(delivery).alias(DELIVERY))
+        write_csv((by_folder(out) if many_files else out), self.rejects, mode="overwrite",
+                  partition_by=(LOAD_DATE, "file_name", DELIVERY))
 
     def read_silver(self, payload_schema: T.StructType) -> DataFrame:
         """All of silver, with ``arrived_at``, ``load_date`` and ``file_name``."""
         schema = (T.StructType(list(payload_schema.fields))
                   .add(ARRIVED_AT, T.TimestampType()).add(LOAD_DATE, T.DateType())
-                  .add("file_name", T.StringType()))
-        return self.spark.read.schema(schema).parquet(self.silver)
+                  .add("file_name", T.StringType()).add(DELIVERY, T.StringType()))
+        return self.spark.read.schema(schema).parquet(self.silver).drop(DELIVERY)
 
 
 class GoldTable:
@@ -173,7 +176,7 @@ class GoldTable:
             rows = read_log(self.spark, self.log_path, VERSION_LOG_SCHEMA)
             self._versions = sorted(
                 (Version(r.version, r.file_name, r.load_date, r.data, r.rows,
-                         r.inserted, r.updated, r.restamped) for r in rows),
+                         r.inserted, r.updated, r.restamped, tuple(r.files or ())) for r in rows),
                 key=lambda v: v.version)
         return list(self._versions)
 
@@ -182,7 +185,8 @@ class GoldTable:
         return versions[-1] if versions else None
 
     def loaded_files(self) -> set[str]:
-        return {v.file_name for v in self.versions() if v.file_name is not None}
+        """Files merged into gold, one at a time or many in one version."""
+        return {f for v in self.versions() for f in (v.file_name, *v.files) if f is not None}
 
     def oldest_readable(self) -> int:
         if self._oldest is None:
@@ -219,15 +223,17 @@ class GoldTable:
         m = obs.get
         return Pending(data, m["rows"], m["inserted"], m["updated"], m["restamped"])
 
-    def commit(self, pending: Pending, file_name: str | None, load_date: dt.date | None) -> Version:
+    def commit(self, pending: Pending, file_name: str | None, load_date: dt.date | None,
+               files: Sequence[str] = ()) -> Version:
         """Make a completely written folder the next version."""
         number = (self.current().version if self.current() else 0) + 1
         return self._log(Version(number, file_name, load_date, pending.data, pending.rows,
-                                 pending.inserted, pending.updated, pending.restamped))
+                                 pending.inserted, pending.updated, pending.restamped, tuple(files)))
 
-    def publish(self, merged: DataFrame, file_name: str | None, load_date: dt.date | None) -> Version:
-        """Write ``merged`` completely, then log it as the next version."""
-        return self.commit(self.write_version(merged), file_name, load_date)
+    def publish(self, merged: DataFrame, file_name: str | None, load_date: dt.date | None,
+                files: Sequence[str] = ()) -> Version:
+        """Write ``merged`` completely, then log it as the next version (of ``files``, if it covers many)."""
+        return self.commit(self.write_version(merged), file_name, load_date, files)
 
     def publish_unchanged(self, file_name: str | None, load_date: dt.date | None) -> Version:
         """Log a version for a file that changed nothing; it shares the current data."""
@@ -247,7 +253,7 @@ class GoldTable:
         if self._log_failed is not None:
             raise RuntimeError("an earlier version log append failed") from self._log_failed
         row = (v.version, v.file_name, v.load_date, v.data, v.rows, v.inserted, v.updated,
-               v.restamped, dt.datetime.now(dt.timezone.utc))
+               v.restamped, dt.datetime.now(dt.timezone.utc), list(v.files))
         if not self.async_log:
             self._append_log(row)
         else:

@@ -33,15 +33,16 @@ from aerodim.operators.latest import (LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE,
                                       version_order)
 from aerodim.operators.merge import CHANGE, DEFAULT_BROADCAST_ROWS, scd1_merge
 from aerodim.operators.quality import REJECT_RULE, rejected_rows, tag_rejects, valid_rows
-from aerodim.plans.layers import ARRIVED_AT, Layers, Version
+from aerodim.plans.layers import ARRIVED_AT, Layers, Version, by_folder
+from aerodim.sources.csv import (FILE_NAME, FILE_TIME, MALFORMED, read_csv_by_position,
+                                 read_spec_csv_by_header)
 from aerodim.spec import DatasetSpec, payload_columns
 
 FEED_META = ("feed_day", "file_name", "arrived_at")
-# Files per silver/rejects folder when one write covers many delivered files.
-MULTI_FILE_SPREAD = 4
 # Partition column of the bronze copy of a multi-file batch.
-DELIVERED_FILE = "delivered_file"
-QUARANTINE = "problem"
+DELIVERED_FILE = "_delivered_file"
+# Columns of a batch read from raw lines: the line, its number and what is wrong with it.
+LINE, LINE_NO, QUARANTINE = "_line", "_line_no", "_line_problem"
 
 StopHook = Callable[[str, str], None]
 
@@ -87,6 +88,21 @@ def feed_batch(feed: DataFrame, spec: DatasetSpec) -> DataFrame:
                        F.col("file_name").alias(SOURCE_FILE))
 
 
+def csv_batch(spark: SparkSession, path: str, spec: DatasetSpec, load_date: dt.date | None = None) -> DataFrame:
+    """The CSV files of a folder as a load batch, stamped with ``load_date`` (today when not given).
+
+    Files are read by header name or by position, as the spec says.  A file's
+    arrival is its modification time.  Records of a wrong length are quarantined.
+    """
+    read = read_spec_csv_by_header if spec.header else read_csv_by_position
+    rows = read(spark, path, spec, with_source=True)
+    payload = [c for c in rows.columns if c not in (MALFORMED, FILE_NAME, FILE_TIME)]
+    return rows.select(*payload, F.col(MALFORMED).alias(LINE), F.lit(None).cast("int").alias(LINE_NO),
+                       F.when(F.col(MALFORMED).isNotNull(), F.lit("field_count")).alias(QUARANTINE),
+                       F.lit(load_date or dt.date.today()).alias(LOAD_DATE),
+                       F.col(FILE_TIME).alias(SOURCE_ARRIVED_AT), F.col(FILE_NAME).alias(SOURCE_FILE))
+
+
 def _typed(df: DataFrame, spec: DatasetSpec, payload: list[str]) -> list:
     declared = dict(spec.columns)
     current = {f.name: f.dataType.simpleString() for f in df.schema.fields}
@@ -101,8 +117,7 @@ def _typed(df: DataFrame, spec: DatasetSpec, payload: list[str]) -> list:
 
 
 def batch_payload(batch: DataFrame) -> list[str]:
-    reserved = {LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE, QUARANTINE, "line_no", "line", "dataset",
-                DELIVERED_FILE}
+    reserved = {LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE, LINE, LINE_NO, QUARANTINE, DELIVERED_FILE}
     return [c for c in batch.columns if c not in reserved]
 
 
@@ -162,7 +177,10 @@ class IncrementalLoad:
         """
         done = self.layers.gold.loaded_files()
         files = [f for f in delivered_files(batch) if f.file_name not in done]
-        if len(files) > 1:
+        if len(files) > 1 or (files and QUARANTINE in batch.columns):  # raw text is parsed once
+            if done:
+                new = self.spark.createDataFrame([(f.file_name,) for f in files], f"{SOURCE_FILE} string")
+                batch = batch.join(new, SOURCE_FILE, "left_semi").select(batch.columns)
             batch = self.stage(batch)
         reports: list[FileReport] = []
         futures: dict[int, Future] = {}
@@ -193,10 +211,7 @@ class IncrementalLoad:
         Re-staging on a restart replaces the folders of the files it covers.
         """
         bronze = f"{self.layers.base}/bronze"
-        payload = [c for c in batch.columns if c not in (LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE)]
-        salted = batch.withColumn(DELIVERED_FILE, F.col(SOURCE_FILE))
-        spread = F.pmod(F.xxhash64(*payload), F.lit(MULTI_FILE_SPREAD))
-        (salted.repartition(DELIVERED_FILE, spread).write.mode("overwrite")
+        (by_folder(batch.withColumn(DELIVERED_FILE, F.col(SOURCE_FILE)), DELIVERED_FILE).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(DELIVERED_FILE).parquet(bronze))
         schema = T.StructType(list(batch.schema.fields)).add(DELIVERED_FILE, T.StringType())
         return self.spark.read.schema(schema).parquet(bronze)
@@ -262,9 +277,9 @@ class IncrementalLoad:
     def _quarantine(self, rows: DataFrame, f: DeliveredFile) -> int:
         obs = Observation()
         bad = (rows.where(F.col(QUARANTINE).isNotNull())
-               .select(SOURCE_FILE, "line_no", "line", QUARANTINE, LOAD_DATE)
-               .observe(obs, F.count(F.lit(1)).alias("n"))
-               .withColumnRenamed(SOURCE_FILE, "file_name"))
+               .select(F.col(SOURCE_FILE).alias("file_name"), F.col(LINE_NO).alias("line_no"), F.col(LINE).alias("line"),
+                       F.col(QUARANTINE).alias("problem"), LOAD_DATE)
+               .observe(obs, F.count(F.lit(1)).alias("n")))
         (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(LOAD_DATE, "file_name").parquet(f"{self.layers.base}/quarantine"))
         return obs.get["n"]
@@ -296,20 +311,23 @@ def backfill_with_counts(spark: SparkSession, spec: DatasetSpec, root: str,
     try:
         obs = Observation()
         observed = tagged.observe(obs, F.count(F.lit(1)).alias("input"), F.count(REJECT_RULE).alias("rejected"))
-        layers.write_silver(valid_rows(observed), payload, spread=MULTI_FILE_SPREAD)
+        layers.write_silver(valid_rows(observed), payload, many_files=True)
         counts = obs.get
         if counts["rejected"]:
-            layers.write_rejects(rejected_rows(tagged), payload, spread=MULTI_FILE_SPREAD)
+            layers.write_rejects(rejected_rows(tagged), payload, many_files=True)
         # One row per delivered file: file metadata, not data.
         files = [r[0] for r in tagged.select(SOURCE_FILE).distinct().collect()]
     finally:
         tagged.unpersist()
     payload_schema = T.StructType([batch.schema[c] for c in payload])
-    written = (layers.read_silver(payload_schema).where(F.col("file_name").isin(files))
+    silver = layers.read_silver(payload_schema)
+    if layers.gold.current() is not None:
+        silver = silver.join(spark.createDataFrame([(f,) for f in files], "file_name string"), "file_name", "left_semi")
+    written = (silver
                .select(*payload, LOAD_DATE, F.col(ARRIVED_AT).alias(SOURCE_ARRIVED_AT),
                        F.col("file_name").alias(SOURCE_FILE)))
     merged = scd1_merge(layers.gold.read(), written, spec.key, payload)
-    return len(files), counts, layers.gold.publish(merged, None, None)
+    return len(files), counts, layers.gold.publish(merged, None, None, files)
 
 
 def rebuild_gold_from_silver(spark: SparkSession, spec: DatasetSpec, root: str,

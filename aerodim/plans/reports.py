@@ -154,7 +154,8 @@ def gold_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset, how many gold keys were last seen on each load date, and their share."""
     parts = []
     for spec in DATASETS.values():
-        gold = final_gold(load_batch(spark, tables_dir, spec), spec)
+        valid = valid_rows(tag_rejects(load_batch(spark, tables_dir, spec), spec))
+        gold = valid.groupBy(*spec.key).agg(F.max(LOAD_DATE).alias(LOAD_DATE))
         parts.append(gold.groupBy(LOAD_DATE).agg(F.count(F.lit(1)).alias("keys"))
                      .select(F.lit(spec.name).alias("dataset"), LOAD_DATE, "keys"))
     counts = reduce(DataFrame.unionByName, parts)

@@ -9,16 +9,20 @@ back as NULL.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerodim.sources import lines as L
 from aerodim.spec import DatasetSpec
 
-READ_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "false"}
+READ_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "false",
+                "columnNameOfCorruptRecord": "_malformed", "columnPruning": "false"}
+MALFORMED, FILE_NAME, FILE_TIME = "_malformed", "_file_name", "_file_time"
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -35,16 +39,42 @@ def _with_partitions(schema: T.StructType, partitions: Sequence[tuple[str, str]]
     return out
 
 
+def _scan(spark: SparkSession, files: Sequence[str], names: Sequence[str], header: bool,
+          partitions: Sequence[tuple[str, str]], extra: dict[str, str], base: str | None = None) -> DataFrame:
+    """Spark's CSV scan with text columns ``names`` and, per record, what its source is.
+
+    ``MALFORMED`` holds the raw text of a record without exactly these fields.
+    """
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, MALFORMED]])
+    reader = spark.read.options(**READ_OPTIONS, **extra).option("header", str(header).lower())
+    if base:
+        reader = reader.option("basePath", base)
+    return reader.schema(_with_partitions(schema, partitions)).csv(list(files)).select(
+        "*", F.col("_metadata.file_name").alias(FILE_NAME), F.col("_metadata.file_modification_time").alias(FILE_TIME))
+
+
+def _typed(name: str, dtype: str) -> Column:
+    return (F.col(f"`{name}`") if dtype.upper() == "STRING" else F.col(f"`{name}`").try_cast(dtype)).alias(name)
+
+
+def _finished(rows: DataFrame, columns: Sequence[tuple[str, str]], partitions: Sequence[tuple[str, str]],
+              with_source: bool) -> DataFrame:
+    source = [MALFORMED, FILE_NAME, FILE_TIME] if with_source else []
+    return rows.select(*[_typed(n, t) for n, t in columns], *[n for n, _ in partitions], *source)
+
+
 def read_csv_by_position(spark: SparkSession, path: str | Sequence[str], spec: DatasetSpec,
-                         partitions: Sequence[tuple[str, str]] = ()) -> DataFrame:
+                         partitions: Sequence[tuple[str, str]] = (), with_source: bool = False) -> DataFrame:
     """Headerless files: columns named by position with the declared types.
 
     The first line of every file is data.  ``partitions`` declares the types of
-    ``name=value`` folder columns under ``path``.
+    ``name=value`` folder columns under ``path``.  ``with_source`` adds the
+    columns ``MALFORMED``, ``FILE_NAME`` and ``FILE_TIME``; without it a record of
+    a wrong length is cut or padded with NULL.
     """
-    schema = _with_partitions(spec.schema(), partitions)
-    return (spark.read.options(**READ_OPTIONS, **dict(spec.csv_options))
-            .option("header", "false").schema(schema).csv(path))
+    files = [path] if isinstance(path, str) else path
+    rows = _scan(spark, files, spec.column_names, False, partitions, dict(spec.csv_options))
+    return _finished(rows, spec.columns, partitions, with_source)
 
 
 def write_csv(df: DataFrame, path: str, *, mode: str = "overwrite",
@@ -57,89 +87,54 @@ def write_csv(df: DataFrame, path: str, *, mode: str = "overwrite",
 
 
 def read_spec_csv_by_header(spark: SparkSession, path: str | Sequence[str], spec: DatasetSpec,
-                            partitions: Sequence[tuple[str, str]] = ()) -> DataFrame:
+                            partitions: Sequence[tuple[str, str]] = (), with_source: bool = False) -> DataFrame:
     """Header-bound read of a dataset's files, with its renames and pass-through rule."""
     return read_csv_by_header(spark, path, spec.columns, renames=spec.renames(),
-                              pass_through=spec.pass_through, partitions=partitions, label=spec.name)
+                              pass_through=spec.pass_through, partitions=partitions, label=spec.name,
+                              with_source=with_source)
 
 
 def read_csv_by_header(spark: SparkSession, path: str | Sequence[str], columns: Sequence[tuple[str, str]],
                        *, renames: dict[str, str] | None = None, pass_through: bool = False,
                        partitions: Sequence[tuple[str, str]] = (), label: str = "csv",
-                       broadcast_files: int = 100_000) -> DataFrame:
+                       with_source: bool = False) -> DataFrame:
     """Files with a header line: every column bound by its header name.
 
     ``columns`` are the declared ``(name, ddl_type)`` pairs.  Files may order
-    their columns differently; each file is read by its own header, so nothing
-    shifts.  Header names are matched to the declared columns without regard
-    to case (after ``renames``).  Undeclared columns are kept as text with
+    their columns differently: the files of each distinct header are one scan.
+    Header names are matched to the declared columns without regard to case
+    (after ``renames``).  Undeclared columns are kept as text with
     ``pass_through``.  A file lacking a declared column is an error naming it,
-    raised before anything is written.
-
-    One pass over the text: every line is split into fields, the first line of
-    each file is taken as its header, and each data line looks its fields up
-    by the header's positions.  The header table has one row per file and is
-    broadcast only up to ``broadcast_files`` files.
+    raised before anything is written.  ``partitions`` needs a single ``path``.
+    ``with_source`` is as in :func:`read_csv_by_position`.
     """
-    text = spark.read.options(lineSep="\n").text(path if isinstance(path, str) else list(path))
-    src = "_src_path"
-    text = text.select(
-        F.col("value").alias("_line"),
-        F.col("_metadata.file_path").alias(src),
-        F.col("_metadata.file_block_start").alias("_block"),
-        *[F.col(name) for name, _ in partitions],
-    ).withColumn("_seq", F.monotonically_increasing_id())
-    text = text.withColumn("_tokens", L.split_fields(L.strip_cr(F.col("_line"))))
-    first = (text.where(F.col("_block") == 0)
-             .groupBy(src).agg(F.min_by("_tokens", "_seq").alias("_header"), F.min("_seq").alias("_header_seq"))
-             .persist())
-    layouts = [r["_header"] for r in first.select("_header").distinct().collect()]
-    names_declared = [c for c, _ in columns]
+    paths = [path] if isinstance(path, str) else list(path)
+    first = (spark.read.text(paths).where("_metadata.file_block_start = 0")
+             .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
+             .groupBy("file").agg(F.min_by("value", "at").alias("header")))
+    # File names by header: file metadata, not data.
+    layouts = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
     renames = {k.lower(): v for k, v in (renames or {}).items()}
-    declared = {c.lower(): c for c in names_declared}
+    declared = {c.lower(): c for c, _ in columns}
 
-    def canonical(token: str) -> str:
-        name = token[1:-1].replace('""', '"') if token.startswith('"') else token
+    def canonical(name: str) -> str:
         name = renames.get(name.lower(), name)
         return declared.get(name.lower(), name)
 
-    extras: list[str] = []
+    scans, extras = [], []
     for layout in layouts:
-        names = [canonical(t) for t in layout]
-        missing = [c for c in names_declared if c not in names]
+        names = [canonical(n) for n in next(csv.reader([layout.header.rstrip("\r")]))]
+        missing = [c for c, _ in columns if c not in names]
         if missing:
-            first.unpersist()
             raise ValueError(f"{label}: file header lacks required column(s): {', '.join(missing)}")
         if pass_through:
-            extras += [n for n in names if n not in names_declared and n not in extras]
-
-    # Position of each column in each file's header, as a map name -> index (1-based).
-    header_map = F.map_from_arrays(
-        F.transform("_header", lambda t: _canonical_expr(t, renames, declared)),
-        F.sequence(F.lit(1), F.size("_header")),
-    )
-    heads = first.select(src, "_header_seq", header_map.alias("_pos"))
-    if heads.count() <= broadcast_files:
-        heads = F.broadcast(heads)
-    rows = text.join(heads, on=src, how="inner").where(F.col("_seq") != F.col("_header_seq"))
-    dtypes = dict(columns)
-    out = []
-    for name in [*names_declared, *extras]:
-        tok = F.try_element_at("_tokens", F.try_element_at("_pos", F.lit(name)))
-        if dtypes.get(name, "STRING").upper() in ("BIGINT", "INT", "DOUBLE"):
-            out.append(L.numeric_text(tok).try_cast(dtypes[name]).alias(name))
-        else:
-            out.append(L.unquote(tok).cast(dtypes.get(name, "STRING")).alias(name))
-    return rows.select(*out, *[F.col(name).cast(dtype) for name, dtype in partitions])
-
-
-def _canonical_expr(token, renames: dict[str, str], declared: dict[str, str]):
-    """Header token to column name, inside Spark: unquote, rename, match case."""
-    name = F.when(token.startswith('"'), F.regexp_replace(F.substring(token, F.lit(2), F.length(token) - 2), '""', '"')) \
-        .otherwise(token)
-    lowered = F.lower(name)
-    mapping = {**{k: v for k, v in renames.items()}, **declared}
-    expr = None
-    for low, target in mapping.items():
-        expr = F.when(lowered == low, F.lit(target)) if expr is None else expr.when(lowered == low, F.lit(target))
-    return name if expr is None else expr.otherwise(name)
+            extras += [n for n in names if n not in declared.values() and n not in extras]
+        scans.append(_scan(spark, [unquote(f) for f in layout.files], names, True, partitions, {},
+                           paths[0] if partitions else None))
+    wanted = [*columns, *[(n, "STRING") for n in extras]]
+    if not scans:
+        return _finished(spark.createDataFrame([], _with_partitions(T.StructType(
+            [T.StructField(n, T.StringType()) for n in [*dict(wanted), MALFORMED, FILE_NAME]])
+            .add(FILE_TIME, T.TimestampType()), partitions)), wanted, partitions, with_source)
+    padded = [s.withColumns({n: F.lit(None).cast("string") for n in extras if n not in s.columns}) for s in scans]
+    return reduce(DataFrame.unionByName, [_finished(s, wanted, partitions, with_source) for s in padded])

@@ -6,27 +6,19 @@ from pyspark.sql import Column, DataFrame
 
 from aerodim.sources.csv import WRITE_OPTIONS
 
-FORMATS = ("csv", "parquet")
-SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
+FORMAT_OPTIONS = {"csv": WRITE_OPTIONS, "parquet": {}}
+SAVE_MODES = {"overwrite", "append", "ignore", "error", "errorifexists"}
 
 
-def write_data(df: DataFrame, path: str, mode: str = "overwrite", file_format: str = "csv") -> None:
-    """Write ``df`` to ``path`` as CSV (with header, spaces kept) or Parquet.
+def save_table(df: DataFrame, path: str, *, file_format: str = "parquet", mode: str = "error") -> None:
+    """Write ``df`` to ``path`` in a format of ``FORMAT_OPTIONS`` under a Spark save mode.
 
-    ``mode`` is a Spark save mode: ``overwrite`` replaces the folder, ``append``
-    adds to it, ``ignore`` leaves an existing folder untouched, ``error``
-    raises when the folder exists.  An unknown format or mode raises
-    ``ValueError`` before anything is written.
+    An unknown format or mode raises ``ValueError`` before anything is written.
     """
-    if file_format not in FORMATS:
-        raise ValueError(f"unknown output format {file_format!r}; expected one of {FORMATS}")
-    if mode not in SAVE_MODES:
-        raise ValueError(f"unknown save mode {mode!r}; expected one of {SAVE_MODES}")
-    writer = df.write.mode(mode)
-    if file_format == "csv":
-        writer.options(**WRITE_OPTIONS).csv(path)
-    else:
-        writer.parquet(path)
+    for value, known in ((file_format, FORMAT_OPTIONS), (mode, SAVE_MODES)):
+        if value not in known:
+            raise ValueError(f"{value!r} is none of {', '.join(sorted(known))}")
+    df.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).mode(mode).save(path)
 
 
 def save_mode_outcome(spark, batch: DataFrame, folder: str, mode: str, file_format: str,
@@ -41,7 +33,7 @@ def save_mode_outcome(spark, batch: DataFrame, folder: str, mode: str, file_form
 
     failed = False
     try:
-        write_data(batch, folder, mode=mode, file_format=file_format)
+        save_table(batch, folder, mode=mode, file_format=file_format)
     except AnalysisException:
         failed = True
     after = (spark.read.parquet(folder) if file_format == "parquet"

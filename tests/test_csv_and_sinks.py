@@ -2,7 +2,7 @@ import pytest
 
 from aerodim.plans.datasets import AIRLINE, PLANE, ROUTE
 from aerodim.sources.csv import read_csv_by_header, read_csv_by_position, read_spec_csv_by_header, write_csv
-from aerodim.sources.sinks import write_data
+from aerodim.sources.sinks import save_table
 
 
 def _write_text(spark, path, lines):
@@ -55,10 +55,10 @@ def test_csv_round_trip_keeps_spaces_quotes_and_tokens(spark, scratch):
 def test_unknown_format_or_mode_fails_before_writing(spark, scratch):
     df = spark.range(3)
     with pytest.raises(ValueError):
-        write_data(df, f"{scratch}/j", file_format="json")
+        save_table(df, f"{scratch}/j", file_format="json")
     with pytest.raises(ValueError):
-        write_data(df, f"{scratch}/j", mode="merge", file_format="parquet")
-    write_data(df, f"{scratch}/j", file_format="parquet")
+        save_table(df, f"{scratch}/j", mode="merge", file_format="parquet")
+    save_table(df, f"{scratch}/j", file_format="parquet")
     assert spark.read.parquet(f"{scratch}/j").count() == 3
 
 

@@ -96,7 +96,7 @@ def test_unknown_dataset_name_is_an_error():
 def test_multi_file_writes_bound_files_per_folder(spark, data_dir, scratch):
     batch = load_batch(spark, f"{data_dir}/sf0.001", ROUTE).repartition(6)
     layers = Layers(spark, scratch, "route", fresh=True)
-    layers.write_silver(valid_rows(tag_rejects(batch, ROUTE)), batch_payload(batch), spread=2)
+    layers.write_silver(valid_rows(tag_rejects(batch, ROUTE)), batch_payload(batch), many_files=True)
     files = (spark.read.parquet(layers.silver).select(F.col("_metadata.file_path").alias("p"), "file_name")
              .distinct().groupBy("file_name").count())
     assert files.agg(F.max("count")).first()[0] <= 2
@@ -109,3 +109,27 @@ def test_staged_file_reads_prune_to_one_folder(spark, data_dir, scratch):
     plan = plan_text(spark, staged.where(F.col(DELIVERED_FILE) == name))
     assert "PartitionFilters" in plan and DELIVERED_FILE in plan.split("PartitionFilters")[1].split("\n")[0]
     assert staged.where(F.col(DELIVERED_FILE) == name).count() == batch.where(F.col("_source_file") == name).count()
+
+
+def test_one_large_file_is_written_by_many_tasks(spark, scratch):
+    batch = spark.range(200_000).selectExpr(
+        "cast(id as string) name", "uuid() iata_code", "'x' icao_code", "date'2024-01-01' load_date",
+        "timestamp'2024-01-01' _source_arrived_at", "'big.csv' _source_file")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "500k")
+    try:
+        layers = Layers(spark, scratch, "plane", fresh=True)
+        layers.write_silver(batch, PLANE.column_names, many_files=True)
+    finally:
+        spark.conf.unset(size)
+    assert spark.read.parquet(layers.silver).select("_metadata.file_path").distinct().count() > 4
+
+
+def test_backfilled_files_are_not_loaded_again_and_only_new_ones_are_staged(spark, data_dir, scratch):
+    batch = load_batch(spark, f"{data_dir}/sf0.001", PLANE)
+    names = [f.file_name for f in delivered_files(batch)]
+    backfill(spark, PLANE, scratch, batch.where(F.col("_source_file").isin(names[:-2])))
+    reports = IncrementalLoad(spark, PLANE, scratch).run(batch)
+    assert [r.file_name for r in reports] == names[-2:]
+    staged = spark.read.parquet(f"{scratch}/plane/bronze")
+    assert {r[0] for r in staged.select(DELIVERED_FILE).distinct().collect()} == set(names[-2:])
