@@ -40,9 +40,8 @@ def _context(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 def count_sequences(docs: DataFrame, text: str = "text") -> DataFrame:
     """``(size, context, word, n)``: uses of every token, and of sequences of two and three.
 
-    Words are counted exactly.  A longer sequence counts where it repeats within
-    a few million tokens of a task; its count is a lower bound, which is all that
-    the discounted probabilities need to sum to one.
+    All counts are exact, also of sequences seen once.  Tasks add up a few million
+    tokens at a time, so that common sequences travel as few rows.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -63,13 +62,13 @@ def count_sequences(docs: DataFrame, text: str = "text") -> DataFrame:
         inside = ~first[1:]
         words, n = np.unique(tokens, return_counts=True)
         yield rows(1, np.zeros(len(words), np.uint64), words, n)
-        keys, at, n = np.unique(pairs[inside], return_index=True, return_counts=True)
-        at = np.flatnonzero(inside)[at[n > 1]]
-        yield rows(2, tokens[at], tokens[at + 1], n[n > 1])
+        _, at, n = np.unique(pairs[inside], return_index=True, return_counts=True)
+        at = np.flatnonzero(inside)[at]
+        yield rows(2, tokens[at], tokens[at + 1], n)
         inside = inside[1:] & inside[:-1]
-        keys, at, n = np.unique(_context(pairs[:-1][inside], tokens[2:][inside]), return_index=True, return_counts=True)
-        at = np.flatnonzero(inside)[at[n > 1]]
-        yield rows(3, pairs[at], tokens[at + 2], n[n > 1])
+        _, at, n = np.unique(_context(pairs[:-1][inside], tokens[2:][inside]), return_index=True, return_counts=True)
+        at = np.flatnonzero(inside)[at]
+        yield rows(3, pairs[at], tokens[at + 2], n)
 
     def rows(size: int, context: np.ndarray, word: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(

@@ -79,6 +79,19 @@ def test_scores_use_exact_counts(odd_documents):
         assert r.score < 0
 
 
+def test_sequences_count_in_full_however_thinly_spread(odd_documents):
+    docs = odd_documents.select("doc_id", "text").collect()
+    expected = Counter()
+    for _, text in docs:
+        own = [*lowered(text), None]
+        for size in (1, 2, 3):
+            expected.update((size, *own[i:i + size]) for i in range(len(own) - size + 1))
+    expected = Counter((key[0], n) for key, n in expected.items())
+    for parts in (1, 12):
+        rows = language_model.count_sequences(odd_documents.repartition(parts)).groupBy("size", "n").count().collect()
+        assert {(r["size"], r["n"]): r["count"] for r in rows} == expected
+
+
 def test_prefix_hashes_find_common_spans():
     a, b = fingerprints.PrefixHashes("the cat sat"), fingerprints.PrefixHashes("the hat sat")
     assert (a.common(b), a.common(b, at_end=True)) == (4, 6)
