@@ -1,20 +1,18 @@
 """Language-model scores from a weighted backoff automaton.
 
-The corpus is counted in full.  The commonest word sequences become states and
-arcs of an automaton: an arc reads a word and carries its smoothed probability,
-and a failure arc drops the oldest word of the context at the cost of a backoff
-weight.  One left-to-right traversal scores a text.  The automaton has a fixed
-size, so every task can hold it.  All other words are scored by their exact
-counts, which stay a distributed table however large the vocabulary grows.
+The corpus is counted in full.  Every word sequence of two and three words is an
+arc of an automaton: it reads a word and carries its smoothed probability.  A
+failure arc drops the oldest word of the context at the cost of a backoff weight.
+Arcs and failure arcs are distributed tables that grow with the corpus, and texts
+meet them in joins.  Tasks also hold the commonest words and arcs, so that these
+don't travel; that changes no score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import log10
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +36,9 @@ def _context(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def count_sequences(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(size, context, word, n)``: uses of every token, and of sequences of two and three.
+    """``(size, context, last, word, n)``: uses of every token, and of sequences of two and three.
+
+    ``context`` is the hash of all words before ``word``, ``last`` of the one just before.
 
     All counts are exact, also of sequences seen once.  Tasks add up a few million
     tokens at a time, so that common sequences travel as few rows.
@@ -61,100 +61,65 @@ def count_sequences(docs: DataFrame, text: str = "text") -> DataFrame:
         pairs = _context(tokens[:-1], tokens[1:])
         inside = ~first[1:]
         words, n = np.unique(tokens, return_counts=True)
-        yield rows(1, np.zeros(len(words), np.uint64), words, n)
+        none = np.zeros(len(words), np.uint64)
+        yield rows(1, none, none, words, n)
         _, at, n = np.unique(pairs[inside], return_index=True, return_counts=True)
         at = np.flatnonzero(inside)[at]
-        yield rows(2, tokens[at], tokens[at + 1], n)
+        yield rows(2, tokens[at], tokens[at], tokens[at + 1], n)
         inside = inside[1:] & inside[:-1]
         _, at, n = np.unique(_context(pairs[:-1][inside], tokens[2:][inside]), return_index=True, return_counts=True)
         at = np.flatnonzero(inside)[at]
-        yield rows(3, pairs[at], tokens[at + 2], n)
+        yield rows(3, pairs[at], tokens[at + 1], tokens[at + 2], n)
 
-    def rows(size: int, context: np.ndarray, word: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    def rows(size: int, context: np.ndarray, last: np.ndarray, word: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(n), size, np.int32)), pa.array(context.view(np.int64)), pa.array(word.view(np.int64)),
-             pa.array(n.astype(np.int64))], ["size", "context", "word", "n"])
-
-    return (docs.select(F.col(text).alias("text")).mapInArrow(count, "size int, context long, word long, n long")
-            .groupBy("size", "context", "word").agg(F.sum("n").alias("n")))
-
-
-class Automaton:
-    """States are contexts; 0 is the empty one.  All weights are log10 probabilities."""
-
-    def __init__(self, words: pd.DataFrame, sequences: pd.DataFrame, tokens: int, vocabulary: int):
-        hashes = words["word"].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(hashes)
-        self.words, counts = hashes[order], words["n"].to_numpy(np.int64)[order]
-        self.total = tokens + ADDED * (vocabulary + 1)
-        self.base = np.log10((counts + ADDED) / self.total)
-        known = dict(zip(self.words.tolist(), range(len(counts))))
-        uses = dict(zip(self.words.tolist(), counts.tolist()))
-
-        by_context: dict[int, list[tuple[int, int]]] = {}
-        parent: dict[int, int] = {}
-        for size in (2, 3):
-            part = sequences[sequences["size"] == size]
-            context, word = (part[c].to_numpy(np.int64).view(np.uint64) for c in ("context", "word"))
-            reached = _context(context, word)
-            for c, w, n, to in zip(context.tolist(), word.tolist(), part["n"].tolist(), reached.tolist()):
-                if w in known and c in uses:  # a context must itself be a counted word or pair
-                    by_context.setdefault(c, []).append((w, n))
-                    if size == 2:
-                        uses[to], parent[to] = n, w
-        states = {c: i for i, c in enumerate(by_context, 1)}
-        self.fail, self.backoff = [0] * (len(states) + 1), [0.0] * (len(states) + 1)
-        self.arcs: dict[tuple[int, int], tuple[float, int]] = {}
-        self.start = [states.get(w, 0) for w in self.words.tolist()]
-        for c, state in states.items():  # contexts of one word come before those of two
-            arcs = by_context[c]
-            total = max(uses[c], sum(n for _, n in arcs))
-            rest = 1 - sum(n - DISCOUNT for _, n in arcs) / total
-            self.fail[state] = states.get(parent[c], 0) if c in parent else 0
-            self.backoff[state] = log10(rest)
-            reached = _context(np.full(len(arcs), c, np.uint64), np.array([w for w, _ in arcs], np.uint64)).tolist()
-            for (w, n), to in zip(arcs, reached):
-                i = known[w]
-                lower = 10 ** self.read(self.fail[state], i)[0]
-                if c in parent:
-                    to = int(_context(np.array([parent[c]], np.uint64), np.array([w], np.uint64))[0])
-                self.arcs[state, i] = log10((n - DISCOUNT) / total + rest * lower), states.get(to) or self.start[i]
-
-    def read(self, state: int, word: int) -> tuple[float, int]:
-        """Weight of reading a word from a state, failure arcs included, and the next state.
-
-        A word outside the automaton is -1; its own probability is left to the caller.
-        """
-        weight = 0.0
-        while state:
-            if (arc := self.arcs.get((state, word))) is not None:
-                return weight + arc[0], arc[1]
-            weight += self.backoff[state]
-            state = self.fail[state]
-        return (weight + self.base[word], self.start[word]) if word >= 0 else (weight, 0)
-
-    def ids(self, tokens: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, at, -1) if len(self.words) else np.full(len(tokens), -1)
-
-    def score(self, ids: list[int]) -> float:
-        """Log10 probability of the known words of a text, with all backoff weights."""
-        total, state = 0.0, 0
-        base, start, read = self.base_list, self.start, self.read
-        for word in ids:
-            if state:
-                weight, state = read(state, word)
-                total += weight
-            elif word >= 0:
-                total += base[word]
-                state = start[word]
-        return total
-
-    @property
-    def base_list(self) -> list[float]:
-        if not hasattr(self, "_base_list"):
-            self._base_list = self.base.tolist()
-        return self._base_list
+            [pa.array(np.full(len(n), size, np.int32)), *(pa.array(x.view(np.int64)) for x in (context, last, word)),
+             pa.array(n.astype(np.int64))], ["size", "context", "last", "word", "n"])
+
+    return (docs.select(F.col(text).alias("text"))
+            .mapInArrow(count, "size int, context long, last long, word long, n long")
+            .groupBy("size", "context", "last", "word").agg(F.sum("n").alias("n")))
+
+
+def failure_arcs(counts: DataFrame, size: int) -> DataFrame:
+    """``(context, uses, rest)``: uses of each context of ``size`` - 1 words, and the share its failure arc keeps."""
+    uses = F.sum("n")
+    return counts.where(F.col("size") == size).groupBy("context").agg(
+        uses.alias("uses"), (DISCOUNT * F.count("*") / uses).alias("rest"))
+
+
+def arcs(counts: DataFrame, size: int, lower: DataFrame) -> DataFrame:
+    """``(context, last, word, n, p)``: probability of each word after each context it was seen in.
+
+    ``lower`` has the probability ``p`` of the same word after the context
+    without its oldest word, by ``word`` and, where words are left, ``last``.
+    """
+    lower = lower.withColumnRenamed("p", "lower")
+    p = (F.col("n") - DISCOUNT) / F.col("uses") + F.col("rest") * F.col("lower")
+    return (counts.where(F.col("size") == size).drop("size").join(failure_arcs(counts, size), "context")
+            .join(lower, [c for c in lower.columns if c != "lower"]).select("context", "last", "word", "n", p.alias("p")))
+
+
+class Held:
+    """Weights of the commonest keys, for lookups of whole arrays."""
+
+    def __init__(self, keys: np.ndarray, p: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.weights = keys[order], np.log10(p[order])
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are held, and their log10 weights; 0 for the others."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool), np.zeros(len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        found = self.keys[at] == keys
+        return found, np.where(found, self.weights[at], 0.0)
+
+
+def _lists(values: pa.Array, chosen: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One list for each text, of the values at its chosen tokens."""
+    ends = np.concatenate(([0], np.cumsum(chosen)))[offsets]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id: str = "doc_id", text: str = "text",
@@ -163,43 +128,69 @@ def score_texts(docs: DataFrame, training: DataFrame, id: str = "doc_id", text:
 
     Returns ``id, n_tokens, n_known, train_tokens, base_score, score``.  A token
     is a word with A-Z lower-cased, or the end of the text; a null text is its
-    end alone.  ``words`` and ``sequences`` bound the automaton, not the counts.
-    With no training texts every token is unknown.
+    end alone.  ``words`` and ``sequences`` bound what each task holds, not the
+    model.  With no training texts every token is unknown.
     """
     counts = stored(count_sequences(training, text), "counts")
     single = counts.where("size = 1")
     tokens, vocabulary = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total = tokens + ADDED * (vocabulary + 1)
+    base = single.select("word", ((F.col("n") + ADDED) / total).alias("p"))
+    pairs = stored(arcs(counts, 2, base).select("last", "word", "p"), "pairs")
+    triples = stored(arcs(counts, 3, pairs).select("context", "word", "n", "p"), "triples")
+
     common = single.orderBy(F.desc("n"), "word").limit(words).select("word", "n").toPandas()
-    longer = counts.where("size > 1").orderBy(F.desc("n"), "context", "word").limit(sequences).toPandas()
-    model = docs.sparkSession.sparkContext.broadcast(Automaton(common, longer, tokens, vocabulary))
+    longer = triples.orderBy(F.desc("n"), "context", "word").limit(sequences).toPandas()
+    hashes = lambda column: column.to_numpy(np.int64).view(np.uint64)
+    held = docs.sparkSession.sparkContext.broadcast((
+        Held(hashes(common["word"]), (common["n"].to_numpy(np.float64) + ADDED) / total),
+        Held(_context(hashes(longer["context"]), hashes(longer["word"])), longer["p"].to_numpy(np.float64))))
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = model.value
+        held_words, held_arcs = held.value
         for batch in slices(batches, "text"):
             found, offsets = _tokens(batch.column("text"))
-            ids = automaton.ids(found)
-            rows = []
-            for a, b in zip(offsets[:-1], offsets[1:]):
-                own = ids[a:b]
-                inside = own >= 0
-                rows.append((b - a, inside.sum(), automaton.base[own[inside]].sum(), automaton.score(own.tolist()),
-                             found[a:b][~inside].view(np.int64)))
-            n, known, base, score, others = zip(*rows)
+            starts = offsets[:-1]
+            last = np.concatenate((found[:1], found[:-1]))
+            last[starts] = mix(found[starts])  # no word has this hash, so texts start without a context
+            context = _context(np.concatenate((last[:1], last[:-1])), last)
+            known, base_weights = held_words.find(found)
+            passed, weights = held_arcs.find(_context(context, found))
+            steps = pa.StructArray.from_arrays([pa.array(x[~passed].view(np.int64)) for x in (context, last, found)],
+                                               ["context", "last", "word"])
+            sums = lambda x: pa.array(np.add.reduceat(x, starts))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()),
-                 pa.array(score, pa.float64()), pa.array(others, pa.list_(pa.int64()))],
-                ["id", "n_tokens", "known", "base", "score", "others"])
+                [batch.column("id"), pa.array(np.diff(offsets), pa.int64()), sums(known.astype(np.int64)),
+                 sums(base_weights), sums(weights), _lists(pa.array(found[~known].view(np.int64)), ~known, offsets),
+                 _lists(steps, ~passed, offsets)],
+                ["id", "n_tokens", "known", "base", "score", "others", "steps"])
 
     read = stored(docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
-        traverse, "id long, n_tokens long, known long, base double, score double, others array<long>"), "scores")
+        traverse, "id long, n_tokens long, known long, base double, score double, others array<long>, "
+                  "steps array<struct<context: long, last: long, word: long>>"), "scores")
     others = read.select("id", F.explode("others").alias("word")).join(single.select("word", "n"), "word", "left")
-    weight = F.log10((F.coalesce("n", F.lit(0)) + ADDED) / (tokens + ADDED * (vocabulary + 1)))
+    weight = F.log10((F.coalesce("n", F.lit(0)) + ADDED) / total)
     others = others.groupBy("id").agg(F.sum(weight).alias("weight"), F.count("n").alias("seen"))
-    added = F.coalesce("weight", F.lit(0.0))
-    return read.drop("others").join(others, "id", "left").select(
-        F.col("id").alias(id), "n_tokens", (F.col("known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + added).alias("base_score"),
-        (F.col("score") + added).alias("score"))
+
+    # Most steps find their arc; only the rest follow the failure arcs.
+    steps = read.select("id", F.inline("steps")).join(triples.select("context", "word", "p"), ["context", "word"], "left")
+    tried = stored(steps.groupBy("id").agg(
+        F.sum(F.log10("p")).alias("passed"),
+        F.collect_list(F.when(F.col("p").isNull(), F.struct("context", "last", "word"))).alias("steps")), "steps")
+    rest = lambda size, key, name: failure_arcs(counts, size).select(F.col("context").alias(key), F.col("rest").alias(name))
+    failed = (tried.select("id", F.inline("steps")).join(rest(3, "context", "rest3"), "context", "left")
+              .join(pairs, ["last", "word"], "left").join(rest(2, "last", "rest2"), "last", "left")
+              .join(base.withColumnRenamed("p", "base"), "word", "left"))
+    one = F.lit(1.0)
+    lower = F.coalesce("p", F.coalesce("rest2", one) * F.coalesce("base", F.lit(ADDED / total)))
+    failed = failed.groupBy("id").agg(F.sum(F.log10(F.coalesce("rest3", one) * lower)).alias("failed"))
+
+    none = F.lit(0.0)
+    return (read.drop("others", "steps").join(others, "id", "left").join(tried.drop("steps"), "id", "left")
+            .join(failed, "id", "left").select(
+                F.col("id").alias(id), "n_tokens", (F.col("known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
+                F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("weight", none)).alias("base_score"),
+                (F.col("score") + F.coalesce("passed", none) + F.coalesce("failed", none)).alias("score")))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,6 +79,29 @@ def test_scores_use_exact_counts(odd_documents):
         assert r.score < 0
 
 
+def test_scores_use_every_sequence(odd_documents):
+    docs = {i: [*lowered(t), None] for i, t in odd_documents.select("doc_id", "text").collect()}
+    trained = [own for i, own in docs.items() if i % 3]
+    counts = Counter(tuple(own[i:i + n]) for own in trained for n in (1, 2, 3) for i in range(len(own) - n + 1))
+    uses, followers = Counter(), Counter()
+    for key, n in counts.items():
+        uses[key[:-1]] += n if len(key) > 1 else 0
+        followers[key[:-1]] += len(key) > 1
+    total = sum(map(len, trained)) + 0.1 * (sum(len(key) == 1 for key in counts) + 1)
+
+    def p(*key):
+        if len(key) == 1:
+            return (counts[key] + 0.1) / total
+        if not uses[key[:-1]]:
+            return p(*key[1:])
+        return (max(counts[key] - 0.5, 0) + 0.5 * followers[key[:-1]] * p(*key[1:])) / uses[key[:-1]]
+
+    for held in (0, 20, 1 << 17):
+        scores = language_model.score_texts(odd_documents, odd_documents.where("doc_id % 3 > 0"), words=held, sequences=held)
+        got = {r.doc_id: r.score for r in scores.collect()}
+        assert got == pytest.approx({d: sum(log10(p(*own[max(0, i - 2):i + 1])) for i in range(len(own))) for d, own in docs.items()})
+
+
 def test_sequences_count_in_full_however_thinly_spread(odd_documents):
     docs = odd_documents.select("doc_id", "text").collect()
     expected = Counter()
