@@ -94,19 +94,34 @@ def _tree(lines: list[str], values: list[Column]) -> Column:
 
 
 def secrets(text: Column, path: Column, forest: list[str]) -> Column:
-    """The distinct values in ``text`` that most trees take for secrets; empty for a null text."""
-    found = F.array_distinct(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CANDIDATE), F.lit(0)))
+    """The distinct values in ``text`` that most trees take for secrets; empty for a null text.
 
-    def described(value: Column) -> Column:
-        before = F.right(F.call_function("substring_index", text, value, F.lit(1)), F.lit(40))
-        return F.struct(value.alias("value"), *(c.alias(n) for n, c in features(value, before, path).items()))
+    Every use of a value is judged by the words before it; one secret use is enough.
+    """
+    text = F.coalesce(text, F.lit(""))
+    found = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+    uses = F.arrays_zip(F.split(text, CANDIDATE).alias("between"), found.alias("value"))  # the last one has no value
+
+    def placed(uses: Column) -> Column:
+        """Each value with the 40 characters before it; seven uses back reach that far."""
+        def one(use: Column, i: Column) -> Column:
+            earlier = F.slice(uses, F.greatest(i - 6, F.lit(1)), F.least(i, F.lit(7)))
+            earlier = F.array_join(F.transform(earlier, lambda x: F.concat(x["between"], x["value"])), "")
+            return F.struct(use["value"].alias("value"), F.right(F.concat(earlier, use["between"]), F.lit(40)).alias("before"))
+        return F.transform(F.filter(uses, lambda use: use["value"].isNotNull()), one)
+
+    def described(use: Column) -> Column:
+        columns = features(use["value"], use["before"], path)
+        return F.struct(use["value"].alias("value"), *(c.alias(n) for n, c in columns.items()))
 
     def is_secret(x: Column) -> Column:
         values = [x[name] for name in features(F.lit(""), F.lit(""), F.lit(""))]
         votes = [_tree(tree.splitlines()[1:], values) for tree in forest]
         return reduce(lambda a, b: a + b, votes) > len(votes) / 2
 
-    return F.transform(F.filter(F.transform(found, described), is_secret), lambda x: x["value"])
+    # The array around ``uses`` makes it a variable, so a text is split once and not for each use.
+    uses = F.flatten(F.transform(F.array(uses), placed))
+    return F.array_distinct(F.transform(F.filter(F.transform(uses, described), is_secret), lambda x: x["value"]))
 
 
 def redact(docs: DataFrame, findings: DataFrame | None = None, text: str = "text", path: str = "source") -> DataFrame:

@@ -138,6 +138,14 @@ def test_secrets_are_masked_and_lookalikes_stay(spark):
     assert clean == {1: 'x token = "[secret]" y', **{i: t for i, t, _ in rows[1:]}}
 
 
+def test_a_secret_is_masked_wherever_it_stands(spark):
+    # Made-up value, no real credential.
+    secret = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
+    text = "commit {0} fixed a bug in the reader of long lines\nbuild-{0}-x\nthen token = \"{0}\" was set"
+    docs = spark.createDataFrame([(1, text.format(secret), "a")], "doc_id long, text string, source string")
+    assert secrets.redact(docs).first().text == text.format("[secret]")
+
+
 def test_shards_share_slots_evenly_and_move_little(odd_documents):
     names = [f"s{i}" for i in range(20)]
     before, after = sharding.lookup_table(names, 10_007), sharding.lookup_table(names[:-1], 10_007)
