@@ -17,12 +17,20 @@ from pyspark.sql import functions as F
 from aerodim.llm.common import read_table
 
 #: Runs of 16 or more key characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,64}[0-9])[A-Za-z0-9+/_=-]{16,}"
+KEY_RUN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,64}[0-9])[A-Za-z0-9+/_=-]{16,}"
+#: Any value assigned to a secret-like name: up to the closing quote, or else up to white space or closing punctuation.
+#: The short look-behinds come first, as they rule out most places.
+ASSIGNED = (r"(?<=[:=>\s\"'])(?<=[:=>]\s{0,4}(?:(?i:bearer|basic)\s)?[\"']?)(?![\s\"'=>]|(?i:bearer|basic)\s)"
+            r"(?<=(?i:secret|token|passw|passphrase|pwd|api.?key|access.?key|auth(?!ors?\b)|credential|private.?key)[\w.-]{0,16}"
+            r"[\"'\])]{0,3}\s{0,4}(?:[:=]|:=|=>)\s{0,4}(?:(?i:bearer|basic)\s)?[\"']?)"
+            r"(?:(?<=\")[^\"\\\n]++(?:\\.[^\"\\\n]*+){0,99}(?=\")|(?<=')[^'\\\n]++(?:\\.[^'\\\n]*+){0,99}(?=')"
+            r"|[^\s\"']*[^\s\"',;.)\]}])")
+CANDIDATE = f"{ASSIGNED}|{KEY_RUN}"
 MASK = "[secret]"
 
 #: Pieces of ordinary words and identifiers that random keys hardly ever contain.
 DICTIONARY = ("about", "able", "account", "agent", "and", "article", "build", "chapter", "config", "copy", "data", "date",
-              "draft", "example", "file", "final", "for", "from", "image", "index", "ing", "item", "level", "license", "line",
+              "draft", "environ", "example", "false", "none", "null", "required", "true", "file", "final", "for", "from", "image", "index", "ing", "item", "level", "license", "line",
               "link", "list", "local", "main", "ment", "model", "module", "name", "notes", "number", "order", "page", "part",
               "photo", "placeholder", "plan", "project", "release", "report", "sample", "section", "server", "service",
               "test", "that", "the", "tion", "update", "user", "value", "version", "with", "your")
@@ -40,6 +48,11 @@ def features(value: Column, before: Column, path: Column) -> dict[str, Column]:
         "transitions": share("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "digits": share("[0-9]"),
         "separators": share("[+/_=-]"),
+        "signs": share(r"[^\w\s+/=-]"),
+        "spaces": share(r"\s"),
+        "reference": value.rlike(r"^(\$[{(]|<|\{\{|[A-Za-z_.]+[(\[])").cast("double"),
+        "tight": before.rlike("=$|[\"']$").cast("double"),
+        "setting": before.rlike(r"(^|\n)\s*[\w.-]+\s*[:=]\s*[\"']?$").cast("double"),
         "dictionary": 1 - F.char_length(words) / size,
         "assigned": before.rlike("[:=]\\s*[\"']?$").cast("double"),
         "secret_words": before.rlike(SECRET_WORDS).cast("double"),
@@ -48,7 +61,7 @@ def features(value: Column, before: Column, path: Column) -> dict[str, Column]:
     }
 
 
-def example_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
+def example_findings(spark: SparkSession, rows: int = 8000) -> DataFrame:
     """Labelled findings ``value, before, path, secret`` made up by rule; none is a real credential."""
     i = F.col("id")
     digest, other = F.sha2(i.cast("string"), 256), F.sha2(F.concat(F.lit("x"), i), 256)
@@ -58,7 +71,19 @@ def example_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     dashed = F.regexp_replace(F.substring(digest, 1, 32), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
     name = F.concat_ws("-", pick(*DICTIONARY[::3]), pick(*DICTIONARY[1::3]), pick(*DICTIONARY[2::3]), F.lit("2"), i % 1000)
     number = F.lpad(F.conv(F.substring(digest, 1, 13), 16, 10), 16, "4")
+    letters = F.translate(F.substring(digest, F.lit(1), (6 + i % 7).cast("int")), "0123456789", "ghkmprtvwz")
+    mixed = F.concat(F.initcap(F.substring(letters, 1, 5)), i % 90, pick("&", "!", "#x", "$Q", "@"), F.substring(letters, 6, 3))
+    short = pick('password = "', "PASSWORD=", "db_pwd='", "passwd=", 'secret: "')
+    prose = pick("with the password: ", "It was a secret: ", "as a token: ", "their credentials: ")
+    setting = pick("password: ", "db:\n  password: ", "secret: ", "auth_token: ")
+    word = pick(*DICTIONARY, "they", "it", "see", "was", "what", "only", "never", "people", "required")
+    reference = F.concat(pick("${", "<", "os.environ[", "config.get(", "{{"), word, pick("}", ">", "]", ")"))
     kinds = [
+        (letters, short, True), (mixed, short, True), (mixed, pick("password: ", "pwd = ", "secret: "), True),
+        (F.concat_ws(" ", letters, F.substring(other, 1, 6), letters), pick('passphrase = "', "password: '"), True),
+        (word, prose, False), (word, short, False), (reference, short, False), (reference, prose, False),
+        (letters, prose, False), (F.initcap(letters), prose, False), (letters, setting, True), (word, setting, False),
+        (reference, setting, False),
         (F.substring(digest, 1, 40), key, True), (F.base64(F.unhex(F.substring(digest, 1, 48))), key, True),
         (digest, key, True), (F.substring(F.base64(F.encode(digest, "utf-8")), 1, 24), key, True),
         (F.substring(digest, 1, 40), pick("commit ", "sha1: ", "revision = "), False),
@@ -130,7 +155,15 @@ def redact(docs: DataFrame, findings: DataFrame | None = None, text: str = "text
     Where ``docs`` has ``n_chars``, it follows the new text.
     """
     forest = train(findings if findings is not None else example_findings(docs.sparkSession))
-    clean = F.aggregate(secrets(F.col(text), F.col(path), forest), F.col(text), lambda t, s: F.replace(t, s, F.lit(MASK)))
+    found = F.array_sort(secrets(F.col(text), F.col(path), forest), lambda a, b: F.char_length(b) - F.char_length(a))
+
+    def pattern(value: Column) -> Column:
+        """The value itself; a short one only where it isn't part of a longer word."""
+        plain = F.regexp_replace(value, r"(\p{Punct})", r"\\$1")
+        return F.when(F.char_length(value) >= 16, plain).otherwise(F.concat(F.lit(r"(?<!\w)"), plain, F.lit(r"(?!\w)")))
+
+    never = F.array(F.lit("(?!)"))
+    clean = F.regexp_replace(F.col(text), F.array_join(F.concat(never, F.transform(found, pattern)), "|"), F.lit(MASK))
     new = docs.withColumn(text, clean)
     return new.withColumn("n_chars", F.char_length(text).cast("long")) if "n_chars" in docs.columns else new
 

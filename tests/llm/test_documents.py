@@ -146,6 +146,17 @@ def test_a_secret_is_masked_wherever_it_stands(spark):
     assert secrets.redact(docs).first().text == text.format("[secret]")
 
 
+def test_short_and_odd_passwords_are_masked(spark):
+    # Made-up values, no real credentials.
+    texts = {'password = "Tr0ub4dor&3" here': "Tr0ub4dor&3", "db_password=hkwzvrtgm\nnext": "hkwzvrtgm",
+             "{'pwd': 'Gmwkz7!prt'}, and Gmwkz7!prt again": "Gmwkz7!prt", "the secret: they never came back": None,
+             'secret="qwrtzplk"': "qwrtzplk", "author: Miller wrote": None,
+             "password = os.environ['name']": None, "token: required": None}
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    clean = {r.doc_id: r.text for r in secrets.redact(docs).collect()}
+    assert clean == {i: t.replace(s, "[secret]") if s else t for i, (t, s) in enumerate(texts.items())}
+
+
 def test_shards_share_slots_evenly_and_move_little(odd_documents):
     names = [f"s{i}" for i in range(20)]
     before, after = sharding.lookup_table(names, 10_007), sharding.lookup_table(names[:-1], 10_007)
