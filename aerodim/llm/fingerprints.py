@@ -2,13 +2,16 @@
 
 A text's code points are the coefficients of a polynomial, evaluated at a fixed
 point modulo two primes.  The running sums answer in constant time whether any
-two spans are equal, and a binary search over them finds how far two texts agree.
+two spans are equal, a binary search over them finds how far two texts agree, and the hashes of short
+spans find where they agree again after a difference.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +23,19 @@ from aerodim.llm.common import read_table
 #: Two primes below 2**31, so that products fit 64 bits, and an evaluation point for each.
 PRIMES = np.array([[2147483647], [2147483629]], np.uint64)
 POINTS = (1103515245, 69069069)
-_powers = np.ones((2, 1), np.uint64)
+#: Code points of the shortest span that counts as common away from the texts' ends.
+SPAN = 32
+#: Average code points between the cuts of a fingerprint.
+CUT = 128
+_powers = {1: np.ones((2, 1), np.uint64), -1: np.ones((2, 1), np.uint64)}
 
 
-def _first_powers(n: int) -> np.ndarray:
-    global _powers
-    while _powers.shape[1] < n:
-        size = _powers.shape[1]
-        step = np.array([[pow(b, size, int(p))] for b, p in zip(POINTS, PRIMES[:, 0])], np.uint64)
-        _powers = np.concatenate((_powers, _powers * step % PRIMES), axis=1)
-    return _powers[:, :n]
+def _first_powers(n: int, sign: int = 1) -> np.ndarray:
+    """The first ``n`` powers of the points, or of their inverses."""
+    while (size := _powers[sign].shape[1]) < n:
+        step = np.array([[pow(b, sign * size, int(p))] for b, p in zip(POINTS, PRIMES[:, 0])], np.uint64)
+        _powers[sign] = np.concatenate((_powers[sign], _powers[sign] * step % PRIMES), axis=1)
+    return _powers[sign][:, :n]
 
 
 class PrefixHashes:
@@ -43,8 +49,40 @@ class PrefixHashes:
         self.sums %= PRIMES
 
     def fingerprint(self) -> str:
-        """Length and hashes of the whole text, as fixed-width hexadecimal numbers."""
-        return f"{self.n:010x}{int(self.sums[0, -1]):08x}{int(self.sums[1, -1]):08x}"
+        """Length and hashes of the whole text, then length and hash of each of its spans, as hexadecimal numbers.
+
+        The text is cut where the hash of the last few code points says so, so an
+        edit changes only the spans around it; see ``fingerprint_likeness``.
+        """
+        whole = f"{self.n:010x}{int(self.sums[0, -1]):08x}{int(self.sums[1, -1]):08x}"
+        cuts = np.flatnonzero(self.windows % np.uint64(CUT) == 0) + SPAN
+        cuts = np.unique(np.concatenate(([0], cuts, [self.n])))
+        hashes = (self.sums[0, cuts[1:]] + PRIMES[0] - self.sums[0, cuts[:-1]]) % PRIMES[0]
+        hashes = hashes * _first_powers(self.n + 1, -1)[0, cuts[:-1]] % PRIMES[0]
+        return whole + np.stack((np.diff(cuts), hashes), axis=1).astype(">u4").tobytes().hex()
+
+    @cached_property
+    def windows(self) -> np.ndarray:
+        """Hash of the span of ``SPAN`` code points from each position on."""
+        n = max(0, self.n - SPAN + 1)
+        spans = (self.sums[:, SPAN:] + PRIMES - self.sums[:, :n]) % PRIMES * _first_powers(n, -1) % PRIMES
+        return spans[0] << np.uint64(32) | spans[1]
+
+    @cached_property
+    def sorted_windows(self) -> np.ndarray:
+        return np.sort(self.windows)
+
+    def covered(self, other: PrefixHashes, head: int, tail: int) -> int:
+        """Code points in spans that ``other`` has too, with the ``head`` first and ``tail`` last ones."""
+        change = np.zeros(self.n + 1, np.int64)
+        change[[0, head]] += (1, -1) if head else 0
+        change[[self.n - tail, self.n]] += (1, -1) if tail else 0
+        if len(self.windows) and len(other.windows):
+            at = np.minimum(np.searchsorted(other.sorted_windows, self.windows), len(other.windows) - 1)
+            common = (other.sorted_windows[at] == self.windows).astype(np.int64)
+            change[:len(common)] += common
+            change[SPAN:SPAN + len(common)] -= common
+        return int(np.count_nonzero(np.cumsum(change[:-1])))
 
     def same_span(self, start: int, other: PrefixHashes, other_start: int, length: int) -> bool:
         """Whether ``length`` code points from the two starts are equal."""
@@ -66,12 +104,29 @@ class PrefixHashes:
         return low
 
     def likeness(self, other: PrefixHashes) -> float:
-        """Share of the longer text that the common prefix and suffix cover; 1 only for equal texts."""
+        """Share of the longer text in common spans, wherever they stand; 1 only for equal texts.
+
+        The common prefix and suffix count at any length, other spans from
+        ``SPAN`` code points on.  A span that one text repeats more often counts
+        as often as the text with less in common has it.
+        """
         longest, shortest = max(self.n, other.n), min(self.n, other.n)
         if not longest:
             return 1.0
         head = self.common(other)
-        return min(shortest, head + (self.common(other, at_end=True) if head < shortest else 0)) / longest
+        if head == longest:
+            return 1.0
+        tail = min(shortest - head, self.common(other, at_end=True))
+        return min(longest - 1, self.covered(other, head, tail), other.covered(self, head, tail)) / longest
+
+
+def fingerprint_likeness(one: str, other: str) -> float:
+    """Share of the longer text in spans that both fingerprints list; 1 only for equal texts."""
+    if one == other:
+        return 1.0
+    spans = [Counter(map(tuple, np.frombuffer(bytes.fromhex(x[26:]), ">u4").reshape(-1, 2).tolist())) for x in (one, other)]
+    longest = max(int(x[:10], 16) for x in (one, other))
+    return min(longest - 1, sum(size * n for (size, _), n in (spans[0] & spans[1]).items())) / longest
 
 
 def with_next(docs: DataFrame, partitions: int) -> DataFrame:

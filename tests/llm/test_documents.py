@@ -122,6 +122,15 @@ def test_prefix_hashes_find_common_spans():
     assert a.likeness(a) == 1 and fingerprints.PrefixHashes("").likeness(a) == 0
 
 
+def test_likeness_goes_on_after_each_difference():
+    words = [f"word{i * i}" for i in range(600)]
+    edited = ["new" if i % 60 == 5 else w for i, w in enumerate(words)]
+    a, b, c = (fingerprints.PrefixHashes(" ".join(x)) for x in (words, edited, [f"{i}other" for i in range(600)]))
+    assert 0.95 < a.likeness(b) < 1 and a.likeness(b) == b.likeness(a) and a.likeness(c) < 0.05
+    near, far = (fingerprints.fingerprint_likeness(a.fingerprint(), x.fingerprint()) for x in (b, c))
+    assert 0.5 < near <= a.likeness(b) and far < 0.05
+
+
 def test_fingerprints_of_edits(odd_documents, no_documents):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_edits(odd_documents).collect()}
     assert len(rows) == 12 and rows[6].fingerprint == rows[7].fingerprint != rows[8].fingerprint
