@@ -89,12 +89,13 @@ def common_cuts(a: np.ndarray, b: np.ndarray, a_first: np.ndarray, b_first: np.n
         cut, b_cut = _right(a, b, (low + high - 1) // 2)
         none = cut >= high
         cut[none], b_cut[none] = _left(a, b, (low[none] + high[none] - 1) // 2, low[none], b_low[none])
-        whole = none & (cut < low)
         done_a.append(high[none])  # nothing is left to cut right of a cut found on the left
         done_b.append(b_high[none])
-        right, left = ~none, ~whole
-        low, high, b_low, b_high = (np.concatenate(x) for x in (
-            (low[left], cut[right] + 1), (cut[left], high[right]), (b_low[left], b_cut[right] + 1), (b_cut[left], b_high[right])))
+        parts = np.where(none, cut >= low, 2)  # in order of place, so that neighbours are searched together
+        of = np.repeat(np.arange(len(low)), parts)
+        second = np.concatenate(([False], of[1:] == of[:-1])) if len(of) else of.astype(bool)
+        low, b_low = np.where(second, cut[of] + 1, low[of]), np.where(second, b_cut[of] + 1, b_low[of])
+        high, b_high = np.where(second, high[of], cut[of]), np.where(second, b_high[of], b_cut[of])
     return np.sort(np.concatenate(done_a)), np.sort(np.concatenate(done_b))
 
 
@@ -131,15 +132,18 @@ def _linked_pairs(a_ids: np.ndarray, b_ids: np.ndarray, a_end: np.ndarray, b_end
     """``(text, pair, links)`` for the pairs linked in each text; a pair is ``a * size + b``."""
     a_n, b_n = np.diff(a_end, prepend=-1), np.diff(b_end, prepend=-1)
     a_at, b_at = a_end + 1 - a_n, b_end + 1 - b_n
-    texts, pairs, links = [], [], []
-
-    def add(t: np.ndarray, p: np.ndarray, n: np.ndarray) -> None:
-        order = np.lexsort((p, t))
-        t, p, n = t[order], p[order], n[order]
-        new = np.flatnonzero(np.concatenate(([True], (t[1:] != t[:-1]) | (p[1:] != p[:-1]))))
-        texts.append(t[new])
-        pairs.append(p[new])
-        links.append(np.add.reduceat(n, new))
+    pairs_of_text = size * (int(a_ids.max()) + 1)
+    keys, links = [], []
+
+    def add(key: np.ndarray, n: np.ndarray | None = None) -> None:
+        if n is None:
+            key = np.sort(key)
+        else:
+            order = np.argsort(key, kind="stable")
+            key, n = key[order], n[order]
+        new = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+        keys.append(key[new])
+        links.append(np.diff(new, append=len(key)) if n is None else np.add.reduceat(n, new))
 
     long = a_n * b_n > PAIR_ROWS  # one group with very many pairs: multiply the uses of its ids
     for g in np.flatnonzero(long):
@@ -147,8 +151,7 @@ def _linked_pairs(a_ids: np.ndarray, b_ids: np.ndarray, a_end: np.ndarray, b_end
         y, y_n = np.unique(b_ids[b_at[g]:b_end[g] + 1], return_counts=True)
         for i in range(0, len(x), max(1, PAIR_ROWS // len(y))):
             part = slice(i, i + max(1, PAIR_ROWS // len(y)))
-            p = (x[part, None] * size + y).ravel()
-            add(np.full(len(p), text[g]), p, (x_n[part, None] * y_n).ravel())
+            add(text[g] * pairs_of_text + (x[part, None] * size + y).ravel(), (x_n[part, None] * y_n).ravel())
     short = np.flatnonzero(~long)
     total = np.cumsum((a_n * b_n)[short])
     at = 0
@@ -158,14 +161,14 @@ def _linked_pairs(a_ids: np.ndarray, b_ids: np.ndarray, a_end: np.ndarray, b_end
         n = (a_n * b_n)[g]
         group = np.repeat(g, n)
         k = np.arange(len(group)) - np.repeat(np.cumsum(n) - n, n)
-        add(text[group], a_ids[a_at[group] + k // b_n[group]] * size + b_ids[b_at[group] + k % b_n[group]],
-            np.ones(len(group), np.int64))
+        one, other = np.divmod(k, b_n[group])
+        add(text[group] * pairs_of_text + a_ids[a_at[group] + one] * size + b_ids[b_at[group] + other])
         at = to
-    if len(texts) > 1:
-        joined = [np.concatenate(x) for x in (texts, pairs, links)]
-        texts, pairs, links = [], [], []
-        add(*joined)
-    return (texts[0], pairs[0], links[0]) if texts else (np.empty(0, np.int64),) * 3
+    if len(keys) > 1:
+        key, n = np.concatenate(keys), np.concatenate(links)
+        keys, links = [], []
+        add(key, n)
+    return *np.divmod(keys[0], pairs_of_text), links[0]
 
 
 def _written(a_ids: np.ndarray, b_ids: np.ndarray, a_end: np.ndarray, b_end: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -196,8 +199,8 @@ class Aligner:
         pairs = links = np.empty(0, np.int64)
         filled = [i for i, t in enumerate(texts) if t]
         encoded = [v.encode([texts[i] for i in filled]) for v in self.vocabularies]
-        same = [k for k, i in enumerate(filled) if all(
-            v.spells(e[k], b" " + texts[i].encode()) for v, e in zip(self.vocabularies, encoded))]
+        # Byte-level ids always spell their text.
+        same = [k for k, i in enumerate(filled) if self.vocabularies[1].spells(encoded[1][k], b" " + texts[i].encode())]
         if same:
             at = np.array([filled[k] for k in same])
             n_a[at], n_b[at] = ([len(e[k]) for k in same] for e in encoded)
