@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerodim.functions.ordering import payload_order
-from aerodim.operators.latest import LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE, latest_per_key
+from aerodim.operators.latest import LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE, latest_per_key, version_order
 
 PREV = "_prev"
 OUTCOME = "outcome"
@@ -54,3 +54,25 @@ def merge_history(valid: DataFrame, keys: Sequence[str], payload: Sequence[str])
                .otherwise(F.lit("unchanged")))
     return hist.withColumn(OUTCOME, outcome)
 
+
+
+def validity_periods(valid: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    """Every payload a key has had, with the days on which it held: a type 2 dimension.
+
+    Returns the payload, ``valid_from``, ``valid_to`` (NULL for the last period) and
+    ``is_current``.  A key's state on a load_date is the row that a merge of that
+    date's files would keep.  Equal successive states (NULL equal to NULL) are one
+    period.  Late files count on their own load_date.  Windows see one row per key
+    and day, however often a key was delivered.
+    """
+    states = latest_per_key(valid, [*keys, LOAD_DATE], version_order(payload))
+    in_time = Window.partitionBy(*keys).orderBy(LOAD_DATE)
+    before = F.lag(F.struct(LOAD_DATE, *[c for c in payload if c not in keys])).over(in_time)
+    same = F.col(PREV).isNotNull()
+    for c in payload:
+        if c not in keys:
+            same = same & F.col(c).eqNullSafe(F.col(PREV)[c])
+    starts = states.withColumn(PREV, before).where(~same)
+    following = F.lead(LOAD_DATE).over(in_time)
+    return starts.select(*payload, F.col(LOAD_DATE).alias("valid_from"), F.date_sub(following, 1).alias("valid_to"),
+                         following.isNull().alias("is_current"))

@@ -117,24 +117,28 @@ def route_gold_rebuild_from_silver(spark: SparkSession, tables_dir: str) -> Data
 # ---------------------------------------------------------------- safe replacement, versions, restarts
 
 def gold_safe_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Carrier load where one gold write fails part-way; the previous version stays current.
+    """Carrier load where the gold write of a later file fails part-way; the version before stays current.
 
-    The failed write's folder is never published; the file is then loaded
-    again and the run completes.
+    The failed write's folder is never published.  That the old version is still the
+    current one, with all its rows, is checked before the file is loaded again.
     """
     root = workspace(spark, "gold_safe_replace")
-    failed = {"done": False}
+    written: list[str] = []
 
-    def fail_once(stage: str, file_name: str) -> None:
-        if stage == "gold_written" and not failed["done"]:
-            failed["done"] = True
-            raise StopLoad(f"gold write of {file_name} interrupted")
+    def fail_third(stage: str, file_name: str) -> None:
+        if stage == "gold_written":
+            written.append(file_name)
+            if len(written) == 3:
+                raise StopLoad(f"gold write of {file_name} interrupted")
 
     batch = load_batch(spark, tables_dir, AIRLINE)
     try:
-        IncrementalLoad(spark, AIRLINE, root, stop=fail_once, fresh=True).run(batch)
+        IncrementalLoad(spark, AIRLINE, root, stop=fail_third, fresh=True).run(batch)
     except StopLoad:
-        pass
+        gold = Layers(spark, root, AIRLINE.name).gold
+        current = gold.current()
+        if current.file_name == written[-1] or gold.read().count() != current.rows:
+            raise RuntimeError("the failed write replaced gold") from None
     IncrementalLoad(spark, AIRLINE, root).run(batch)
     return current_gold(Layers(spark, root, AIRLINE.name), AIRLINE)
 
@@ -149,6 +153,39 @@ def airline_gold_versions(spark: SparkSession, tables_dir: str, keep: int = 7) -
     return spark.createDataFrame(rows, schema)
 
 
+def gold_cleanup(spark: SparkSession, tables_dir: str, keep: int = 1) -> DataFrame:
+    """Load all four dimensions file by file, then free the storage of all but the newest ``keep`` gold versions.
+
+    One row per dataset: versions published, freed and still stored, and the rows
+    of the current gold, read again after the clean-up.  Silver and rejects stay.
+    """
+    root = workspace(spark, "gold_cleanup")
+
+    def clean(spec: DatasetSpec) -> tuple:
+        gold = run_load(spark, tables_dir, spec, root, fresh=True)[0].gold
+        gold.free(keep)
+        published, freed = len(gold.versions()), len(gold.freed())
+        current = gold.read()
+        return spec.name, published, freed, published - freed, current.count() if current is not None else 0
+
+    with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
+        rows = list(pool.map(clean, DATASETS.values()))
+    return spark.createDataFrame(rows, "dataset STRING, published BIGINT, freed BIGINT, stored BIGINT, gold_rows BIGINT")
+
+
+def gold_version_changes(spark: SparkSession, tables_dir: str, spec: DatasetSpec) -> DataFrame:
+    """The published gold versions of a dataset, one per loaded file, with what each merge changed."""
+    layers, _ = run_load(spark, tables_dir, spec, workspace(spark, f"{spec.name}_version_changes"), fresh=True)
+    rows = [(v.version, v.file_name, v.load_date, v.rows, v.inserted, v.updated, v.restamped,
+             v.rows - v.inserted - v.updated - v.restamped) for v in layers.gold.versions()]
+    return spark.createDataFrame(rows, "version BIGINT, file_name STRING, load_date DATE, rows BIGINT, inserted BIGINT, "
+                                       "updated BIGINT, restamped BIGINT, unchanged BIGINT")
+
+
+def plane_gold_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold_version_changes(spark, tables_dir, PLANE)
+
+
 def restart_after_stops(spark: SparkSession, tables_dir: str, spec: DatasetSpec,
                         stops: tuple[tuple[str, int], ...]) -> DataFrame:
     """Load ``spec`` with the run stopped at each (stage, file position) in turn, resuming each time."""

@@ -6,7 +6,7 @@ Layout under ``<root>/<dataset>/``::
     rejects/load_date=<d>/file_name=<f>/_delivery=<p>/  CSV with header, rejected rows + rule
     gold/data/v<version>-<token>/         Parquet, one complete gold per version
     gold/_versions/                       JSON log, one row per published version
-    gold/_retention/                      JSON log of pruning calls
+    gold/_retention/                      JSON log of pruning and freeing calls
 
 Silver and rejects are written per (load_date, file) with dynamic partition
 overwrite: reloading a file replaces exactly its own folders and nothing else.
@@ -18,14 +18,14 @@ then appends one row to the version log; readers take the highest logged
 version.  A crash while writing leaves an unlogged folder that no reader
 sees, so the previous version stays current.  The log is read with a declared
 schema: a missing log means a first load, any other read error is raised.
-Pruning is logical: it records the oldest readable version and never deletes
-data.  One writer per table is assumed.
+Pruning is logical: it records the oldest readable version and deletes nothing;
+freeing also deletes the data of the versions left behind.  One writer per table is
+assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
@@ -39,6 +39,7 @@ from aerodim.operators.latest import LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE
 from aerodim.operators.merge import CHANGE
 from aerodim.operators.quality import REJECT_RULE
 from aerodim.sources.csv import write_csv
+from aerodim.sources.files import is_own, new_folder, remove_folder
 
 VERSION_LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -55,6 +56,7 @@ VERSION_LOG_SCHEMA = T.StructType([
 RETENTION_SCHEMA = T.StructType([
     T.StructField("oldest_readable", T.LongType()),
     T.StructField("recorded_at", T.TimestampType()),
+    T.StructField("freed", T.ArrayType(T.LongType())),
 ])
 ARRIVED_AT = "arrived_at"
 DELIVERY = "_delivery"
@@ -165,6 +167,7 @@ class GoldTable:
         self.retention_path = f"{path}/_retention"
         self._versions: list[Version] | None = [] if fresh else None
         self._oldest: int | None = 1 if fresh else None
+        self._freed: set[int] = set()
         self._log_writer: ThreadPoolExecutor | None = None
         self._pending_logs: list[Future] = []
         self._log_failed: BaseException | None = None
@@ -188,12 +191,21 @@ class GoldTable:
         """Files merged into gold, one at a time or many in one version."""
         return {f for v in self.versions() for f in (v.file_name, *v.files) if f is not None}
 
-    def oldest_readable(self) -> int:
+    def _retention(self) -> None:
         if self._oldest is None:
             rows = read_log(self.spark, self.retention_path, RETENTION_SCHEMA)
             self._oldest = max((r.oldest_readable for r in rows), default=1)
+            self._freed = {v for r in rows for v in r.freed or ()}
+
+    def oldest_readable(self) -> int:
+        self._retention()
         return self._oldest
 
+    def freed(self) -> set[int]:
+        """Versions whose data :meth:`free` has deleted."""
+        self._retention()
+        return set(self._freed)
+
     def read(self, version: int | None = None) -> DataFrame | None:
         """The gold rows of ``version`` (default: current); None before the first load."""
         versions = self.versions()
@@ -217,8 +229,9 @@ class GoldTable:
             F.count(F.when(F.col(CHANGE) == "updated", 1)).alias("updated"),
             F.count(F.when(F.col(CHANGE) == "restamped", 1)).alias("restamped"),
         ).drop(CHANGE)
-        data = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        counted.write.mode("errorifexists").parquet(f"{self.path}/data/{data}")
+        folder = new_folder(f"{self.path}/data", f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-")
+        data = folder.rsplit("/", 1)[-1]
+        counted.write.mode("errorifexists").parquet(folder)
         self._schema = counted.schema
         m = obs.get
         return Pending(data, m["rows"], m["inserted"], m["updated"], m["restamped"])
@@ -235,12 +248,12 @@ class GoldTable:
         """Write ``merged`` completely, then log it as the next version (of ``files``, if it covers many)."""
         return self.commit(self.write_version(merged), file_name, load_date, files)
 
-    def publish_unchanged(self, file_name: str | None, load_date: dt.date | None) -> Version:
+    def publish_unchanged(self, file_name: str | None, load_date: dt.date | None, files: Sequence[str] = ()) -> Version:
         """Log a version for a file that changed nothing; it shares the current data."""
         cur = self.current()
         if cur is None:
             raise ValueError("no gold version to carry forward")
-        return self._log(Version(cur.version + 1, file_name, load_date, cur.data, cur.rows, 0, 0, 0))
+        return self._log(Version(cur.version + 1, file_name, load_date, cur.data, cur.rows, 0, 0, 0, tuple(files)))
 
     def _log(self, v: Version) -> Version:
         """Append ``v`` to the version log.
@@ -284,16 +297,39 @@ class GoldTable:
     def prune(self, keep: int) -> int:
         """Leave only the newest ``keep`` versions readable; never the current one.
 
-        Returns the oldest readable version.  Data folders are kept on disk.
+        Returns the oldest readable version.  Data folders are kept; see :meth:`free`.
         """
         if keep < 1:
             raise ValueError("keep must be at least 1: the current version stays readable")
         cur = self.current()
         if cur is None:
             return 1
-        oldest = max(1, cur.version - keep + 1)
-        row = (oldest, dt.datetime.now(dt.timezone.utc))
+        self._retain(max(self.oldest_readable(), cur.version - keep + 1), set())
+        return self._oldest
+
+    def _retain(self, oldest: int, freed: set[int]) -> None:
+        row = (oldest, dt.datetime.now(dt.timezone.utc), sorted(freed))
         self.spark.createDataFrame([row], RETENTION_SCHEMA).coalesce(1) \
             .write.mode("append").json(self.retention_path)
-        self._oldest = max(self.oldest_readable(), oldest)
-        return self._oldest
+        self._oldest = oldest
+        self._freed |= freed
+
+    def free(self, keep: int = 1) -> set[int]:
+        """Delete the data of all but the newest ``keep`` versions; returns the versions freed now.
+
+        The versions stop being readable before anything is deleted.  Data that a kept
+        version shares stays.  Only data written by this process is deleted; versions of
+        earlier runs become unreadable and keep their files.
+        """
+        self.flush()
+        oldest = self.prune(keep)
+        kept = {v.data for v in self.versions() if v.version >= oldest}
+        old = [v for v in self.versions() if v.version < oldest and v.version not in self.freed()]
+        folders = {v.data: f"{self.path}/data/{v.data}" for v in old if v.data not in kept}
+        own = {data for data, folder in folders.items() if is_own(folder)}
+        for data in own:
+            remove_folder(self.spark, folders[data])
+        freed = {v.version for v in old if v.data in own | kept}
+        if freed:
+            self._retain(oldest, freed)
+        return freed

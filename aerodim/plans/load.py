@@ -20,9 +20,10 @@ all files at once.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,6 +37,7 @@ from aerodim.operators.quality import REJECT_RULE, rejected_rows, tag_rejects, v
 from aerodim.plans.layers import ARRIVED_AT, Layers, Version, by_folder
 from aerodim.sources.csv import (FILE_NAME, FILE_TIME, MALFORMED, read_csv_by_position,
                                  read_spec_csv_by_header)
+from aerodim.sources.files import StoredFile, list_files, new_folder, remove_folder
 from aerodim.spec import DatasetSpec, payload_columns
 
 FEED_META = ("feed_day", "file_name", "arrived_at")
@@ -49,9 +51,12 @@ StopHook = Callable[[str, str], None]
 
 @dataclass(frozen=True)
 class DeliveredFile:
+    """A delivery to load as a whole; ``parts`` are the keys of the stored files that it consists of, if known."""
+
     file_name: str
     load_date: dt.date
     arrived_at: dt.datetime
+    parts: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -88,19 +93,26 @@ def feed_batch(feed: DataFrame, spec: DatasetSpec) -> DataFrame:
                        F.col("file_name").alias(SOURCE_FILE))
 
 
-def csv_batch(spark: SparkSession, path: str, spec: DatasetSpec, load_date: dt.date | None = None) -> DataFrame:
-    """The CSV files of a folder as a load batch, stamped with ``load_date`` (today when not given).
+def csv_batch(spark: SparkSession, path: str, spec: DatasetSpec, load_date: dt.date | None = None,
+              files: Sequence[StoredFile] | None = None) -> DataFrame:
+    """The CSV files of a folder as one delivery, stamped with ``load_date`` (today when not given).
 
-    Files are read by header name or by position, as the spec says.  A file's
-    arrival is its modification time.  Records of a wrong length are quarantined.
+    ``files`` names the files to take, by default all.  They are read by header name or
+    by position, as the spec says, and records of a wrong length are quarantined.  The
+    delivery arrived when its newest file was written.  It is known by its files' paths,
+    sizes and times, so a file of the same name elsewhere, or written again, is new.
     """
+    files = list_files(spark, path) if files is None else files
     read = read_spec_csv_by_header if spec.header else read_csv_by_position
-    rows = read(spark, path, spec, with_source=True)
+    rows = read(spark, [f.path for f in files] or path, spec, with_source=True)
     payload = [c for c in rows.columns if c not in (MALFORMED, FILE_NAME, FILE_TIME)]
+    arrived = max((f.modified_at for f in files), default=dt.datetime.now(dt.timezone.utc))
+    known_by = hashlib.sha256("\n".join(f.key for f in files).encode()).hexdigest()[:12]
+    name = f"{path.rstrip('/').rsplit('/', 1)[-1]}-{arrived:%Y%m%dT%H%M%S}-{known_by}"
     return rows.select(*payload, F.col(MALFORMED).alias(LINE), F.lit(None).cast("int").alias(LINE_NO),
                        F.when(F.col(MALFORMED).isNotNull(), F.lit("field_count")).alias(QUARANTINE),
                        F.lit(load_date or dt.date.today()).alias(LOAD_DATE),
-                       F.col(FILE_TIME).alias(SOURCE_ARRIVED_AT), F.col(FILE_NAME).alias(SOURCE_FILE))
+                       F.lit(arrived).alias(SOURCE_ARRIVED_AT), F.lit(name).alias(SOURCE_FILE))
 
 
 def _typed(df: DataFrame, spec: DatasetSpec, payload: list[str]) -> list:
@@ -169,19 +181,41 @@ class IncrementalLoad:
         self.stop = stop or (lambda stage, name: None)
         self.watching = stop is not None
 
-    def run(self, batch: DataFrame) -> list[FileReport]:
+    def run_folder(self, path: str, load_date: dt.date | None = None) -> FileReport | None:
+        """Load the CSV files of a folder that are new or were written again since; None if there are none.
+
+        They are loaded as one delivery under ``load_date`` (today when not given).  The
+        gold version log records each file with its path, size and time.
+        """
+        known = self.layers.gold.loaded_files()
+        files = [f for f in list_files(self.spark, path) if f.key not in known]
+        if not files:
+            return None
+        reports = self.run(csv_batch(self.spark, path, self.spec, load_date, files), tuple(f.key for f in files))
+        return reports[0] if reports else None
+
+    def run(self, batch: DataFrame, parts: tuple[str, ...] = ()) -> list[FileReport]:
         """Load every file of ``batch`` not yet published, in load order.
 
         Validation, silver and rejects of the next files are prepared on worker
-        threads while gold merges run strictly one file after another.
+        threads while gold merges run strictly one file after another.  ``parts`` are
+        recorded as loaded together with a batch that is a single delivery.
         """
         done = self.layers.gold.loaded_files()
-        files = [f for f in delivered_files(batch) if f.file_name not in done]
+        files = [replace(f, parts=parts) for f in delivered_files(batch) if f.file_name not in done]
+        bronze = None
         if len(files) > 1 or (files and QUARANTINE in batch.columns):  # raw text is parsed once
             if done:
                 new = self.spark.createDataFrame([(f.file_name,) for f in files], f"{SOURCE_FILE} string")
                 batch = batch.join(new, SOURCE_FILE, "left_semi").select(batch.columns)
-            batch = self.stage(batch)
+            bronze = new_folder(f"{self.layers.base}/bronze")
+        try:
+            return self._load_files(self.stage(batch, bronze) if bronze else batch, files)
+        finally:
+            if bronze:
+                remove_folder(self.spark, bronze)
+
+    def _load_files(self, batch: DataFrame, files: list[DeliveredFile]) -> list[FileReport]:
         reports: list[FileReport] = []
         futures: dict[int, Future] = {}
         with ThreadPoolExecutor(max_workers=max(1, self.lookahead)) as pool:
@@ -203,16 +237,16 @@ class IncrementalLoad:
     def load_file(self, batch: DataFrame, f: DeliveredFile) -> FileReport:
         return self.finish(self.prepare(batch, f), f)
 
-    def stage(self, batch: DataFrame) -> DataFrame:
-        """Write a batch of many files to bronze, one folder per delivered file.
+    def stage(self, batch: DataFrame, bronze: str | None = None) -> DataFrame:
+        """Write a batch of many files to ``bronze`` (a new folder if not given), one folder per delivered file.
 
         One pass over the input; afterwards each file's load reads only its own
         folder (partition pruning) instead of filtering the whole input again.
-        Re-staging on a restart replaces the folders of the files it covers.
+        A run removes its copy at the end.
         """
-        bronze = f"{self.layers.base}/bronze"
-        (by_folder(batch.withColumn(DELIVERED_FILE, F.col(SOURCE_FILE)), DELIVERED_FILE).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(DELIVERED_FILE).parquet(bronze))
+        bronze = bronze or new_folder(f"{self.layers.base}/bronze")
+        (by_folder(batch.withColumn(DELIVERED_FILE, F.col(SOURCE_FILE)), DELIVERED_FILE).write
+         .partitionBy(DELIVERED_FILE).parquet(bronze))
         schema = T.StructType(list(batch.schema.fields)).add(DELIVERED_FILE, T.StringType())
         return self.spark.read.schema(schema).parquet(bronze)
 
@@ -256,7 +290,7 @@ class IncrementalLoad:
     def _merge(self, valid: DataFrame, payload: list[str], valid_count: int, f: DeliveredFile) -> Version:
         gold = self.layers.gold
         if valid_count == 0 and gold.current() is not None:
-            v = gold.publish_unchanged(f.file_name, f.load_date)
+            v = gold.publish_unchanged(f.file_name, f.load_date, f.parts)
             self._published(f)
             return v
         cur = gold.current()
@@ -265,7 +299,7 @@ class IncrementalLoad:
                             broadcast_rows=self.broadcast_rows)
         pending = gold.write_version(merged)
         self.stop("gold_written", f.file_name)
-        v = gold.commit(pending, f.file_name, f.load_date)
+        v = gold.commit(pending, f.file_name, f.load_date, f.parts)
         self._published(f)
         return v
 

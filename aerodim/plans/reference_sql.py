@@ -406,3 +406,83 @@ SELECT '{d}' AS dataset, CAST(count(DISTINCT file_name) AS BIGINT) AS files,
        CAST((SELECT count(*) FROM ({_gold(d)}) g) AS BIGINT) AS gold_rows,
        CAST(1 AS BIGINT) AS gold_version
 FROM {_validated(d)} v""" for d in ("airline", "airport", "plane", "route"))
+
+AIRLINE_HISTORY = f"""
+WITH states AS (
+  SELECT * FROM (
+    SELECT {_cols(AIRLINE_COLUMNS)}, load_date,
+           row_number() OVER (PARTITION BY airline_id, load_date ORDER BY {_version_order("airline")}) AS rn
+    FROM {_validated("airline")} v WHERE rule IS NULL) r WHERE rn = 1),
+starts AS (
+  SELECT * FROM (
+    SELECT *, lag(({_cols(AIRLINE_COLUMNS)})) OVER (PARTITION BY airline_id ORDER BY load_date) AS previous FROM states) s
+  WHERE previous IS DISTINCT FROM ({_cols(AIRLINE_COLUMNS)})),
+periods AS (SELECT *, lead(load_date) OVER (PARTITION BY airline_id ORDER BY load_date) AS following FROM starts)
+SELECT {_cols(AIRLINE_COLUMNS)}, load_date AS valid_from, CAST(following - INTERVAL 1 DAY AS DATE) AS valid_to,
+       following IS NULL AS is_current
+FROM periods
+"""
+
+ROUTE_DIRECTORY = f"""
+WITH r AS ({ROUTE_GOLD}), c AS ({AIRLINE_GOLD}), a AS ({AIRPORT_GOLD})
+SELECT r.airline, r.src_airport, r.dest_airport, c.name AS carrier_name, c.country AS carrier_country,
+       s.name AS src_name, s.city AS src_city, s.country AS src_country,
+       d.name AS dest_name, d.city AS dest_city, d.country AS dest_country, r.equipment, r.load_date
+FROM r LEFT JOIN c ON CAST(c.airline_id AS VARCHAR) = r.airline_id
+       LEFT JOIN a s ON CAST(s.airport_id AS VARCHAR) = r.src_airport_id
+       LEFT JOIN a d ON CAST(d.airport_id AS VARCHAR) = r.dest_airport_id
+"""
+
+AIRPORT_HOPS = f"""
+WITH RECURSIVE flights AS (SELECT DISTINCT src_airport AS s, dest_airport AS d FROM ({ROUTE_GOLD}) g),
+origin AS (SELECT s FROM flights GROUP BY s ORDER BY count(*) DESC, s LIMIT 1),
+size AS (SELECT count(DISTINCT s) AS n FROM flights),
+walk AS (
+  SELECT s AS airport, 0 AS flights FROM origin
+  UNION
+  SELECT f.d, w.flights + 1 FROM walk w JOIN flights f ON f.s = w.airport WHERE w.flights < (SELECT least(n, 12) FROM size))
+SELECT airport, CAST(min(flights) AS INTEGER) AS flights FROM walk GROUP BY airport
+"""
+
+AIRCRAFT_USAGE = f"""
+WITH r AS ({ROUTE_GOLD}), p AS ({PLANE_GOLD}),
+listed AS (SELECT DISTINCT airline, src_airport, dest_airport, unnest(string_split(equipment, ' ')) AS code FROM r)
+SELECT code, CAST(count(*) AS BIGINT) AS routes, CAST(count(DISTINCT airline) AS BIGINT) AS carriers,
+       coalesce((SELECT list(name ORDER BY name) FROM p WHERE iata_code = code), []) AS names
+FROM listed WHERE code NOT IN ('', '\\N') GROUP BY code
+"""
+
+_KNOWN = "({0}.latitude BETWEEN -90 AND 90 AND {0}.longitude BETWEEN -180 AND 180)"
+_KM = """2 * 6371 * asin(sqrt(least(1, pow(sin(radians({0}.latitude - {1}.latitude) / 2), 2)
+  + cos(radians({0}.latitude)) * cos(radians({1}.latitude)) * pow(sin(radians({0}.longitude - {1}.longitude) / 2), 2))))"""
+
+CARRIER_NETWORK = f"""
+WITH r AS ({ROUTE_GOLD}), c AS ({AIRLINE_GOLD}), a AS ({AIRPORT_GOLD}),
+j AS (SELECT c.airline_id, c.name, c.country, s.airport_id AS s_id, d.airport_id AS d_id, s.country AS s_c, d.country AS d_c,
+             CASE WHEN {_KNOWN.format("s")} AND {_KNOWN.format("d")} THEN {_KM.format("s", "d")} END AS km
+      FROM r LEFT JOIN c ON CAST(c.airline_id AS VARCHAR) = r.airline_id
+             LEFT JOIN a s ON CAST(s.airport_id AS VARCHAR) = r.src_airport_id
+             LEFT JOIN a d ON CAST(d.airport_id AS VARCHAR) = r.dest_airport_id),
+e AS (SELECT airline_id, s_id AS id, s_c AS country FROM j UNION ALL SELECT airline_id, d_id, d_c FROM j),
+n AS (SELECT airline_id, count(DISTINCT id) AS airports, count(DISTINCT country) AS countries FROM e GROUP BY airline_id)
+SELECT j.airline_id, j.name, j.country, CAST(count(*) AS BIGINT) AS routes, CAST(any_value(n.airports) AS BIGINT) AS airports,
+       CAST(any_value(n.countries) AS BIGINT) AS countries, CAST(count(km) AS BIGINT) AS measured,
+       sum(km) AS total_km, max(km) AS longest_km
+FROM j JOIN n ON n.airline_id IS NOT DISTINCT FROM j.airline_id GROUP BY j.airline_id, j.name, j.country
+"""
+
+AIRPORT_NEIGHBOURS = f"""
+WITH a AS (SELECT * FROM ({AIRPORT_GOLD}) g WHERE {_KNOWN.format("g")}),
+pairs AS (SELECT a.airport_id, b.airport_id AS neighbour_id, round({_KM.format("a", "b")}, 3) AS km
+          FROM a JOIN a b ON a.airport_id <> b.airport_id)
+SELECT airport_id, CAST(rank AS INTEGER) AS rank, neighbour_id, km FROM (
+  SELECT *, row_number() OVER (PARTITION BY airport_id ORDER BY km, neighbour_id) AS rank FROM pairs) p WHERE rank <= 3
+"""
+
+PLANE_GOLD_VERSIONS = f"""
+SELECT CAST(row_number() OVER (ORDER BY arrived_at, file_name) AS BIGINT) AS version, g.file_name, g.load_date,
+       inserted + updated + restamped + unchanged AS rows, inserted, updated, restamped, unchanged
+FROM ({GOLD_CHANGE_COUNTS}) g JOIN (SELECT file_name, min(arrived_at) AS arrived_at FROM plane_feed GROUP BY file_name) f
+  USING (file_name)
+WHERE dataset = 'plane'
+"""

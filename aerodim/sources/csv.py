@@ -12,12 +12,12 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerodim.sources.files import first_lines, list_files
 from aerodim.spec import DatasetSpec
 
 READ_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "false",
@@ -91,13 +91,13 @@ def read_spec_csv_by_header(spark: SparkSession, path: str | Sequence[str], spec
     """Header-bound read of a dataset's files, with its renames and pass-through rule."""
     return read_csv_by_header(spark, path, spec.columns, renames=spec.renames(),
                               pass_through=spec.pass_through, partitions=partitions, label=spec.name,
-                              with_source=with_source)
+                              with_source=with_source, options=dict(spec.csv_options))
 
 
 def read_csv_by_header(spark: SparkSession, path: str | Sequence[str], columns: Sequence[tuple[str, str]],
                        *, renames: dict[str, str] | None = None, pass_through: bool = False,
                        partitions: Sequence[tuple[str, str]] = (), label: str = "csv",
-                       with_source: bool = False) -> DataFrame:
+                       with_source: bool = False, options: dict[str, str] | None = None) -> DataFrame:
     """Files with a header line: every column bound by its header name.
 
     ``columns`` are the declared ``(name, ddl_type)`` pairs.  Files may order
@@ -106,14 +106,17 @@ def read_csv_by_header(spark: SparkSession, path: str | Sequence[str], columns:
     (after ``renames``).  Undeclared columns are kept as text with
     ``pass_through``.  A file lacking a declared column is an error naming it,
     raised before anything is written.  ``partitions`` needs a single ``path``.
-    ``with_source`` is as in :func:`read_csv_by_position`.
+    ``with_source`` is as in :func:`read_csv_by_position`.  ``options`` are further
+    options of Spark's CSV reader, such as ``sep``; they hold for the header too.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    first = (spark.read.text(paths).where("_metadata.file_block_start = 0")
-             .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
-             .groupBy("file").agg(F.min_by("value", "at").alias("header")))
-    # File names by header: file metadata, not data.
-    layouts = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    options = options or {}
+    dialect = {"delimiter": options.get("sep", options.get("delimiter", ",")), "quotechar": options.get("quote", '"')}
+    files = [f.path for f in list_files(spark, paths)]
+    layouts: dict[str, list[str]] = {}
+    for file, header in zip(files, first_lines(spark, files)):
+        if header is not None:
+            layouts.setdefault(header.removeprefix("\ufeff"), []).append(file)
     renames = {k.lower(): v for k, v in (renames or {}).items()}
     declared = {c.lower(): c for c, _ in columns}
 
@@ -122,14 +125,14 @@ def read_csv_by_header(spark: SparkSession, path: str | Sequence[str], columns:
         return declared.get(name.lower(), name)
 
     scans, extras = [], []
-    for layout in layouts:
-        names = [canonical(n) for n in next(csv.reader([layout.header.rstrip("\r")]))]
+    for header, files in sorted(layouts.items()):
+        names = [canonical(n) for n in next(csv.reader([header], **dialect))]
         missing = [c for c, _ in columns if c not in names]
         if missing:
             raise ValueError(f"{label}: file header lacks required column(s): {', '.join(missing)}")
         if pass_through:
             extras += [n for n in names if n not in declared.values() and n not in extras]
-        scans.append(_scan(spark, [unquote(f) for f in layout.files], names, True, partitions, {},
+        scans.append(_scan(spark, files, names, True, partitions, options,
                            paths[0] if partitions else None))
     wanted = [*columns, *[(n, "STRING") for n in extras]]
     if not scans:

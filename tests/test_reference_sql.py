@@ -5,7 +5,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from aerodim.plans import jobs, reference_sql as R, reports
+from aerodim.plans import jobs, network, reference_sql as R, reports
 
 FAST = {
     "airline_silver": (reports.airline_silver, R.AIRLINE_SILVER),
@@ -37,13 +37,22 @@ FAST = {
     "airline_last_changed": (reports.airline_last_changed, R.AIRLINE_LAST_CHANGED),
     "carrier_country_variants": (reports.carrier_country_variants, R.CARRIER_COUNTRY_VARIANTS),
     "route_hot_keys": (reports.route_hot_keys, R.ROUTE_HOT_KEYS),
+    "airline_history": (network.airline_history, R.AIRLINE_HISTORY),
+    "route_directory": (network.route_directory, R.ROUTE_DIRECTORY),
+    "airport_hops": (network.airport_hops, R.AIRPORT_HOPS),
+    "aircraft_usage": (network.aircraft_usage, R.AIRCRAFT_USAGE),
+    "carrier_network": (network.carrier_network, R.CARRIER_NETWORK),
+    "airport_neighbours": (network.airport_neighbours, R.AIRPORT_NEIGHBOURS),
+    "plane_gold_versions": (jobs.plane_gold_versions, R.PLANE_GOLD_VERSIONS),
 }
 TABLES = ["airline_feed", "airport_feed", "plane_feed", "route_feed", "feed_lines"]
 
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 9)
+        return float(f"{v:.11g}")
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
