@@ -13,6 +13,10 @@ overwrite: reloading a file replaces exactly its own folders and nothing else.
 A file that reaches a stream in several micro-batches has one delivery folder
 for each; otherwise there is a single one, ``whole``.
 
+Gold can also be stored in parts (``gold/data/<version>/_part=<n>/``), each key in the
+part that its hash names.  A merge then writes only the parts that its keys fall in,
+and the new version lists the folders of the others as they are.
+
 Gold is never overwritten in place.  A merge writes a new data folder and only
 then appends one row to the version log; readers take the highest logged
 version.  A crash while writing leaves an unlogged folder that no reader
@@ -26,9 +30,9 @@ assumed.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -52,12 +56,15 @@ VERSION_LOG_SCHEMA = T.StructType([
     T.StructField("restamped", T.LongType()),
     T.StructField("published_at", T.TimestampType()),
     T.StructField("files", T.ArrayType(T.StringType())),
+    T.StructField("parts", T.ArrayType(T.StructType([
+        T.StructField("part", T.IntegerType()), T.StructField("data", T.StringType()), T.StructField("rows", T.LongType())]))),
 ])
 RETENTION_SCHEMA = T.StructType([
     T.StructField("oldest_readable", T.LongType()),
     T.StructField("recorded_at", T.TimestampType()),
     T.StructField("freed", T.ArrayType(T.LongType())),
 ])
+PART = "_part"
 ARRIVED_AT = "arrived_at"
 DELIVERY = "_delivery"
 WHOLE_FILE = "whole"
@@ -83,6 +90,15 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType) -> list:
         raise
 
 
+@dataclass(frozen=True)
+class Part:
+    """The rows of gold whose keys share a hash; ``data`` is the folder of the version that wrote them."""
+
+    part: int
+    data: str
+    rows: int
+
+
 @dataclass(frozen=True)
 class Version:
     version: int
@@ -94,6 +110,11 @@ class Version:
     updated: int
     restamped: int
     files: tuple[str, ...] = ()
+    parts: tuple[Part, ...] = ()
+
+    def folders(self) -> set[str]:
+        """Where the version's rows lie, below the table's data folder."""
+        return {f"{p.data}/{PART}={p.part}" for p in self.parts} or {self.data}
 
 
 @dataclass(frozen=True)
@@ -103,6 +124,7 @@ class Pending:
     inserted: int
     updated: int
     restamped: int
+    parts: tuple[Part, ...] = ()
 
 
 def by_folder(df: DataFrame, *folder: str) -> DataFrame:
@@ -179,7 +201,8 @@ class GoldTable:
             rows = read_log(self.spark, self.log_path, VERSION_LOG_SCHEMA)
             self._versions = sorted(
                 (Version(r.version, r.file_name, r.load_date, r.data, r.rows,
-                         r.inserted, r.updated, r.restamped, tuple(r.files or ())) for r in rows),
+                         r.inserted, r.updated, r.restamped, tuple(r.files or ()),
+                         tuple(Part(p.part, p.data, p.rows) for p in r.parts or ())) for r in rows),
                 key=lambda v: v.version)
         return list(self._versions)
 
@@ -216,11 +239,31 @@ class GoldTable:
             raise ValueError(f"gold version {version} does not exist")
         if chosen.version < self.oldest_readable():
             raise ValueError(f"gold version {version} has been pruned")
+        return self._read(chosen.folders())
+
+    def _read(self, folders: set[str]) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(f"{self.path}/data/{chosen.data}")
+        return reader.parquet(*[f"{self.path}/data/{f}" for f in sorted(folders)])
+
+    def read_parts(self, parts: Iterable[int]) -> DataFrame | None:
+        """The current rows of some parts; None where nothing is stored yet."""
+        folders = {f"{p.data}/{PART}={p.part}" for p in (self.current().parts if self.current() else ()) if p.part in set(parts)}
+        return self._read(folders) if folders else None
 
     def write_version(self, merged: DataFrame) -> Pending:
         """Write ``merged`` (with ``_change``) to a fresh folder; not yet visible."""
+        return self._write(merged.drop(PART), ())
+
+    def write_parts(self, merged: DataFrame, touched: Iterable[int]) -> Pending:
+        """Write the parts ``touched`` anew from ``merged`` (with ``_change`` and ``_part``); the others stay as stored."""
+        pending = self._write(by_folder(merged, PART), (PART,))
+        written = (self.spark.read.schema(T.StructType([*self._schema, T.StructField(PART, T.IntegerType())]))
+                   .parquet(f"{self.path}/data/{pending.data}").groupBy(PART).count().collect())
+        kept = [p for p in (self.current().parts if self.current() else ()) if p.part not in set(touched)]
+        parts = (*kept, *[Part(r[PART], pending.data, r["count"]) for r in written])
+        return replace(pending, rows=sum(p.rows for p in parts), parts=parts)
+
+    def _write(self, merged: DataFrame, by: tuple[str, ...]) -> Pending:
         obs = Observation()
         counted = merged.observe(
             obs,
@@ -230,18 +273,17 @@ class GoldTable:
             F.count(F.when(F.col(CHANGE) == "restamped", 1)).alias("restamped"),
         ).drop(CHANGE)
         folder = new_folder(f"{self.path}/data", f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-")
-        data = folder.rsplit("/", 1)[-1]
-        counted.write.mode("errorifexists").parquet(folder)
-        self._schema = counted.schema
+        counted.write.mode("errorifexists").partitionBy(*by).parquet(folder)
+        self._schema = counted.drop(PART).schema
         m = obs.get
-        return Pending(data, m["rows"], m["inserted"], m["updated"], m["restamped"])
+        return Pending(folder.rsplit("/", 1)[-1], m["rows"], m["inserted"], m["updated"], m["restamped"])
 
     def commit(self, pending: Pending, file_name: str | None, load_date: dt.date | None,
                files: Sequence[str] = ()) -> Version:
         """Make a completely written folder the next version."""
         number = (self.current().version if self.current() else 0) + 1
         return self._log(Version(number, file_name, load_date, pending.data, pending.rows,
-                                 pending.inserted, pending.updated, pending.restamped, tuple(files)))
+                                 pending.inserted, pending.updated, pending.restamped, tuple(files), pending.parts))
 
     def publish(self, merged: DataFrame, file_name: str | None, load_date: dt.date | None,
                 files: Sequence[str] = ()) -> Version:
@@ -253,7 +295,7 @@ class GoldTable:
         cur = self.current()
         if cur is None:
             raise ValueError("no gold version to carry forward")
-        return self._log(Version(cur.version + 1, file_name, load_date, cur.data, cur.rows, 0, 0, 0, tuple(files)))
+        return self._log(Version(cur.version + 1, file_name, load_date, cur.data, cur.rows, 0, 0, 0, tuple(files), cur.parts))
 
     def _log(self, v: Version) -> Version:
         """Append ``v`` to the version log.
@@ -266,7 +308,8 @@ class GoldTable:
         if self._log_failed is not None:
             raise RuntimeError("an earlier version log append failed") from self._log_failed
         row = (v.version, v.file_name, v.load_date, v.data, v.rows, v.inserted, v.updated,
-               v.restamped, dt.datetime.now(dt.timezone.utc), list(v.files))
+               v.restamped, dt.datetime.now(dt.timezone.utc), list(v.files),
+               [(p.part, p.data, p.rows) for p in v.parts])
         if not self.async_log:
             self._append_log(row)
         else:
@@ -323,13 +366,13 @@ class GoldTable:
         """
         self.flush()
         oldest = self.prune(keep)
-        kept = {v.data for v in self.versions() if v.version >= oldest}
+        kept = {f for v in self.versions() if v.version >= oldest for f in v.folders()}
         old = [v for v in self.versions() if v.version < oldest and v.version not in self.freed()]
-        folders = {v.data: f"{self.path}/data/{v.data}" for v in old if v.data not in kept}
-        own = {data for data, folder in folders.items() if is_own(folder)}
-        for data in own:
-            remove_folder(self.spark, folders[data])
-        freed = {v.version for v in old if v.data in own | kept}
+        stored = {f for v in old for f in v.folders()} - kept
+        own = {f for f in stored if is_own(f"{self.path}/data/{f}")}
+        for folder in own:
+            remove_folder(self.spark, f"{self.path}/data/{folder}")
+        freed = {v.version for v in old if v.folders() <= own | kept}
         if freed:
             self._retain(oldest, freed)
         return freed

@@ -26,7 +26,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,9 +34,8 @@ from aerodim.operators.latest import (LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE,
                                       version_order)
 from aerodim.operators.merge import CHANGE, DEFAULT_BROADCAST_ROWS, scd1_merge
 from aerodim.operators.quality import REJECT_RULE, rejected_rows, tag_rejects, valid_rows
-from aerodim.plans.layers import ARRIVED_AT, Layers, Version, by_folder
-from aerodim.sources.csv import (FILE_NAME, FILE_TIME, MALFORMED, read_csv_by_position,
-                                 read_spec_csv_by_header)
+from aerodim.plans.layers import ARRIVED_AT, PART, Layers, Version, by_folder
+from aerodim.sources.csv import FILE_PATH, MALFORMED, read_csv_by_position, read_spec_csv_by_header
 from aerodim.sources.files import StoredFile, list_files, new_folder, remove_folder
 from aerodim.spec import DatasetSpec, payload_columns
 
@@ -74,6 +73,8 @@ class FileReport:
     updated: int
     restamped: int
     version: int
+    keys: int | None = None
+    rewritten_rows: int | None = None
 
     def as_row(self) -> dict:
         return asdict(self)
@@ -103,16 +104,33 @@ def csv_batch(spark: SparkSession, path: str, spec: DatasetSpec, load_date: dt.d
     sizes and times, so a file of the same name elsewhere, or written again, is new.
     """
     files = list_files(spark, path) if files is None else files
-    read = read_spec_csv_by_header if spec.header else read_csv_by_position
-    rows = read(spark, [f.path for f in files] or path, spec, with_source=True)
-    payload = [c for c in rows.columns if c not in (MALFORMED, FILE_NAME, FILE_TIME)]
     arrived = max((f.modified_at for f in files), default=dt.datetime.now(dt.timezone.utc))
     known_by = hashlib.sha256("\n".join(f.key for f in files).encode()).hexdigest()[:12]
     name = f"{path.rstrip('/').rsplit('/', 1)[-1]}-{arrived:%Y%m%dT%H%M%S}-{known_by}"
+    return _csv_rows(spark, [f.path for f in files] or [path], spec, F.lit(load_date or dt.date.today()), F.lit(arrived), F.lit(name))
+
+
+def _csv_rows(spark: SparkSession, paths: Sequence[str], spec: DatasetSpec, load_date: Column, arrived_at: Column,
+              name: Column) -> DataFrame:
+    """Records of CSV files as a load batch; the three stamps may refer to ``FILE_PATH``."""
+    read = read_spec_csv_by_header if spec.header else read_csv_by_position
+    rows = read(spark, paths, spec, with_source=True)
+    payload = [c for c in rows.columns if c not in (MALFORMED, FILE_PATH)]
     return rows.select(*payload, F.col(MALFORMED).alias(LINE), F.lit(None).cast("int").alias(LINE_NO),
                        F.when(F.col(MALFORMED).isNotNull(), F.lit("field_count")).alias(QUARANTINE),
-                       F.lit(load_date or dt.date.today()).alias(LOAD_DATE),
-                       F.lit(arrived).alias(SOURCE_ARRIVED_AT), F.lit(name).alias(SOURCE_FILE))
+                       load_date.alias(LOAD_DATE), arrived_at.alias(SOURCE_ARRIVED_AT), name.alias(SOURCE_FILE))
+
+
+def dated_csv_batch(spark: SparkSession, paths: Sequence[str], spec: DatasetSpec, landing: str) -> DataFrame:
+    """CSV files in dated folders below ``landing`` as a load batch.
+
+    A file's load_date is the first date (``yyyy-MM-dd``) in its path below ``landing``, and
+    that path is its name.  Files of one date rank by name, whenever they were written.
+    A path without a date is an error.
+    """
+    below = F.substring_index(F.col(FILE_PATH), f"{landing.rstrip('/').rsplit('/', 1)[-1]}/", -1)
+    day = F.regexp_extract(below, r"(\d{4}-\d{2}-\d{2})", 1).cast("date")
+    return _csv_rows(spark, paths, spec, day, day.cast("timestamp"), below)
 
 
 def _typed(df: DataFrame, spec: DatasetSpec, payload: list[str]) -> list:
@@ -167,13 +185,18 @@ class IncrementalLoad:
     merge; a stop may therefore leave silver of later files written, which a
     restart simply replaces.  ``fresh`` states that ``root`` holds no earlier
     load of the dataset (see :class:`~aerodim.plans.layers.GoldTable`).
+
+    With ``parts`` gold is stored in that many parts by hash of the key, and a merge
+    rewrites only those that the file's keys fall in.  Choose it once for a table, so that
+    a part is worth a file of its own; small files then cost little however large gold is.
     """
 
     def __init__(self, spark: SparkSession, spec: DatasetSpec, root: str, *,
                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS, stop: StopHook | None = None,
-                 lookahead: int = 2, fresh: bool = False):
+                 lookahead: int = 2, fresh: bool = False, parts: int | None = None):
         self.spark = spark
         self.lookahead = lookahead
+        self.parts = parts
         self.spec = spec
         self.layers = Layers(spark, root, spec.name, fresh=fresh)
         self.layers.gold.async_log = True
@@ -257,7 +280,7 @@ class IncrementalLoad:
         rows = batch.where(F.col(by) == f.file_name)
         quarantined = 0
         if QUARANTINE in rows.columns:
-            quarantined = self._quarantine(rows, f)
+            quarantined = write_quarantine(layers, rows)
             rows = rows.where(F.col(QUARANTINE).isNull())
         payload = batch_payload(rows)
         tagged = tag_rejects(rows.select(*payload, LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE), spec)
@@ -279,25 +302,41 @@ class IncrementalLoad:
 
     def finish(self, p: Prepared, f: DeliveredFile) -> FileReport:
         """Merge a prepared file into gold and publish the new version."""
+        touched: dict[int, int] | None = None
         try:
-            version = self._merge(valid_rows(p.tagged), p.payload, p.input_rows - p.reject_rows, f)
+            valid, count = valid_rows(p.tagged), p.input_rows - p.reject_rows
+            if self.parts:
+                valid = valid.withColumn(PART, F.pmod(F.xxhash64(*self.spec.key), F.lit(self.parts)).cast("int"))
+                keys = valid.select(PART, *self.spec.key).distinct().groupBy(PART).count()
+                touched = dict(map(tuple, keys.collect()))  # one row per part
+            version = self._merge(valid, p.payload, count, f, touched)
         finally:
             p.tagged.unpersist()
         return FileReport(self.spec.name, f.file_name, f.load_date, f.arrived_at, p.input_rows,
                           p.input_rows - p.reject_rows, p.reject_rows, p.quarantined, version.rows,
-                          version.inserted, version.updated, version.restamped, version.version)
+                          version.inserted, version.updated, version.restamped, version.version,
+                          None if touched is None else sum(touched.values()),
+                          None if touched is None else sum(x.rows for x in version.parts if x.part in touched))
 
-    def _merge(self, valid: DataFrame, payload: list[str], valid_count: int, f: DeliveredFile) -> Version:
+    def _merge(self, valid: DataFrame, payload: list[str], valid_count: int, f: DeliveredFile,
+               touched: dict[int, int] | None) -> Version:
         gold = self.layers.gold
         if valid_count == 0 and gold.current() is not None:
             v = gold.publish_unchanged(f.file_name, f.load_date, f.parts)
             self._published(f)
             return v
         cur = gold.current()
-        merged = scd1_merge(gold.read(), valid, self.spec.key, payload,
-                            batch_rows=valid_count, previous_rows=cur.rows if cur else None,
+        if touched is None:
+            previous, rows = gold.read(), cur.rows if cur else None
+        else:
+            previous, rows = gold.read_parts(touched), sum(p.rows for p in (cur.parts if cur else ()) if p.part in touched)
+        merged = scd1_merge(previous, valid, self.spec.key, payload, batch_rows=valid_count, previous_rows=rows,
                             broadcast_rows=self.broadcast_rows)
-        pending = gold.write_version(merged)
+        if touched is None:
+            pending = gold.write_version(merged)
+        else:
+            part = F.pmod(F.xxhash64(*self.spec.key), F.lit(self.parts)).cast("int")
+            pending = gold.write_parts(merged.withColumn(PART, part), touched)
         self.stop("gold_written", f.file_name)
         v = gold.commit(pending, f.file_name, f.load_date, f.parts)
         self._published(f)
@@ -308,15 +347,17 @@ class IncrementalLoad:
             self.layers.gold.flush()
             self.stop("published", f.file_name)
 
-    def _quarantine(self, rows: DataFrame, f: DeliveredFile) -> int:
-        obs = Observation()
-        bad = (rows.where(F.col(QUARANTINE).isNotNull())
-               .select(F.col(SOURCE_FILE).alias("file_name"), F.col(LINE_NO).alias("line_no"), F.col(LINE).alias("line"),
-                       F.col(QUARANTINE).alias("problem"), LOAD_DATE)
-               .observe(obs, F.count(F.lit(1)).alias("n")))
-        (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(LOAD_DATE, "file_name").parquet(f"{self.layers.base}/quarantine"))
-        return obs.get["n"]
+
+def write_quarantine(layers: Layers, rows: DataFrame) -> int:
+    """Set aside the damaged lines of a batch, one folder per load_date and file; returns how many there are."""
+    obs = Observation()
+    bad = (rows.where(F.col(QUARANTINE).isNotNull())
+           .select(F.col(SOURCE_FILE).alias("file_name"), F.col(LINE_NO).alias("line_no"), F.col(LINE).alias("line"),
+                   F.col(QUARANTINE).alias("problem"), LOAD_DATE)
+           .observe(obs, F.count(F.lit(1)).alias("n")))
+    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(LOAD_DATE, "file_name").parquet(f"{layers.base}/quarantine"))
+    return obs.get["n"]
 
 
 def backfill(spark: SparkSession, spec: DatasetSpec, root: str, batch: DataFrame, *,

@@ -22,7 +22,7 @@ from aerodim.spec import DatasetSpec
 
 READ_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "false",
                 "columnNameOfCorruptRecord": "_malformed", "columnPruning": "false"}
-MALFORMED, FILE_NAME, FILE_TIME = "_malformed", "_file_name", "_file_time"
+MALFORMED, FILE_PATH = "_malformed", "_file_path"
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -50,7 +50,7 @@ def _scan(spark: SparkSession, files: Sequence[str], names: Sequence[str], heade
     if base:
         reader = reader.option("basePath", base)
     return reader.schema(_with_partitions(schema, partitions)).csv(list(files)).select(
-        "*", F.col("_metadata.file_name").alias(FILE_NAME), F.col("_metadata.file_modification_time").alias(FILE_TIME))
+        "*", F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias(FILE_PATH))
 
 
 def _typed(name: str, dtype: str) -> Column:
@@ -59,7 +59,7 @@ def _typed(name: str, dtype: str) -> Column:
 
 def _finished(rows: DataFrame, columns: Sequence[tuple[str, str]], partitions: Sequence[tuple[str, str]],
               with_source: bool) -> DataFrame:
-    source = [MALFORMED, FILE_NAME, FILE_TIME] if with_source else []
+    source = [MALFORMED, FILE_PATH] if with_source else []
     return rows.select(*[_typed(n, t) for n, t in columns], *[n for n, _ in partitions], *source)
 
 
@@ -69,7 +69,7 @@ def read_csv_by_position(spark: SparkSession, path: str | Sequence[str], spec: D
 
     The first line of every file is data.  ``partitions`` declares the types of
     ``name=value`` folder columns under ``path``.  ``with_source`` adds the
-    columns ``MALFORMED``, ``FILE_NAME`` and ``FILE_TIME``; without it a record of
+    columns ``MALFORMED`` and ``FILE_PATH``; without it a record of
     a wrong length is cut or padded with NULL.
     """
     files = [path] if isinstance(path, str) else path
@@ -137,7 +137,6 @@ def read_csv_by_header(spark: SparkSession, path: str | Sequence[str], columns:
     wanted = [*columns, *[(n, "STRING") for n in extras]]
     if not scans:
         return _finished(spark.createDataFrame([], _with_partitions(T.StructType(
-            [T.StructField(n, T.StringType()) for n in [*dict(wanted), MALFORMED, FILE_NAME]])
-            .add(FILE_TIME, T.TimestampType()), partitions)), wanted, partitions, with_source)
+            [T.StructField(n, T.StringType()) for n in [*dict(wanted), MALFORMED, FILE_PATH]]), partitions)), wanted, partitions, with_source)
     padded = [s.withColumns({n: F.lit(None).cast("string") for n in extras if n not in s.columns}) for s in scans]
     return reduce(DataFrame.unionByName, [_finished(s, wanted, partitions, with_source) for s in padded])

@@ -69,12 +69,13 @@ def new_folder(parent: str, prefix: str = "") -> str:
 
 
 def is_own(path: str) -> bool:
-    return path in _made
+    """Whether ``path`` came from :func:`new_folder` in this process, or lies in such a folder."""
+    return any(path == own or path.startswith(f"{own}/") for own in _made)
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that came from :func:`new_folder` in this process; any other path is an error."""
-    if path not in _made:
+    """Delete a folder that this process made (see :func:`is_own`); any other path is an error."""
+    if not is_own(path):
         raise ValueError(f"{path} was not written by this process")
     system, target = _system(spark, path)
     system.delete(target, True)
