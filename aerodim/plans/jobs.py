@@ -186,7 +186,7 @@ def plane_gold_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_version_changes(spark, tables_dir, PLANE)
 
 
-def route_partial_rewrite(spark: SparkSession, tables_dir: str, parts: int = 64) -> DataFrame:
+def route_partial_rewrite(spark: SparkSession, tables_dir: str, parts: int = 32) -> DataFrame:
     """Load the routes into gold stored in ``parts``; per file, how much of gold its merge wrote anew."""
     _, reports = run_load(spark, tables_dir, ROUTE, workspace(spark, "route_parts"), fresh=True, parts=parts)
     rows = [(r.file_name, r.load_date, r.keys, r.gold_rows, r.rewritten_rows, r.gold_rows - r.rewritten_rows) for r in reports]

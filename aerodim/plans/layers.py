@@ -254,9 +254,12 @@ class GoldTable:
         """Write ``merged`` (with ``_change``) to a fresh folder; not yet visible."""
         return self._write(merged.drop(PART), ())
 
-    def write_parts(self, merged: DataFrame, touched: Iterable[int]) -> Pending:
-        """Write the parts ``touched`` anew from ``merged`` (with ``_change`` and ``_part``); the others stay as stored."""
-        pending = self._write(by_folder(merged, PART), (PART,))
+    def write_parts(self, merged: DataFrame, touched: Iterable[int], spread: bool = True) -> Pending:
+        """Write the parts ``touched`` anew from ``merged`` (with ``_change`` and ``_part``); the others stay as stored.
+
+        ``spread`` groups the rows by part first, which rows in a single task don't need.
+        """
+        pending = self._write(by_folder(merged, PART) if spread else merged, (PART,))
         written = (self.spark.read.schema(T.StructType([*self._schema, T.StructField(PART, T.IntegerType())]))
                    .parquet(f"{self.path}/data/{pending.data}").groupBy(PART).count().collect())
         kept = [p for p in (self.current().parts if self.current() else ()) if p.part not in set(touched)]

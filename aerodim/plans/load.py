@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from aerodim.operators.latest import (LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE, latest_per_key,
                                       version_order)
-from aerodim.operators.merge import CHANGE, DEFAULT_BROADCAST_ROWS, scd1_merge
+from aerodim.operators.merge import CHANGE, DEFAULT_BROADCAST_ROWS, choose_strategy, scd1_merge
 from aerodim.operators.quality import REJECT_RULE, rejected_rows, tag_rejects, valid_rows
 from aerodim.plans.layers import ARRIVED_AT, PART, Layers, Version, by_folder
 from aerodim.sources.csv import FILE_PATH, MALFORMED, read_csv_by_position, read_spec_csv_by_header
@@ -169,6 +169,7 @@ class Prepared:
     input_rows: int
     reject_rows: int
     quarantined: int
+    touched: dict[int, int] | None = None  # for gold in parts: the file's distinct keys in each
 
 
 class StopLoad(RuntimeError):
@@ -295,21 +296,24 @@ class IncrementalLoad:
             if counts["rejected"]:
                 layers.write_rejects(rejected_rows(tagged), payload)
             self.stop("rejects", f.file_name)
+            touched = self._touched_parts(valid_rows(tagged)) if self.parts else None
         except BaseException:
             tagged.unpersist()
             raise
-        return Prepared(tagged, payload, counts["input"], counts["rejected"], quarantined)
+        return Prepared(tagged, payload, counts["input"], counts["rejected"], quarantined, touched)
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(*self.spec.key), F.lit(self.parts)).cast("int").alias(PART)
+
+    def _touched_parts(self, valid: DataFrame) -> dict[int, int]:
+        keys = valid.select(self._part(), *self.spec.key).distinct().groupBy(PART).count()
+        return dict(map(tuple, keys.collect()))  # one row per part
 
     def finish(self, p: Prepared, f: DeliveredFile) -> FileReport:
         """Merge a prepared file into gold and publish the new version."""
-        touched: dict[int, int] | None = None
+        touched = p.touched
         try:
-            valid, count = valid_rows(p.tagged), p.input_rows - p.reject_rows
-            if self.parts:
-                valid = valid.withColumn(PART, F.pmod(F.xxhash64(*self.spec.key), F.lit(self.parts)).cast("int"))
-                keys = valid.select(PART, *self.spec.key).distinct().groupBy(PART).count()
-                touched = dict(map(tuple, keys.collect()))  # one row per part
-            version = self._merge(valid, p.payload, count, f, touched)
+            version = self._merge(valid_rows(p.tagged), p.payload, p.input_rows - p.reject_rows, f, touched)
         finally:
             p.tagged.unpersist()
         return FileReport(self.spec.name, f.file_name, f.load_date, f.arrived_at, p.input_rows,
@@ -335,8 +339,8 @@ class IncrementalLoad:
         if touched is None:
             pending = gold.write_version(merged)
         else:
-            part = F.pmod(F.xxhash64(*self.spec.key), F.lit(self.parts)).cast("int")
-            pending = gold.write_parts(merged.withColumn(PART, part), touched)
+            spread = choose_strategy(valid_count, rows) != "single_task"
+            pending = gold.write_parts(merged.select("*", self._part()), touched, spread)
         self.stop("gold_written", f.file_name)
         v = gold.commit(pending, f.file_name, f.load_date, f.parts)
         self._published(f)
