@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerodim.session import workspace
+from aerodim.sources.files import new_folder, remove_folder
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
@@ -28,6 +31,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from files that survive the loss of any executor.
     """
     spark = df.sparkSession
-    path = f"{workspace(spark, name)}/{uuid.uuid4().hex[:8]}"
+    path = new_folder(workspace(spark, name))
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of tables that :func:`stored` returned, once nothing reads them any more.
+
+    Other tables are left alone.
+    """
+    for table in tables:
+        if path := _folders.pop(table, None):
+            remove_folder(table.sparkSession, path)

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerodim.llm.common import read_table, stored
+from aerodim.llm.common import read_table, release, stored
 from aerodim.llm.components import components
 from aerodim.llm.shingles import mix, shingle_sets, slices
 
@@ -154,7 +154,7 @@ def _least_difference(x: bytes, y: bytes) -> int:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``(a, b, ca, cb)`` whose sets are similar enough, as links of ``ca`` and ``cb``.
+    """The pairs ``(a, b, ca, cb)`` whose sets are similar enough, as stored links of ``ca`` and ``cb``.
 
     The parities, a small part of the sets' size, rule out most pairs; the rest
     are compared on their whole sets.
@@ -178,8 +178,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     both = sets.select("id", "tokens").join(sides, "id").groupBy(*columns).agg(
         F.min_by("tokens", "id").alias("x"), F.max_by("tokens", "id").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
-    return both.where(shared >= threshold * (F.size("x") + F.size("y") - shared) - 1e-9).select(
-        F.col("ca").alias("a"), F.col("cb").alias("b"))
+    links = stored(both.where(shared >= threshold * (F.size("x") + F.size("y") - shared) - 1e-9).select(
+        F.col("ca").alias("a"), F.col("cb").alias("b")), "links")
+    release(pairs)
+    return links
 
 
 def _distinct_postings(keys: DataFrame) -> DataFrame:
@@ -221,18 +223,20 @@ def near_duplicate_components(docs: DataFrame, id: str = "doc_id", text: str = "
     alone = signed.select("id", F.explode("rare").alias("key")).withColumn(
         "uses", F.count("*").over(Window.partitionBy("key"))).where("uses > 1").drop("uses")
     index = stored(alone.union(signed.select("id", F.explode("pairs"))), "index")
+    release(signed)
 
     sets = None
     turn, full = 0, False
     while True:
         turn += 1
-        rows = index.join(labels, "id")
+        rows = index.select("id", "key").join(labels, "id")
         mixed = rows.groupBy("key").agg(
             F.min_by(F.struct("c", "id", "n"), F.struct("c", F.xxhash64("id", F.lit(turn)))).alias("hub"),
             F.min("c").alias("low"), F.max("c").alias("high"), F.count("*").alias("uses"),
             F.bit_xor(F.xxhash64("id")).alias("one"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("two")).where("low < high")
-        index = rows.join(_distinct_postings(mixed), "key")
+        before, index = index, rows.join(_distinct_postings(mixed), "key")
         index = stored(index.select("key", "id", "n", "c", "hub"), "index")
+        release(before)
         if index.isEmpty():
             break
         if sets is None:
@@ -246,13 +250,16 @@ def near_duplicate_components(docs: DataFrame, id: str = "doc_id", text: str = "
                 F.col("id").alias("a"), F.col("c").alias("ca"), F.col("hub.id").alias("b"), F.col("hub.c").alias("cb")).count()
             pairs = pairs.groupBy("a", "ca").agg(F.max_by(F.struct("b", "cb"), F.struct("count", "b")).alias("h")).select(
                 "a", "ca", "h.b", "h.cb")
-        links = stored(_verified(pairs, sets, threshold), "links")
-        merged = components(links).select(F.col("node").alias("c"), "label")
-        labels = stored(labels.join(merged, "c", "left").select("id", "n", F.coalesce("label", "c").alias("c")), "labels")
+        links = _verified(pairs, sets, threshold)
+        merged = components(links)
+        before, labels = labels, stored(labels.join(merged.select(F.col("node").alias("c"), "label"), "c", "left").select(
+            "id", "n", F.coalesce("label", "c").alias("c")), "labels")
+        few = 50 * links.count() < sets.count()  # few texts joined their hub: compare what is left in full
+        release(before, merged, links)
         if full:
             break
-        full = 50 * links.count() < sets.count()  # few texts joined their hub: compare what is left in full
-        index = index.select("id", "key")
+        full = few
+    release(index, *([sets] if sets is not None else []))
     return labels.select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.col("c").alias("component_id"))
 
 
