@@ -162,7 +162,9 @@ def gold_cleanup(spark: SparkSession, tables_dir: str, keep: int = 1) -> DataFra
     root = workspace(spark, "gold_cleanup")
 
     def clean(spec: DatasetSpec) -> tuple:
-        gold = run_load(spark, tables_dir, spec, root, fresh=True)[0].gold
+        layers, _ = run_load(spark, tables_dir, spec, root, fresh=True)
+        layers.free_bronze()
+        gold = layers.gold
         gold.free(keep)
         published, freed = len(gold.versions()), len(gold.freed())
         current = gold.read()

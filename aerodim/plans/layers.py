@@ -147,6 +147,17 @@ class Layers:
         self.silver = f"{self.base}/silver"
         self.rejects = f"{self.base}/rejects"
         self.gold = GoldTable(spark, f"{self.base}/gold", fresh=fresh)
+        self._bronze: list[str] = []
+
+    def new_bronze(self) -> str:
+        """The path for a new bronze copy of a batch."""
+        self._bronze.append(new_folder(f"{self.base}/bronze"))
+        return self._bronze[-1]
+
+    def free_bronze(self) -> None:
+        """Delete the bronze copies made through this object; silver, rejects and quarantine hold all their rows."""
+        while self._bronze:
+            remove_folder(self.spark, self._bronze.pop())
 
     def write_silver(self, valid: DataFrame, payload: Sequence[str], *, many_files: bool = False,
                      delivery: str = WHOLE_FILE) -> None:

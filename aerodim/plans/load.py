@@ -36,7 +36,7 @@ from aerodim.operators.merge import CHANGE, DEFAULT_BROADCAST_ROWS, choose_strat
 from aerodim.operators.quality import REJECT_RULE, rejected_rows, tag_rejects, valid_rows
 from aerodim.plans.layers import ARRIVED_AT, PART, Layers, Version, by_folder
 from aerodim.sources.csv import FILE_PATH, MALFORMED, read_csv_by_position, read_spec_csv_by_header
-from aerodim.sources.files import StoredFile, list_files, new_folder, remove_folder
+from aerodim.sources.files import StoredFile, list_files
 from aerodim.spec import DatasetSpec, payload_columns
 
 FEED_META = ("feed_day", "file_name", "arrived_at")
@@ -227,17 +227,12 @@ class IncrementalLoad:
         """
         done = self.layers.gold.loaded_files()
         files = [replace(f, parts=parts) for f in delivered_files(batch) if f.file_name not in done]
-        bronze = None
         if len(files) > 1 or (files and QUARANTINE in batch.columns):  # raw text is parsed once
             if done:
                 new = self.spark.createDataFrame([(f.file_name,) for f in files], f"{SOURCE_FILE} string")
                 batch = batch.join(new, SOURCE_FILE, "left_semi").select(batch.columns)
-            bronze = new_folder(f"{self.layers.base}/bronze")
-        try:
-            return self._load_files(self.stage(batch, bronze) if bronze else batch, files)
-        finally:
-            if bronze:
-                remove_folder(self.spark, bronze)
+            batch = self.stage(batch)
+        return self._load_files(batch, files)
 
     def _load_files(self, batch: DataFrame, files: list[DeliveredFile]) -> list[FileReport]:
         reports: list[FileReport] = []
@@ -261,14 +256,14 @@ class IncrementalLoad:
     def load_file(self, batch: DataFrame, f: DeliveredFile) -> FileReport:
         return self.finish(self.prepare(batch, f), f)
 
-    def stage(self, batch: DataFrame, bronze: str | None = None) -> DataFrame:
-        """Write a batch of many files to ``bronze`` (a new folder if not given), one folder per delivered file.
+    def stage(self, batch: DataFrame) -> DataFrame:
+        """Write a batch of many files to a new bronze folder, one folder per delivered file.
 
         One pass over the input; afterwards each file's load reads only its own
         folder (partition pruning) instead of filtering the whole input again.
-        A run removes its copy at the end.
+        The copy stays until :meth:`~aerodim.plans.layers.Layers.free_bronze`.
         """
-        bronze = bronze or new_folder(f"{self.layers.base}/bronze")
+        bronze = self.layers.new_bronze()
         (by_folder(batch.withColumn(DELIVERED_FILE, F.col(SOURCE_FILE)), DELIVERED_FILE).write
          .partitionBy(DELIVERED_FILE).parquet(bronze))
         schema = T.StructType(list(batch.schema.fields)).add(DELIVERED_FILE, T.StringType())
