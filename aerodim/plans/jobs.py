@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from aerodim.operators.latest import LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE
 from aerodim.operators.quality import REJECT_RULE, coarse_reason, rejected_rows, tag_rejects, valid_rows
+from aerodim.operators.repair import fill_codes, unambiguous_codes
 from aerodim.plans.datasets import AIRLINE, AIRPORT, DATASETS, PLANE, ROUTE, dataset
 from aerodim.plans.feeds import load_batch, read_table
 from aerodim.plans.layers import Layers
@@ -114,6 +115,32 @@ def route_gold_rebuild_from_silver(spark: SparkSession, tables_dir: str) -> Data
     return current_gold(layers, ROUTE)
 
 
+# (id column, code column) of a route's carrier and of its two airports.
+CARRIER_CODES = (("airline_id", "airline"),)
+AIRPORT_CODES = (("src_airport_id", "src_airport"), ("dest_airport_id", "dest_airport"))
+
+
+def repaired_routes(tagged: DataFrame) -> DataFrame:
+    """The rejected rows of ``tagged``, with missing codes filled where valid rows show the id with one code only."""
+    valid, rows = valid_rows(tagged), rejected_rows(tagged).drop(REJECT_RULE)
+    for pairs in (CARRIER_CODES, AIRPORT_CODES):
+        rows = fill_codes(rows, unambiguous_codes(valid, pairs, no_id=("\\N",)), pairs)
+    return rows
+
+
+def route_rejects_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the whole route history with rejected rows repaired first; returns those rows and whether they are complete.
+
+    Completed rows go to silver and gold as if their file had delivered them so; only
+    the others end up in the rejects.
+    """
+    tagged = tag_rejects(load_batch(spark, tables_dir, ROUTE), ROUTE)
+    repaired = repaired_routes(tagged)
+    backfill(spark, ROUTE, workspace(spark, "route_repair"), valid_rows(tagged).unionByName(repaired), fresh=True)
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ROUTE.key])
+    return repaired.select(*ROUTE.column_names, F.col(SOURCE_FILE).alias("file_name"), complete.alias("repaired"))
+
+
 # ---------------------------------------------------------------- safe replacement, versions, restarts
 
 def gold_safe_replace(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -486,3 +486,25 @@ FROM ({GOLD_CHANGE_COUNTS}) g JOIN (SELECT file_name, min(arrived_at) AS arrived
   USING (file_name)
 WHERE dataset = 'plane'
 """
+
+ROUTE_REJECTS_REPAIR = """
+WITH valid AS (
+  SELECT * FROM route_feed WHERE airline IS NOT NULL AND src_airport IS NOT NULL AND dest_airport IS NOT NULL
+), carriers AS (
+  SELECT airline_id AS id, min(airline) AS code FROM valid WHERE airline_id <> '\\N'
+  GROUP BY airline_id HAVING count(DISTINCT airline) = 1
+), airports AS (
+  SELECT id, min(code) AS code FROM (
+    SELECT src_airport_id AS id, src_airport AS code FROM valid
+    UNION ALL SELECT dest_airport_id, dest_airport FROM valid) ends
+  WHERE id <> '\\N' GROUP BY id HAVING count(DISTINCT code) = 1
+), filled AS (
+  SELECT coalesce(r.airline, c.code) AS airline, r.airline_id, coalesce(r.src_airport, s.code) AS src_airport,
+         r.src_airport_id, coalesce(r.dest_airport, d.code) AS dest_airport, r.dest_airport_id,
+         r.codeshare, r.stops, r.equipment, r.file_name
+  FROM route_feed r LEFT JOIN carriers c ON c.id = r.airline_id
+  LEFT JOIN airports s ON s.id = r.src_airport_id LEFT JOIN airports d ON d.id = r.dest_airport_id
+  WHERE r.airline IS NULL OR r.src_airport IS NULL OR r.dest_airport IS NULL
+)
+SELECT *, airline IS NOT NULL AND src_airport IS NOT NULL AND dest_airport IS NOT NULL AS repaired FROM filled
+"""

@@ -43,6 +43,7 @@ FAST = {
     "aircraft_usage": (network.aircraft_usage, R.AIRCRAFT_USAGE),
     "carrier_network": (network.carrier_network, R.CARRIER_NETWORK),
     "airport_neighbours": (network.airport_neighbours, R.AIRPORT_NEIGHBOURS),
+    "route_rejects_repair": (jobs.route_rejects_repair, R.ROUTE_REJECTS_REPAIR),
     "plane_gold_versions": (jobs.plane_gold_versions, R.PLANE_GOLD_VERSIONS),
 }
 TABLES = ["airline_feed", "airport_feed", "plane_feed", "route_feed", "feed_lines"]
