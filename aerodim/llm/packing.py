@@ -2,11 +2,11 @@
 
 Which lengths share a sequence depends only on how many pieces have each
 length: a histogram of at most ``capacity`` counts.  Over it a configuration
-linear program (fewest sequences that cover every length) is solved by
-multiplicative weights: lengths not yet covered gain weight, and a knapsack
-dynamic program finds the heaviest filling of a sequence.  The solution is
-rounded down and what remains is filled best fit.  Spark then deals the
-pieces of each length out to the places planned for it.
+linear program (fewest sequences for all pieces) is solved by multiplicative
+weights: lengths lose weight as they are packed, and a knapsack dynamic program
+finds the heaviest filling of a sequence.  The solution is rounded to whole
+sequences and what remains is filled best fit.  Spark then deals the pieces of
+each length out to the places planned for it.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,6 +29,8 @@ from aerodim.llm.shingles import slices
 CAPACITY = 4096
 END_ID = 1
 KNOWN_WORDS = 1_000_000
+#: Groups of nearby lengths that the configuration program tells apart.
+GROUPS = 128
 
 
 @cache
@@ -36,6 +39,22 @@ def _tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+def _word_ids(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+    """The ids of each word, four bytes an id.
+
+    One text of all words, with a control character between them, is encoded much
+    faster than each word by itself.
+    """
+    between = tokenizer.encode("\x01", add_special_tokens=False).ids
+    ids = np.array(tokenizer.encode(b" \x01 ".join([*words, b""]).decode(), add_special_tokens=False).ids, "<u4")
+    cuts = np.flatnonzero(ids == between[0]) if len(between) == 1 else ()
+    if len(cuts) != len(words):  # a word has the control character itself
+        found = tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    data, ends = ids.tobytes(), (4 * cuts).tolist()
+    return [data[a:b] for a, b in zip([0, *(x + 4 for x in ends)], ends)]
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """``(id, piece, start, length, ids_crc32)``: each text's ids and one ``end_id``, cut at ``capacity``.
 
@@ -43,21 +62,30 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     it; then each distinct word is encoded once for a task.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, bytes] = {}
+        known: dict[bytes, bytes] = {b"": b""}
         end = np.uint32(end_id).tobytes()
         for batch in slices(batches, "text"):
-            rows = []
-            texts = [(x or "").encode().split() for x in batch.column("text").to_pylist()]
+            texts = pc.fill_null(batch.column("text").cast(pa.large_string()), "")
+            words = pc.ascii_split_whitespace(texts)
+            used = words.flatten().dictionary_encode()
+            distinct = used.dictionary.cast(pa.large_binary()).to_pylist()
             if len(known) > KNOWN_WORDS:
-                known = {}
-            if new := list(set().union(*texts) - known.keys()):
-                found = _tokenizer(tokenizer_file).encode_batch([w.decode() for w in new], add_special_tokens=False)
-                known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
-            for key, words in zip(batch.column("id").to_pylist(), texts):
-                ids = b"".join(map(known.__getitem__, words)) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    rows.append((key, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                known = {b"": b""}
+            new = [w for w in distinct if w not in known]
+            for at in range(0, len(new), 2000):
+                known.update(zip(new[at:at + 2000], _word_ids(_tokenizer(tokenizer_file), new[at:at + 2000])))
+            encoded = pa.array([known[w] for w in distinct], pa.large_binary()).take(used.indices)
+            ends = np.frombuffer(encoded.buffers()[1], np.int64)[:len(encoded) + 1]  # in bytes, four for each id
+            ids = memoryview(encoded.buffers()[2] or b"")
+            counts = pc.list_value_length(words).to_numpy()
+            ends = ends[np.concatenate(([0], np.cumsum(counts)))]
+            rows = []
+            for key, first, last in zip(batch.column("id").to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):
+                size = last - first + 4
+                for piece, at in enumerate(range(0, size, 4 * capacity)):
+                    to = min(at + 4 * capacity, size)
+                    crc = zlib.crc32(ids[first + at:first + min(to, size - 4)])
+                    rows.append((key, piece, at // 4, (to - at) // 4, zlib.crc32(end, crc) if to == size else crc))
             if rows:
                 key, piece, start, length, crc = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
@@ -84,63 +112,84 @@ def _heaviest_fillings(lengths: np.ndarray, weights: np.ndarray, capacity: int)
     return last
 
 
-def solve_configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int,
+def solve_configurations(sizes: np.ndarray, counts: np.ndarray, capacity: int,
                          rounds: int = 24) -> list[tuple[dict[int, int], float]]:
-    """Fractional cover of all lengths: ``({index: copies}, uses)`` configurations.
+    """Fractional program that packs ``counts`` pieces of each size: ``({index: copies}, uses)`` configurations.
 
-    Every round covers a ``rounds``-th of each length.  Prices grow with the
-    places wasted on a length so far and shrink with its surplus.  One dynamic
-    program prices all fillings of the round; each length that still lacks
-    cover, longest first, takes the heaviest filling around itself.
+    Each step takes the filling that is worth most at the current prices, and so often that
+    it uses up a ``rounds``-th of one size.  The price of a size falls exponentially with the
+    share of it that is packed.
     """
-    share = counts / rounds
-    covered = np.zeros(len(lengths))
+    left = counts.astype(np.float64)
     found: dict[tuple, float] = {}
-    for turn in range(1, rounds + 1):
-        lack = turn - covered / share
-        weights = lengths * np.exp(0.2 * np.clip(lack, -20, 20))
-        last = _heaviest_fillings(lengths, weights, capacity)
-        for i in range(len(lengths) - 1, -1, -1):
-            if (need := turn * share[i] - covered[i]) <= 1e-9 * counts[i]:
-                continue
-            config, room = {i: 1}, capacity - int(lengths[i])
-            while room > 0:
-                j = int(last[room])
-                if j >= 0:
-                    config[j] = config.get(j, 0) + 1
-                room -= int(lengths[j]) if j >= 0 else 1
-            uses = min(need / config[i], *(max(share[j], 1e-9) / k for j, k in config.items()))
-            key = tuple(sorted(config.items()))
-            found[key] = found.get(key, 0.0) + uses
-            for j, k in config.items():
-                covered[j] += k * uses
+    while len(some := np.flatnonzero(left > 1e-9 * counts)):
+        last = _heaviest_fillings(sizes[some], sizes[some] * np.exp(left[some] / counts[some]), capacity)
+        config, room = {}, capacity
+        while room > 0:
+            i = int(last[room])
+            if i >= 0:
+                config[int(some[i])] = config.get(int(some[i]), 0) + 1
+            room -= int(sizes[some[i]]) if i >= 0 else 1
+        uses = min(min(left[i], counts[i] / rounds) / k for i, k in config.items())
+        key = tuple(sorted(config.items()))
+        found[key] = found.get(key, 0.0) + uses
+        for i, k in config.items():
+            left[i] -= k * uses
     return [(dict(key), uses) for key, uses in found.items()]
 
 
-def plan_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[dict[int, int], int]]:
-    """Whole-number configurations that place every piece exactly once; ``lengths`` ascend."""
-    left = counts.astype(np.int64).copy()
-    plan = []
-    solution = solve_configurations(lengths, counts, capacity) if len(lengths) else []
-    for config, uses in sorted(solution, key=lambda x: -x[1]):
-        times = min(int(uses), *(int(left[i]) // k for i, k in config.items()))
-        if times > 0:
-            plan.append((config, times))
-            for i, k in config.items():
-                left[i] -= k * times
-    while left.any():  # best fit: the longest piece, then always the longest that still fits
-        config, room, taken = {}, capacity, left.copy()
-        while room and len(fits := np.flatnonzero(taken[:np.searchsorted(lengths, room, "right")])):
-            i = int(fits[-1])
-            k = min(int(taken[i]), room // int(lengths[i]))
-            config[i] = k
-            taken[i] -= k
-            room -= k * int(lengths[i])
-        times = min(int(left[i]) // k for i, k in config.items())
+def _add_longest(config: dict[int, int], room: int, left: np.ndarray, lengths: np.ndarray, most: int) -> tuple[int, int]:
+    """Add up to ``most`` pieces to ``config``, each time the longest that fits; the room and the pieces still wanted."""
+    for i in range(int(np.searchsorted(lengths, room, "right")) - 1, -1, -1):
+        if not (room and most):
+            break
+        if k := min(int(left[i]) - config.get(i, 0), room // int(lengths[i]), most):
+            config[i] = config.get(i, 0) + k
+            room, most = room - k * int(lengths[i]), most - k
+    return room, most
+
+
+def plan_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int = CAPACITY) -> tuple[list[tuple[dict[int, int], int]], int]:
+    """Whole-number configurations that place every piece exactly once, and how many pieces the program placed.
+
+    ``lengths`` ascend.  The program sees them in groups of nearby lengths, so that configurations
+    recur.  Each then takes the longest pieces of its groups, and the room that remains is
+    filled best fit, as are sequences for pieces left over by rounding.
+    """
+    left, plan, placed = counts.astype(np.int64).copy(), [], 0
+
+    def use(config: dict[int, int], most: int) -> int:
+        times = min(most, *(int(left[i]) // k for i, k in config.items()))
         plan.append((config, times))
         for i, k in config.items():
             left[i] -= k * times
-    return plan
+        return times
+
+    unit = -(-capacity // GROUPS)
+    sizes, first, group = np.unique(-(-lengths // unit), return_index=True, return_inverse=True)
+    ends = [*first[1:].tolist(), len(lengths)]
+    solution = solve_configurations(sizes, np.bincount(group, counts), -(-capacity // unit)) if len(lengths) else []
+    for grouped, uses in sorted(solution, key=lambda x: -x[1]):
+        times, smallest = int(np.ceil(uses - 1e-6)), min(grouped) if sum(grouped.values()) > 1 else -1
+        while times > 0:
+            config, room, missing = {}, capacity, 0
+            for g, k in sorted(grouped.items(), reverse=True):
+                k -= g == smallest
+                own: dict[int, int] = {}
+                room, lacking = _add_longest(own, room, left[first[g]:ends[g]], lengths[first[g]:ends[g]], k)
+                config.update({int(first[g]) + i: n for i, n in own.items()})
+                missing += lacking
+            pieces = sum(config.values())
+            room, _ = _add_longest(config, room, left, lengths, capacity)
+            if missing or room:
+                break
+            used = use(config, times)
+            placed, times = placed + pieces * used, times - used
+    while left.any():
+        config: dict[int, int] = {}
+        _add_longest(config, capacity, left, lengths, capacity)
+        use(config, int(left.max()))
+    return plan, placed
 
 
 def _places(plan: list[tuple[dict[int, int], int]], lengths: np.ndarray) -> np.ndarray:
@@ -164,7 +213,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, rows_per_salt: int = 1_000
     """
     histogram = pieces.groupBy("length").count().orderBy("length").toPandas()  # at most ``capacity`` rows
     lengths, counts = histogram["length"].to_numpy(np.int64), histogram["count"].to_numpy(np.int64)
-    places = _places(plan_sequences(lengths, counts, capacity), lengths)
+    places = _places(plan_sequences(lengths, counts, capacity)[0], lengths)
 
     salts = 8 + int(counts.sum()) // rows_per_salt
     salted = pieces.withColumn("salt", F.pmod(F.xxhash64("id", "piece"), F.lit(salts)))

@@ -1,6 +1,8 @@
 """Operators on documents against plain Python versions, on small odd rows."""
 
+import os
 import re
+import zlib
 from collections import Counter
 from itertools import combinations
 from math import log10
@@ -10,6 +12,7 @@ import pytest
 from aerodim.llm import fingerprints, jaccard, language_model, packing, quality, secrets, sharding
 from aerodim.llm.common import words
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -67,6 +70,31 @@ def test_packing_places_every_piece_without_gaps(odd_documents):
     assert rows.sequence_id.nunique() <= -(-rows.length.sum() // 4096) + 1
 
 
+def test_piece_ids_equal_those_of_whole_texts(spark, odd_documents):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [r.text for r in odd_documents.select("text").collect()] + ["It's a\x01 b \x01, c<|endoftext|>d", " Été\u3000 \u0130 e\u0301, ", "x " * 9000]
+    want = set()
+    for i, text in enumerate(texts):
+        ids = [*Tokenizer.from_file(file).encode(text or "", add_special_tokens=False).ids, 1]
+        want |= {(i, n // 4096, n, len(part), zlib.crc32(np.array(part, "<u4").tobytes()))
+                 for n in range(0, len(ids), 4096) for part in [ids[n:n + 4096]]}
+    got = packing.token_pieces(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), file).collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def test_the_program_places_most_pieces_in_full_sequences():
+    pick = np.random.default_rng(3)
+    lengths, counts = np.unique(np.minimum(pick.lognormal(6.5, 1.2, 20_000).astype(int) + 1, 4096), return_counts=True)
+    plan, placed = packing.plan_sequences(lengths, counts)
+    used = Counter()
+    for config, times in plan:
+        assert sum(k * lengths[i] for i, k in config.items()) <= 4096
+        used.update({i: k * times for i, k in config.items()})
+    assert [used[i] for i in range(len(lengths))] == counts.tolist() and placed > len(plan) and 2 * placed > counts.sum()
+    assert sum(times for _, times in plan) <= 1.002 * (lengths @ counts) / 4096 + 1
+    assert packing.plan_sequences(lengths[:0], counts[:0]) == ([], 0)
+
+
 def test_scores_use_exact_counts(odd_documents):
     docs = odd_documents.select("doc_id", "text").collect()
     tokens = {i: [*lowered(t), None] for i, t in docs}
