@@ -9,7 +9,6 @@ spans find where they agree again after a difference.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -25,8 +24,8 @@ PRIMES = np.array([[2147483647], [2147483629]], np.uint64)
 POINTS = (1103515245, 69069069)
 #: Code points of the shortest span that counts as common away from the texts' ends.
 SPAN = 32
-#: Average code points between the cuts of a fingerprint.
-CUT = 128
+#: Average code points between the cuts of a fingerprint, and how many before a cut decide on it.
+CUT, BEFORE_CUT = 32, 8
 _powers = {1: np.ones((2, 1), np.uint64), -1: np.ones((2, 1), np.uint64)}
 
 
@@ -55,18 +54,22 @@ class PrefixHashes:
         edit changes only the spans around it; see ``fingerprint_likeness``.
         """
         whole = f"{self.n:010x}{int(self.sums[0, -1]):08x}{int(self.sums[1, -1]):08x}"
-        cuts = np.flatnonzero(self.windows % np.uint64(CUT) == 0) + SPAN
+        cuts = np.flatnonzero(self.spans(BEFORE_CUT)[1] % np.uint64(CUT) == 0) + BEFORE_CUT
         cuts = np.unique(np.concatenate(([0], cuts, [self.n])))
         hashes = (self.sums[0, cuts[1:]] + PRIMES[0] - self.sums[0, cuts[:-1]]) % PRIMES[0]
         hashes = hashes * _first_powers(self.n + 1, -1)[0, cuts[:-1]] % PRIMES[0]
         return whole + np.stack((np.diff(cuts), hashes), axis=1).astype(">u4").tobytes().hex()
 
+    def spans(self, width: int) -> np.ndarray:
+        """Both hashes of the ``width`` code points from each position on."""
+        n = max(0, self.n - width + 1)
+        return (self.sums[:, width:] + PRIMES - self.sums[:, :n]) % PRIMES * _first_powers(n, -1) % PRIMES
+
     @cached_property
     def windows(self) -> np.ndarray:
-        """Hash of the span of ``SPAN`` code points from each position on."""
-        n = max(0, self.n - SPAN + 1)
-        spans = (self.sums[:, SPAN:] + PRIMES - self.sums[:, :n]) % PRIMES * _first_powers(n, -1) % PRIMES
-        return spans[0] << np.uint64(32) | spans[1]
+        """One number for the span of ``SPAN`` code points from each position on."""
+        first, second = self.spans(SPAN)
+        return first << np.uint64(32) | second
 
     @cached_property
     def sorted_windows(self) -> np.ndarray:
@@ -124,9 +127,12 @@ def fingerprint_likeness(one: str, other: str) -> float:
     """Share of the longer text in spans that both fingerprints list; 1 only for equal texts."""
     if one == other:
         return 1.0
-    spans = [Counter(map(tuple, np.frombuffer(bytes.fromhex(x[26:]), ">u4").reshape(-1, 2).tolist())) for x in (one, other)]
+    (spans, uses), (others, other_uses) = (
+        np.unique(np.frombuffer(bytes.fromhex(x[26:]), ">u8"), return_counts=True) for x in (one, other))
+    _, at, other_at = np.intersect1d(spans, others, assume_unique=True, return_indices=True)
+    common = (spans[at] >> np.uint64(32)).astype(np.int64) @ np.minimum(uses[at], other_uses[other_at])
     longest = max(int(x[:10], 16) for x in (one, other))
-    return min(longest - 1, sum(size * n for (size, _), n in (spans[0] & spans[1]).items())) / longest
+    return min(longest - 1, int(common)) / longest
 
 
 def with_next(docs: DataFrame, partitions: int) -> DataFrame:
@@ -151,7 +157,7 @@ def with_next(docs: DataFrame, partitions: int) -> DataFrame:
 
 
 def fingerprint_edits(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Fingerprints of every text and of an edited copy, with their likeness.
+    """Fingerprints of every text and of an edited copy, with the fingerprints' likeness.
 
     The edited copy replaces the last third of the code points by the first as
     many of the next text in descending order of ``id``.  Ids must be unique
@@ -166,10 +172,10 @@ def fingerprint_edits(docs: DataFrame, id: str = "doc_id", text: str = "text") -
             rows = []
             for block, key, body, own in zip(*(batch.column(i) for i in range(4))):
                 block, key, body, own = block.as_py(), key.as_py(), body.as_py(), own.as_py()
-                hashes = PrefixHashes(body)
+                fingerprint = PrefixHashes(body).fingerprint()
                 if last and last[0] == block:
-                    rows.append(_compared(*last[1:], body, hashes))
-                last = (block, key, body, hashes) if own else None
+                    rows.append(_compared(*last[1:], body, fingerprint))
+                last = (block, key, body, fingerprint) if own else None
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], _COLUMNS)
 
@@ -183,12 +189,12 @@ def fingerprint_edits(docs: DataFrame, id: str = "doc_id", text: str = "text") -
 _COLUMNS = ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
 
 
-def _compared(key: int, body: str, hashes: PrefixHashes, following: str, following_hashes: PrefixHashes) -> tuple:
+def _compared(key: int, body: str, fingerprint: str, following: str, following_fingerprint: str) -> tuple:
     cut = len(body) // 3
     edited = body[:len(body) - cut] + following[:cut]
-    edited_hashes = PrefixHashes(edited)
-    return (key, len(body), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), hashes.fingerprint(),
-            edited_hashes.fingerprint(), hashes.likeness(edited_hashes), hashes.likeness(following_hashes))
+    edited_fingerprint = PrefixHashes(edited).fingerprint()
+    return (key, len(body), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), fingerprint, edited_fingerprint,
+            fingerprint_likeness(fingerprint, edited_fingerprint), fingerprint_likeness(fingerprint, following_fingerprint))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -162,7 +162,10 @@ def test_likeness_goes_on_after_each_difference():
 def test_fingerprints_of_edits(odd_documents, no_documents):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_edits(odd_documents).collect()}
     assert len(rows) == 12 and rows[6].fingerprint == rows[7].fingerprint != rows[8].fingerprint
-    assert rows[1].n_chars == 0 and rows[8].near_next == pytest.approx(rows[7].n_chars / rows[8].n_chars)
+    assert rows[1].n_chars == 0 and rows[8].near_next == pytest.approx(rows[7].n_chars / rows[8].n_chars, abs=0.05)
+    for r in rows.values():
+        assert r.near_edited == fingerprints.fingerprint_likeness(r.fingerprint, r.edited_fingerprint)
+    assert rows[11].near_edited > 0.66
     assert fingerprints.fingerprint_edits(no_documents).count() == 0
 
 
