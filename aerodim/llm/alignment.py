@@ -47,14 +47,19 @@ class Vocabulary:
         return b"".join(map(self.bytes.__getitem__, ids)) == text
 
 
+def byte_symbols() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
+    plain = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
+    return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - set(plain)))}
+
+
 @cache
 def byte_level(path: str) -> Vocabulary:
     """A byte-level BPE vocabulary in the ``tokenizers`` JSON form, whose ids follow its merges."""
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
     special = {t["content"] for t in content["added_tokens"]}
-    plain = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
-    shown = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - set(plain)))}
+    shown = byte_symbols()
     ranks = {bytes(map(shown.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     values = [b""] * (max(ranks.values()) + 1)

@@ -20,41 +20,40 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from aerodim.llm.common import read_table, stored
 from aerodim.llm.shingles import slices
+from aerodim.llm.word_ids import word_encoder
 
 CAPACITY = 4096
 END_ID = 1
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 #: Groups of nearby lengths that the configuration program tells apart.
 GROUPS = 128
 
 
 @cache
-def _tokenizer(path: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task for each core
-    return Tokenizer.from_file(path)
+def _known_words(tokenizer_file: str) -> dict[bytes, bytes]:
+    """Ids of words met before, for all tasks of a Python worker."""
+    return {}
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """``(id, piece, start, length, ids_crc32)``: each text's ids and one ``end_id``, cut at ``capacity``.
 
     The tokenizer must treat white space as a boundary between words and drop
-    it; then each distinct word is encoded once for a task.
+    it; then each distinct word is encoded once, not at every use.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, bytes] = {}
+        known = _known_words(tokenizer_file)
         end = np.uint32(end_id).tobytes()
         for batch in slices(batches, "text"):
             rows = []
             texts = [(x or "").encode().split() for x in batch.column("text").to_pylist()]
             if len(known) > KNOWN_WORDS:
-                known = {}
+                known.clear()
             if new := list(set().union(*texts) - known.keys()):
-                found = _tokenizer(tokenizer_file).encode_batch([w.decode() for w in new], add_special_tokens=False)
-                known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
+                known.update(zip(new, word_encoder(tokenizer_file)([w.decode() for w in new])))
             for key, words in zip(batch.column("id").to_pylist(), texts):
                 ids = b"".join(map(known.__getitem__, words)) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
