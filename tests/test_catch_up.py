@@ -49,3 +49,16 @@ def test_stream_merges_many_small_files_at_once(spark, scratch):
     feed.repartition(15, "file_name").write.option("maxRecordsPerFile", 1).parquet(f"{scratch}/landing")
     start_feed_stream(spark, PLANE, f"{scratch}/landing", feed.schema, scratch, f"{scratch}/_checkpoint").awaitTermination()
     assert len(Layers(spark, scratch, "plane").gold.versions()) == 1
+
+
+def test_small_files_share_the_tasks_evenly_and_bronze_has_folders_by_day_only(spark, scratch):
+    batch = feed_batch(_feed(spark, 40), PLANE)
+    load = IncrementalLoad(spark, PLANE, scratch, fresh=True)
+    load.run(batch)
+    paths = [f.path for f in list_files(spark, f"{scratch}/plane/bronze/*")]
+    assert paths and not any("_delivered_file" in p for p in paths)
+    tagged = valid_rows(tag_rejects(batch, PLANE))
+    load.layers.write_silver(tagged, PLANE.column_names, many_files=True, most_rows=3)
+    files = list_files(spark, load.layers.silver)
+    tasks = {f.path.rsplit("/", 1)[-1].split("-")[1] for f in files}
+    assert len(tasks) > 4 and len(files) == tagged.select("_source_file").distinct().count()
