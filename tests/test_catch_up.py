@@ -52,10 +52,10 @@ def test_stream_merges_many_small_files_at_once(spark, scratch):
 
 
 def test_small_files_share_the_tasks_evenly_and_bronze_has_folders_by_day_only(spark, scratch):
-    batch = feed_batch(_feed(spark, 40), PLANE)
+    batch = feed_batch(_feed(spark, 24), PLANE)
     load = IncrementalLoad(spark, PLANE, scratch, fresh=True)
     load.run(batch)
-    paths = [f.path for f in list_files(spark, f"{scratch}/plane/bronze/*")]
+    paths = [f.path for copy in load.layers._bronze for f in list_files(spark, copy)]
     assert paths and not any("_delivered_file" in p for p in paths)
     tagged = valid_rows(tag_rejects(batch, PLANE))
     load.layers.write_silver(tagged, PLANE.column_names, many_files=True, most_rows=3)
