@@ -2,10 +2,13 @@
 import datetime as dt
 from random import Random
 
+from pyspark.sql import functions as F
+
 from aerodim.operators.quality import tag_rejects, valid_rows
 from aerodim.plans.datasets import PLANE
 from aerodim.plans.layers import Layers
-from aerodim.plans.load import IncrementalLoad, delivered_files, feed_batch
+from aerodim.plans.load import (IncrementalLoad, StopLoad, backfill, delivered_files, feed_batch,
+                                rebuild_gold_from_silver)
 from aerodim.sources.files import list_files
 from aerodim.streaming.feed_stream import start_feed_stream
 
@@ -58,7 +61,39 @@ def test_small_files_share_the_tasks_evenly_and_bronze_has_folders_by_day_only(s
     paths = [f.path for copy in load.layers._bronze for f in list_files(spark, copy)]
     assert paths and not any("_delivered_file" in p for p in paths)
     tagged = valid_rows(tag_rejects(batch, PLANE))
-    load.layers.write_silver(tagged, PLANE.column_names, many_files=True, most_rows=3)
-    files = list_files(spark, load.layers.silver)
+    layers = Layers(spark, f"{scratch}/alone", "plane", fresh=True)
+    layers.write_silver(tagged, PLANE.column_names, many_files=True, most_rows=3)
+    files = list_files(spark, layers.silver)
     tasks = {f.path.rsplit("/", 1)[-1].split("-")[1] for f in files}
     assert len(tasks) > 4 and len(files) == tagged.select("_source_file").distinct().count()
+
+
+def test_files_loaded_together_share_the_folders_of_their_days(spark, scratch):
+    batch = feed_batch(_feed(spark, 24), PLANE).cache()
+    days = batch.select("load_date").distinct().count()
+    tagged = tag_rejects(batch, PLANE)
+    want = _rows(valid_rows(tagged).select(*PLANE.column_names, "load_date", "_source_file"))
+    bad = _rows(tagged.where("_reject_rule is not null").select(*PLANE.column_names, "_reject_rule", "load_date", "_source_file"))
+    stops = [("silver", 10), ("rejects", 12), ("gold_written", 14)]
+
+    def stop(stage, name):
+        if stops and (stage, name) == (stops[0][0], f"f{stops[0][1]:02d}"):
+            stops.pop(0)
+            raise StopLoad(stage)
+
+    for _ in range(4):
+        try:
+            IncrementalLoad(spark, PLANE, f"{scratch}/daily", stop=stop).run(batch)
+        except StopLoad:
+            continue
+    backfill(spark, PLANE, f"{scratch}/once", batch)
+    assert not stops
+    for root, loads in (("daily", 4), ("once", 1)):
+        layers = Layers(spark, f"{scratch}/{root}", "plane")
+        silver, rejects = layers.read_silver(PLANE.schema()), layers.read_rejects(PLANE.schema())
+        assert _rows(silver.select(*PLANE.column_names, "load_date", F.col("file_name").alias("_source_file"))) == want
+        assert _rows(rejects.select(*PLANE.column_names, F.col("reject_rule").alias("_reject_rule"), "load_date", F.col("file_name").alias("_source_file"))) == bad
+        assert len(list_files(spark, layers.silver)) <= loads * days
+    rebuild_gold_from_silver(spark, PLANE, f"{scratch}/daily", PLANE.schema())
+    gold = Layers(spark, f"{scratch}/daily", "plane").gold
+    assert _rows(gold.read()) == _rows(gold.read(24)) == _rows(Layers(spark, f"{scratch}/once", "plane").gold.read())
