@@ -38,6 +38,20 @@ SKETCH_WORDS = 8
 SMALL_PAIRS = 50_000
 
 
+def repeated_tokens(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens that occur twice or more in the arrays of ``held``, and how often; empties the list.
+
+    One sorted copy is all that it needs besides: many tasks do this side by side.
+    """
+    tokens = np.concatenate(held or [np.empty(0, np.uint64)])
+    held.clear()
+    tokens.sort()
+    same = np.zeros(len(tokens) + 1, bool)  # whether a token equals the one before it
+    np.equal(tokens[1:], tokens[:-1], out=same[1:-1])
+    starts = np.flatnonzero(same[1:] & ~same[:-1])
+    return tokens[starts], np.flatnonzero(same[:-1] & ~same[1:]) - starts + 1
+
+
 def common_tokens(docs: DataFrame, text: str, least: int = 8, most: int = 1 << 19) -> np.ndarray:
     """A bit table over the top bits of token hashes that marks common tokens.
 
@@ -49,9 +63,8 @@ def common_tokens(docs: DataFrame, text: str, least: int = 8, most: int = 1 << 1
         held, size = [], 0
 
         def report() -> pa.RecordBatch:
-            tokens, n = np.unique(np.concatenate(held or [np.empty(0, np.uint64)]), return_counts=True)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(tokens[n > 1].view(np.int64)), pa.array(n[n > 1])], ["token", "n"])
+            tokens, n = repeated_tokens(held)
+            return pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(n)], ["token", "n"])
 
         for batch in slices(batches, "text"):
             for tokens in shingle_sets(batch.column("text")):
@@ -59,7 +72,7 @@ def common_tokens(docs: DataFrame, text: str, least: int = 8, most: int = 1 << 1
                 size += len(tokens)
             if size > 4 << 20:
                 yield report()
-                held, size = [], 0
+                size = 0
         yield report()
 
     top = (docs.select(F.col(text).alias("text")).mapInArrow(repeats, "token long, n long")

@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -95,6 +96,18 @@ def test_the_program_places_most_pieces_in_full_sequences():
     assert packing.plan_sequences(lengths[:0], counts[:0]) == ([], 0)
 
 
+def test_repeated_tokens_are_found_in_little_memory():
+    tokens = np.random.default_rng(5).integers(0, 4 << 20, 1 << 20).astype(np.uint64)
+    held = np.array_split(tokens, 50)
+    want, n = np.unique(tokens, return_counts=True)
+    tracemalloc.start()
+    found, uses = jaccard.repeated_tokens(held)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found == want[n > 1]).all() and (uses == n[n > 1]).all() and peak < 1.75 * tokens.nbytes
+    assert [len(x) for x in jaccard.repeated_tokens([])] == [0, 0]
+
+
 def test_scores_use_exact_counts(odd_documents):
     docs = odd_documents.select("doc_id", "text").collect()
     tokens = {i: [*lowered(t), None] for i, t in docs}
