@@ -2,9 +2,12 @@
 import datetime as dt
 from random import Random
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from aerodim.operators.quality import tag_rejects, valid_rows
+from aerodim.plans import jobs
 from aerodim.plans.datasets import PLANE
 from aerodim.plans.layers import Layers
 from aerodim.plans.load import (IncrementalLoad, StopLoad, backfill, delivered_files, feed_batch,
@@ -97,3 +100,11 @@ def test_files_loaded_together_share_the_folders_of_their_days(spark, scratch):
     rebuild_gold_from_silver(spark, PLANE, f"{scratch}/daily", PLANE.schema())
     gold = Layers(spark, f"{scratch}/daily", "plane").gold
     assert _rows(gold.read()) == _rows(gold.read(24)) == _rows(Layers(spark, f"{scratch}/once", "plane").gold.read())
+
+
+def test_an_audit_keeps_no_staged_copies(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "workspace", lambda *_: scratch)
+    assert jobs.load_audit(spark, f"{data_dir}/sf0.001", ("plane",)).count() > 1
+    assert list_files(spark, f"{scratch}/plane/silver")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        list_files(spark, f"{scratch}/plane/bronze/*/*")
