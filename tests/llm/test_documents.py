@@ -9,6 +9,7 @@ from itertools import combinations
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from aerodim.llm import fingerprints, jaccard, language_model, packing, quality, secrets, sharding
 from aerodim.llm.common import words
@@ -143,6 +144,31 @@ def test_scores_use_every_sequence(odd_documents):
         assert got == pytest.approx({d: sum(log10(p(*own[max(0, i - 2):i + 1])) for i in range(len(own))) for d, own in docs.items()})
 
 
+def test_texts_that_share_an_id_or_have_none_are_scored_apart(spark):
+    rows = [(1, "a rare text", 1), (1, "another rare text of more words", 1), (None, "a rare text", 1), (2, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn int")
+    for training in (docs.where("learn = 1"), F.col("learn") == 1):
+        got = language_model.score_texts(docs, training, words=2, sequences=5).collect()
+        assert sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens) for r in got) == [
+            (0, 4, 4, 15), (1, 4, 4, 15), (1, 7, 7, 15), (2, 1, 1, 15)]
+        same = [(r.base_score, r.score) for r in got if r.n_tokens == 4]
+        assert same[0] == pytest.approx(same[1])
+    unknown = language_model.score_texts(docs, docs.limit(0)).collect()
+    assert len(unknown) == 4 and {(r.n_known, r.train_tokens, r.score) for r in unknown} == {(0, 0, 0.0)}
+
+
+def test_uses_of_words_travel_in_a_few_bytes():
+    pick = np.random.default_rng(3)
+    texts = [" ".join(f"w{int(x)}" for x in pick.zipf(1.3, 400) % 50_000) for _ in range(200)]
+    batch = pa.RecordBatch.from_pydict({"key": list(range(200)), "id": list(range(200)), "text": texts, "trained": [True] * 200})
+    tokens, _ = language_model._tokens(batch.column("text"))
+    hashes, counts = np.unique(tokens, return_counts=True)
+    order = np.argsort(-counts)[:5_000]
+    held = language_model.Words(hashes[order], counts[order], 4, 1 << 16)
+    sent = sum(len(x) for row in language_model._uses(held, [batch], 1e5) for x in row["uses"])
+    assert sent < 8 * len(tokens)
+
+
 def test_sequences_count_in_full_however_thinly_spread(odd_documents):
     docs = odd_documents.select("doc_id", "text").collect()
     expected = Counter()
