@@ -189,8 +189,11 @@ def route_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _nulls_last_key(columns: Sequence[str]):
-    """A struct that sorts rows ascending by ``columns`` with NULLs last."""
-    return F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c) for c in columns])
+    """A struct with ``columns`` that sorts rows ascending by them with NULLs last.
+
+    It is flat, as each nested struct would add more bytes to a row than most values have.
+    """
+    return F.struct(*[x for c in columns for x in (F.col(c).isNull().alias(f"{c} is null"), F.col(c))])
 
 
 def route_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,7 +201,8 @@ def route_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Identical rows are collapsed first (a hash aggregation that combines map
     side, so a large group of copies costs one row per task); the per-key
-    level then only sees distinct payloads.
+    level then only sees distinct payloads.  Rows are compared without their key,
+    which is equal, so that little travels and is sorted with each.
     """
     valid = _valid_route(spark, tables_dir)
     payload = _payload(ROUTE)
@@ -207,9 +211,10 @@ def route_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (distinct_rows.groupBy(SOURCE_FILE, *keys)
             .agg(F.sum("_copies").alias("rows"),
                  F.count(F.lit(1)).alias("versions"),
-                 F.min_by("equipment", _nulls_last_key(payload)).alias("kept_equipment"))
+                 F.min(_nulls_last_key([c for c in payload if c not in keys])).alias("kept"))
             .where(F.col("rows") >= 2)
-            .select(F.col(SOURCE_FILE).alias("file_name"), *keys, "rows", "versions", "kept_equipment"))
+            .select(F.col(SOURCE_FILE).alias("file_name"), *keys, "rows", "versions",
+                    F.col("kept.equipment").alias("kept_equipment")))
 
 
 def route_distinct_keys_per_day_approx(spark: SparkSession, tables_dir: str,

@@ -37,3 +37,9 @@ def test_silver_view_reads_only_needed_columns_and_never_shuffles(spark, data_di
 def test_hot_key_counts_are_pre_aggregated(spark, data_dir):
     plan = plan_text(spark, reports.route_hot_keys(spark, f"{data_dir}/sf0.001"))
     assert "partial_count" in plan
+
+
+def test_repeated_keys_travel_without_a_second_copy_of_their_key(spark, data_dir):
+    plan = plan_text(spark, reports.route_duplicate_keys(spark, f"{data_dir}/sf0.001"))
+    partial = next(line for line in plan.splitlines() if "partial_min" in line)
+    assert "struct(airline_id is null" in partial and "src_airport," not in partial.split("partial_min")[1]
