@@ -29,6 +29,7 @@ from aerodim.functions.ordering import payload_order
 from aerodim.operators.latest import LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE, latest_per_key, version_order
 
 PREV = "_prev"
+OFFERED = "_offered"
 OUTCOME = "outcome"
 
 
@@ -36,12 +37,12 @@ def merge_history(valid: DataFrame, keys: Sequence[str], payload: Sequence[str])
     """One row per (key, file): the file's offered row, ``_prev`` gold row and ``outcome``."""
     keys = list(keys)
     offered = latest_per_key(valid, [*keys, SOURCE_FILE], payload_order(payload))
-    stamp = F.struct(F.col(LOAD_DATE).alias(LOAD_DATE), F.col(SOURCE_ARRIVED_AT).alias(SOURCE_ARRIVED_AT),
-                     F.col(SOURCE_FILE).alias(SOURCE_FILE),
-                     *[F.col(c).alias(c) for c in payload if c not in keys])
-    before = (Window.partitionBy(*keys).orderBy(SOURCE_ARRIVED_AT, SOURCE_FILE)
+    stamp = [LOAD_DATE, SOURCE_ARRIVED_AT, SOURCE_FILE, *[c for c in payload if c not in keys]]
+    # Each row travels as this one struct: its columns beside it would double what is sent and sorted.
+    packed = offered.select(*keys, F.struct(*stamp).alias(OFFERED))
+    before = (Window.partitionBy(*keys).orderBy(f"{OFFERED}.{SOURCE_ARRIVED_AT}", f"{OFFERED}.{SOURCE_FILE}")
               .rowsBetween(Window.unboundedPreceding, -1))
-    hist = offered.withColumn(PREV, F.max(stamp).over(before))
+    hist = packed.withColumn(PREV, F.max(OFFERED).over(before)).select(*keys, f"{OFFERED}.*", PREV)
     prev = F.col(PREV)
     same_payload = F.lit(True)
     for c in payload:

@@ -2,6 +2,7 @@
 import pytest
 
 from aerodim.plans import jobs, reports
+from aerodim.plans.datasets import ROUTE
 from plans_util import plan_text
 
 REPORTS = [
@@ -43,3 +44,9 @@ def test_repeated_keys_travel_without_a_second_copy_of_their_key(spark, data_dir
     plan = plan_text(spark, reports.route_duplicate_keys(spark, f"{data_dir}/sf0.001"))
     partial = next(line for line in plan.splitlines() if "partial_min" in line)
     assert "struct(airline_id is null" in partial and "src_airport," not in partial.split("partial_min")[1]
+
+
+def test_merge_history_sends_each_row_once(spark, data_dir):
+    plan = plan_text(spark, reports.change_counts(spark, f"{data_dir}/sf0.001", ROUTE))
+    sent = [part for part in plan.split("\n\n") if ") Exchange" in part and "_offered" in part]
+    assert sent and not any("equipment" in part for part in sent)
