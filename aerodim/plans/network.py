@@ -6,6 +6,8 @@ state after loading every delivered file, computed in one pass.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,26 +41,31 @@ def airline_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validity_periods(valid_rows(tagged_batch(spark, tables_dir, AIRLINE)), AIRLINE.key, AIRLINE.column_names)
 
 
-def _with_references(spark: SparkSession, tables_dir: str, carrier: dict[str, str], airport: dict[str, str]) -> DataFrame:
+def _with_references(spark: SparkSession, tables_dir: str, carrier: dict[str, str], airport: dict[str, str],
+                     keep: Sequence[str] = ()) -> DataFrame:
     """Route gold with columns of the carrier and of both airports that its ids name, NULL where they name none.
 
     ``carrier`` maps new column names to carrier columns; ``airport`` does the same, and
-    its names are prefixed with ``src_`` and ``dest_``.
+    its names are prefixed with ``src_`` and ``dest_``.  Of the route's own columns only
+    those in ``keep`` go along; a number made of its key deals routes evenly in the lookups.
     """
-    routes = gold_table(spark, tables_dir, ROUTE)
+    ids = {"_carrier": "airline_id", "_src": "src_airport_id", "_dest": "dest_airport_id"}
+    routes = gold_table(spark, tables_dir, ROUTE).select(
+        F.xxhash64(*ROUTE.key).alias("_route"), *[plain_id(F.col(c)).alias(name) for name, c in ids.items()], *keep)
     carriers, airports = (gold_table(spark, tables_dir, spec) for spec in (AIRLINE, AIRPORT))
-    routes = look_up(routes.withColumn("_carrier", plain_id(F.col("airline_id"))), carriers.select(
-        F.col("airline_id").alias("_carrier"), *[F.col(c).alias(name) for name, c in carrier.items()]), ["_carrier"])
+    routes = look_up(routes, carriers.select(
+        F.col("airline_id").alias("_carrier"), *[F.col(c).alias(name) for name, c in carrier.items()]), ["_carrier"]).drop("_carrier")
     for end in ("src", "dest"):
-        routes = look_up(routes.withColumn(f"_{end}", plain_id(F.col(f"{end}_airport_id"))), airports.select(
-            F.col("airport_id").alias(f"_{end}"), *[F.col(c).alias(f"{end}_{name}") for name, c in airport.items()]), [f"_{end}"])
+        routes = look_up(routes, airports.select(
+            F.col("airport_id").alias(f"_{end}"), *[F.col(c).alias(f"{end}_{name}") for name, c in airport.items()]),
+            [f"_{end}"]).drop(f"_{end}")
     return routes
 
 
 def route_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every gold route with the names of its carrier and airports; routes with unknown references stay."""
     routes = _with_references(spark, tables_dir, {"carrier_name": "name", "carrier_country": "country"},
-                              {"name": "name", "city": "city", "country": "country"})
+                              {"name": "name", "city": "city", "country": "country"}, [*ROUTE.key, "equipment", LOAD_DATE])
     return routes.select(*ROUTE.key, "carrier_name", "carrier_country", *[f"{end}_{c}" for end in ("src", "dest")
                                                                           for c in ("name", "city", "country")],
                          "equipment", LOAD_DATE)

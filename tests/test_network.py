@@ -10,6 +10,7 @@ from aerodim.operators.history import validity_periods
 from aerodim.operators.lookup import look_up
 from aerodim.operators.nearest import nearest_neighbours
 from aerodim.operators.reach import fewest_steps
+from aerodim.plans import network
 
 
 def test_periods_of_late_and_returning_states(spark):
@@ -67,3 +68,8 @@ def test_lookup_deals_a_hot_key_over_several_places(spark):
     assert found.count() == 1000 and found.where("name = 'seven'").count() == 666 and found.where("key is null and name is null").count() == 334
     salts = rows.select(F.pmod(F.xxhash64("id", "key"), F.lit(8)).alias("s")).where("key = 7").distinct().count()
     assert salts == 8
+
+
+def test_lookups_carry_only_what_a_report_asks_for(spark, data_dir):
+    routes = network._with_references(spark, f"{data_dir}/sf0.001", {"carrier_id": "airline_id"}, {"id": "airport_id"}, ["equipment"])
+    assert routes.columns == ["_route", "equipment", "carrier_id", "src_id", "dest_id"]
